@@ -75,6 +75,14 @@ def is_tag_line(cleaned: Column | str) -> Column:
     return _col(cleaned).startswith("[")
 
 
+def raw_has_tag(raw: Column | str, names) -> Column:
+    """True when the cleaned line is a tag line whose name is one of ``names``; decided from
+    the start of the raw line (name followed by a space, or ending the line)."""
+    import re
+    alt = "|".join(re.escape(n) for n in names)
+    return raw_string(raw).rlike(_LEAD + r"\[(?:" + alt + r")(?: |\s*$)")
+
+
 def tag_name(cleaned: Column | str) -> Column:
     """Text after `[` up to the first space (the rest of the line when there is none)."""
     return F.regexp_extract(_col(cleaned), r"^\[([^ ]*)", 1)

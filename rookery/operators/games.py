@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from rookery.functions import chess
 from rookery.functions import text as T
+from rookery.operators.scan import DEFAULT_BUCKET_BITS, running_latest
 
-# A scan bucket spans 2**BUCKET_BITS line numbers: that bounds the rows one window
-# partition sorts, and the per-archive summary window sorts lines / 2**BUCKET_BITS rows.
-BUCKET_BITS = 16
+BUCKET_BITS = DEFAULT_BUCKET_BITS
 
 GAME_KEY = ["archive_id", "first_line_no"]
 
@@ -60,69 +59,41 @@ def cleaned_lines(lines: DataFrame) -> DataFrame:
     return lines.select("archive_id", "line_no", T.clean(T.line_text("raw")).alias("text"))
 
 
-def _bucket(bucket_bits: int) -> Column:
-    return F.shiftright(F.col("line_no"), bucket_bits)
-
-
-def _carry(lines: DataFrame, bucket_bits: int) -> DataFrame:
-    """Per (archive, bucket): the latest Event and blank line of all earlier buckets.
-
-    Built from a flags-only projection of the raw lines, partially aggregated before its
-    shuffle, so it moves one small row per bucket and split.
-    """
-    flags = lines.select("archive_id", "line_no", _bucket(bucket_bits).alias("_bucket"),
-                         T.raw_is_event("raw").alias("_event"),
-                         T.raw_is_blank("raw").alias("_blank"))
-    earlier = Window.partitionBy("archive_id").orderBy("_bucket").rowsBetween(
-        Window.unboundedPreceding, -1)
-    return (flags.groupBy("archive_id", "_bucket")
-            .agg(F.max(F.when(F.col("_event"), F.col("line_no"))).alias("_b_ev"),
-                 F.max(F.when(F.col("_blank"), F.col("line_no"))).alias("_b_bl"))
-            .select("archive_id", "_bucket",
-                    F.max("_b_ev").over(earlier).alias("_c_ev"),
-                    F.max("_b_bl").over(earlier).alias("_c_bl")))
-
-
-def assign_games(lines: DataFrame, movetext: bool = True,
+def assign_games(lines: DataFrame, movetext: bool = True, names=None,
                  bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """Raw lines to cleaned lines tagged with their game.
 
-    Returns ``archive_id, line_no, text, first_line_no, in_header``: ``first_line_no`` is the
-    game's Event line and ``in_header`` marks lines before the game's first blank line.
-    With ``movetext=False`` only tag-looking and blank lines are kept; they are chosen from
-    the start of the raw line, before any shuffle, and Event and blank lines (the only ones
-    that move boundaries) are always among them. Lines before an archive's first Event line
-    belong to no game and are left out.
+    Returns ``archive_id, line_no, raw, text, first_line_no, in_header``: ``first_line_no``
+    is the game's Event line and ``in_header`` marks lines before the game's first blank
+    line. With ``movetext=False`` only tag-looking and blank lines are kept (only tags named
+    in ``names``, when given), chosen from the start of the raw line before any shuffle.
+    Lines before an archive's first Event line belong to no game and are left out.
     """
-    marked = lines.select("archive_id", "line_no", "raw",
-                          _bucket(bucket_bits).alias("_bucket"))
+    markers = {"_ev": T.raw_is_event("raw"), "_bl": T.raw_is_blank("raw")}
+    keep = None
     if not movetext:
-        marked = marked.filter(T.raw_is_tag("raw") | T.raw_is_blank("raw"))
-    text = T.clean(T.line_text("raw"))
-    marked = marked.select("archive_id", "line_no", "_bucket", text.alias("text"))
-
-    ev = F.when(T.is_event_line("text"), F.col("line_no"))
-    bl = F.when(T.is_blank("text"), F.col("line_no"))
-    within = Window.partitionBy("archive_id", "_bucket").orderBy("line_no").rowsBetween(
-        Window.unboundedPreceding, 0)
-    scanned = (marked.join(_carry(lines, bucket_bits), ["archive_id", "_bucket"], "inner")
-               .select("archive_id", "line_no", "text",
-                       F.coalesce(F.max(ev).over(within), F.col("_c_ev")).alias("first_line_no"),
-                       F.greatest(F.max(bl).over(within), F.col("_c_bl")).alias("_last_blank")))
-    return (scanned.filter(F.col("first_line_no").isNotNull())
-            .select("archive_id", "line_no", "text", "first_line_no",
-                    F.coalesce(F.col("_last_blank") < F.col("first_line_no"),
-                               F.lit(True)).alias("in_header")))
-
-
-def header_tags(lines: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
+        keep = T.raw_is_tag("raw") if names is None else T.raw_has_tag("raw", names)
+    scanned = running_latest(lines.select("archive_id", "line_no", "raw"), markers, keep,
+                             bucket_bits)
+    return (scanned.filter(F.col("_ev").isNotNull())
+            .select("archive_id", "line_no", "raw",
+                    T.clean(T.line_text("raw")).alias("text"),
+                    F.col("_ev").alias("first_line_no"),
+                    F.coalesce(F.col("_bl") < F.col("_ev"), F.lit(True)).alias("in_header")))
+
+
+def header_tags(lines: DataFrame, names=None, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """Tag lines of every game: ``archive_id, first_line_no, line_no, name, value``.
 
-    Only tag-looking and blank lines enter the shuffle; movetext, the bulk of the bytes, is
-    dropped at the scan.
+    Only tag-looking and blank lines enter the shuffle (only tags in ``names`` when given;
+    the Event line of every game always); movetext, the bulk of the bytes, is dropped at
+    the scan.
     """
-    tagged = assign_games(lines, movetext=False, bucket_bits=bucket_bits)
-    return (tagged.filter(F.col("in_header") & T.is_tag_line("text"))
+    tagged = assign_games(lines, movetext=False, names=names, bucket_bits=bucket_bits)
+    out = tagged.filter(F.col("in_header") & T.is_tag_line("text"))
+    if names is not None:
+        out = out.filter(T.tag_name("text").isin(*names))
+    return (out
             .select("archive_id", "first_line_no", "line_no",
                     T.tag_name("text").alias("name"), T.tag_value("text").alias("value")))
 
@@ -158,7 +129,8 @@ def parse_games(lines: DataFrame, extra_tags: tuple[tuple[str, str], ...] = ())
 
     ``extra_tags`` adds more ``(tag, column)`` pairs read with the same last-value rule.
     """
-    return games_from_tags(header_tags(lines), extra_tags)
+    names = [t for t, _ in GAME_TAGS + RATING_TAGS + tuple(extra_tags)]
+    return games_from_tags(header_tags(lines, names=names), extra_tags)
 
 
 def enrich(games: DataFrame) -> DataFrame:
@@ -197,3 +169,39 @@ def assemble_games(lines: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFram
         F.array_join(F.transform("_h", lambda x: x["text"]), "\n").alias("header"),
         F.when(F.size("_m") > 0,
                F.array_join(F.transform("_m", lambda x: x["text"]), " ")).alias("movetext"))
+
+
+def parse_games_with_movetext(lines: DataFrame,
+                              extra_tags: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+    """Typed games plus ``movetext`` and ``invalid_bytes`` in a single scan and shuffle.
+
+    ``movetext`` is as in :func:`assemble_games`; ``invalid_bytes`` is true when any line of
+    the game is not valid UTF-8.
+    """
+    tagged = assign_games(lines)
+    is_tag = F.col("in_header") & T.is_tag_line("text")
+    rows = tagged.select(
+        *GAME_KEY, "line_no",
+        F.when(is_tag, T.tag_name("text")).alias("name"),
+        F.when(is_tag, T.tag_value("text")).alias("value"),
+        F.when(~F.col("in_header") & (F.col("text") != ""),
+               F.struct("line_no", "text")).alias("_move"),
+        ~F.is_valid_utf8(T.raw_string("raw")).alias("_bad"))
+    aggs = [_last_value(tag).alias(col) for tag, col in GAME_TAGS + tuple(extra_tags)]
+    aggs += [_last_rating(tag).alias(col) for tag, col in RATING_TAGS]
+    games = rows.groupBy(*GAME_KEY).agg(
+        *aggs, F.array_sort(F.collect_list("_move")).alias("_m"),
+        F.max(F.col("_bad").cast("int")).alias("_bad"))
+    movetext = F.when(F.size("_m") > 0, F.array_join(F.transform("_m", lambda x: x["text"]), " "))
+    return games.select(*ARCHIVE_GAMES_COLUMNS, *[c for _, c in extra_tags],
+                        movetext.alias("movetext"), (F.col("_bad") == 1).alias("invalid_bytes"))
+
+
+def clean_movetext(movetext) -> Column:
+    """Plain move list: brace comments and `N...` continuation markers removed, white space
+    collapsed and trimmed; the result token stays."""
+    m = F.col(movetext) if isinstance(movetext, str) else movetext
+    no_comments = F.regexp_replace(m, r"\{[^}]*\}", " ")
+    no_markers = F.regexp_replace(no_comments, r"(?<![^\s])[0-9]+\.\.\.(?![^\s])", " ")
+    collapsed = F.regexp_replace(no_markers, r"\s+", " ")
+    return F.trim(collapsed, F.lit(" "))
