@@ -186,7 +186,7 @@ def parse_games_with_movetext(lines: DataFrame,
         F.when(is_tag, T.tag_value("text")).alias("value"),
         F.when(~F.col("in_header") & (F.col("text") != ""),
                F.struct("line_no", "text")).alias("_move"),
-        ~F.is_valid_utf8(T.raw_string("raw")).alias("_bad"))
+        (~F.is_valid_utf8(T.raw_string("raw"))).alias("_bad"))
     aggs = [_last_value(tag).alias(col) for tag, col in GAME_TAGS + tuple(extra_tags)]
     aggs += [_last_rating(tag).alias(col) for tag, col in RATING_TAGS]
     games = rows.groupBy(*GAME_KEY).agg(

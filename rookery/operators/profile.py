@@ -9,7 +9,10 @@ from rookery.functions import chess
 from rookery.functions import text as T
 from rookery.operators.games import GAME_KEY, header_tags
 
-_ARCHIVE_ORDER = [F.col("path").isNull(), F.col("path"), F.col("archive_id")]
+
+def _archive_order():
+    """File order: path ascending in code points; archives without a file row last, by id."""
+    return [F.col("path").isNull(), F.col("path"), F.col("archive_id")]
 
 
 def last_tag_values(lines: DataFrame, tag: str) -> DataFrame:
@@ -38,7 +41,7 @@ def first_tag_values(lines: DataFrame, archive_files: DataFrame, tag: str = "Ter
     """The first ``n`` values of a tag in file order (archives by path, then position)."""
     values = (last_tag_values(lines, tag).filter(F.col("value").isNotNull())
               .join(archive_files.select("archive_id", "path"), "archive_id", "left"))
-    order = _ARCHIVE_ORDER + [F.col("first_line_no")]
+    order = _archive_order() + [F.col("first_line_no")]
     first = values.orderBy(*order).limit(n)
     return first.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
                         "value")

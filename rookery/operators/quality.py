@@ -7,24 +7,26 @@ from pyspark.sql import functions as F
 
 from rookery.functions import chess
 
-# Checks applied to every game record, in reporting order: (reason, failing condition).
-GAME_CHECKS: tuple[tuple[str, Column], ...] = (
-    ("missing_site", F.col("site").isNull()),
-    ("bad_white_elo", F.col("white_elo").isNull()),
-    ("bad_black_elo", F.col("black_elo").isNull()),
-    ("missing_result", F.col("result").isNull()),
-    ("unfinished", F.col("result").isNotNull() & ~chess.is_finished("result")),
-    ("bad_time_control", F.col("time_control").isNull()
-     | ~((F.col("time_control") == "-") | F.col("time_control").rlike(r"^[0-9]+\+[0-9]+$"))),
-    ("missing_opening", F.col("opening").isNull()),
-    ("invalid_bytes", F.col("invalid_bytes")),
-    ("no_movetext", F.col("movetext").isNull()),
-)
+
+def game_checks() -> tuple[tuple[str, Column], ...]:
+    """Checks applied to every game record, in reporting order: (reason, failing condition)."""
+    tc = F.col("time_control")
+    return (
+        ("missing_site", F.col("site").isNull()),
+        ("bad_white_elo", F.col("white_elo").isNull()),
+        ("bad_black_elo", F.col("black_elo").isNull()),
+        ("missing_result", F.col("result").isNull()),
+        ("unfinished", F.col("result").isNotNull() & ~chess.is_finished("result")),
+        ("bad_time_control", tc.isNull() | ~((tc == "-") | tc.rlike(r"^[0-9]+\+[0-9]+$"))),
+        ("missing_opening", F.col("opening").isNull()),
+        ("invalid_bytes", F.col("invalid_bytes")),
+        ("no_movetext", F.col("movetext").isNull()),
+    )
 
 
 def with_reasons(games: DataFrame) -> DataFrame:
     """Add ``reasons``: every failed check in order (empty array when the game passes)."""
-    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in GAME_CHECKS]),
+    reasons = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in game_checks()]),
                        lambda r: r.isNotNull())
     return games.withColumn("reasons", reasons)
 
