@@ -165,3 +165,11 @@ def codec_sniff(archive_files: DataFrame) -> DataFrame:
     return archive_files.select("archive_id", "path", named.alias("named_codec"),
                                 detected.alias("detected_codec"),
                                 (named != detected).alias("misnamed"))
+
+
+def file_line_and_game_counts(file_lines: DataFrame) -> DataFrame:
+    """Per file of ``(path, line_no, raw)``: its lines and its game records (lines that,
+    once cleaned, open a game)."""
+    return file_lines.groupBy("path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(T.raw_is_event("raw")).cast("long").alias("games"))
