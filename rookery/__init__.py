@@ -14,3 +14,14 @@ The library is organised by what each layer does:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+# Functions shipped to Python workers (Arrow batch functions) travel with their code, so
+# executors need no installed copy of this package.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, ValueError):
+    pass
