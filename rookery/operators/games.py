@@ -59,25 +59,28 @@ def cleaned_lines(lines: DataFrame) -> DataFrame:
     return lines.select("archive_id", "line_no", T.clean(T.line_text("raw")).alias("text"))
 
 
-def assign_games(lines: DataFrame, movetext: bool = True, names=None,
+def assign_games(lines: DataFrame, movetext: bool = True, names=None, keep_raw: bool = False,
                  bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """Raw lines to cleaned lines tagged with their game.
 
-    Returns ``archive_id, line_no, raw, text, first_line_no, in_header``: ``first_line_no``
-    is the game's Event line and ``in_header`` marks lines before the game's first blank
-    line. With ``movetext=False`` only tag-looking and blank lines are kept (only tags named
-    in ``names``, when given), chosen from the start of the raw line before any shuffle.
-    Lines before an archive's first Event line belong to no game and are left out.
+    Returns ``archive_id, line_no, text, first_line_no, in_header`` (and ``raw`` with
+    ``keep_raw``): ``first_line_no`` is the game's Event line and ``in_header`` marks lines
+    before the game's first blank line. With ``movetext=False`` only tag-looking and blank
+    lines are kept (only tags named in ``names``, when given), chosen from the start of the
+    raw line before the shuffle. Lines before an archive's first Event line belong to no
+    game and are left out.
     """
-    markers = {"_ev": T.raw_is_event("raw"), "_bl": T.raw_is_blank("raw")}
     keep = None
     if not movetext:
-        keep = T.raw_is_tag("raw") if names is None else T.raw_has_tag("raw", names)
+        tag = T.raw_is_tag("raw") if names is None else T.raw_has_tag("raw", names)
+        keep = tag | T.raw_is_event("raw") | T.raw_is_blank("raw")
+    payload = [T.clean(T.line_text("raw")).alias("text")] + ([F.col("raw")] if keep_raw else [])
+    markers = {"_ev": T.is_event_line("text"), "_bl": T.is_blank("text")}
     scanned = running_latest(lines.select("archive_id", "line_no", "raw"), markers, keep,
-                             bucket_bits)
+                             payload, bucket_bits)
+    extra = ["raw"] if keep_raw else []
     return (scanned.filter(F.col("_ev").isNotNull())
-            .select("archive_id", "line_no", "raw",
-                    T.clean(T.line_text("raw")).alias("text"),
+            .select("archive_id", "line_no", "text", *extra,
                     F.col("_ev").alias("first_line_no"),
                     F.coalesce(F.col("_bl") < F.col("_ev"), F.lit(True)).alias("in_header")))
 
@@ -178,7 +181,7 @@ def parse_games_with_movetext(lines: DataFrame,
     ``movetext`` is as in :func:`assemble_games`; ``invalid_bytes`` is true when any line of
     the game is not valid UTF-8.
     """
-    tagged = assign_games(lines)
+    tagged = assign_games(lines, keep_raw=True)
     is_tag = F.col("in_header") & T.is_tag_line("text")
     rows = tagged.select(
         *GAME_KEY, "line_no",

@@ -53,12 +53,11 @@ def header_blocks(lines: DataFrame, bucket_bits: int = DEFAULT_BUCKET_BITS) -> D
     A block is a maximal run of consecutive non-empty lines (empty after removing one
     trailing CR); its value joins the line texts with newlines, unchanged.
     """
-    empty = T.raw_string("raw").isin("", "\r")
+    empty = F.col("text") == ""
     scanned = running_latest(lines.select("archive_id", "line_no", "raw"), {"_empty": empty},
-                             bucket_bits=bucket_bits)
+                             payload=[T.line_text("raw").alias("text")], bucket_bits=bucket_bits)
     parts = (scanned.filter(~empty)
-             .select("archive_id", "line_no", F.col("_empty").alias("_after"),
-                     T.line_text("raw").alias("text")))
+             .select("archive_id", "line_no", F.col("_empty").alias("_after"), "text"))
     blocks = parts.groupBy("archive_id", "_after").agg(
         F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"),
         F.count(F.lit(1)).alias("line_count"),
