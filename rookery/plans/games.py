@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.operators import games as G
@@ -39,15 +38,6 @@ def enriched_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.enriched_columns(common.enriched(spark, data_dir))
 
 
-def persisted_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched games parsed once into the games table and kept (memory, spilling to disk)
-    for several reports; callers unpersist when done. Lost blocks are rebuilt from the
-    written table, not from the raw lines."""
-    path = work_path(spark, "games")
-    write_games_table(common.games(spark, data_dir), path)
-    return G.enrich(read_games_table(spark, path)).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def assembled_games(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.assemble_games(common.lines(spark, data_dir))
 

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.operators import games as G
 from rookery.operators import reports as R
 from rookery.plans import common
-from rookery.plans.games import persisted_enriched
 from rookery.sources import tables
 
 
@@ -26,28 +27,51 @@ def four_reports(spark: SparkSession, enriched: DataFrame, tiers: DataFrame,
     }
 
 
+# Columns of the enriched games that the four reports read; only these are kept.
+REPORT_COLUMNS = ["elo_bracket", "time_category", "opening", "result", "white_win",
+                  "black_win", "draw"]
+
+
 def first_move_advantage_run(spark: SparkSession, data_dir: str, show: bool = False,
                              bracket_min: int = 1000, opening_min: int = 500,
                              k: int = 3) -> DataFrame:
-    """Read all archives, parse once into the games table, keep the enriched games, print
-    the four reports from them, release them, and return each report's row count and time.
+    """Read all archives, parse them once, keep the enriched games (only the columns the
+    reports read, in memory spilling to disk), print the four reports, release the games,
+    and return each report's row count and time.
+
+    The four reports are independent Spark jobs over the kept games and are submitted
+    together from a small thread pool, so their stages share the cluster instead of
+    running one after another. A lost executor's cached blocks are rebuilt from lineage.
     """
     started = time.perf_counter()
-    enriched = persisted_enriched(spark, data_dir)
+    enriched = (G.enrich(common.games(spark, data_dir)).select(*REPORT_COLUMNS)
+                .persist(StorageLevel.MEMORY_AND_DISK))
     tiers = tables.rating_tiers(spark, data_dir)
-    stats = []
     try:
-        for name, report in four_reports(spark, enriched, tiers, bracket_min, opening_min, k).items():
+        analysed = enriched.count()
+        parsed_at = time.perf_counter()
+        named = four_reports(spark, enriched, tiers, bracket_min, opening_min, k)
+
+        def run(item):
+            name, report = item
             t0 = time.perf_counter()
             rows = report.collect()
-            if show:
-                print(f"== {name} ({len(rows)} rows)")
-                for r in rows:
-                    print("  ", tuple(r))
-            stats.append((name, len(rows), time.perf_counter() - t0))
+            return name, rows, time.perf_counter() - t0
+
+        with ThreadPoolExecutor(max_workers=len(named)) as pool:
+            results = list(pool.map(run, named.items()))
     finally:
         enriched.unpersist()
-    stats.append(("total", sum(s[1] for s in stats), time.perf_counter() - started))
+    stats = [("parse", analysed, parsed_at - started)]
+    for name, rows, seconds in results:
+        if show:
+            print(f"== {name} ({len(rows)} rows)")
+            for r in rows:
+                print("  ", tuple(r))
+        stats.append((name, len(rows), seconds))
+    stats.append(("total", analysed, time.perf_counter() - started))
+    if show:
+        print(f"analysed games: {analysed}; elapsed {stats[-1][2]:.2f} s")
     return spark.createDataFrame(stats, "report STRING, rows BIGINT, seconds DOUBLE")
 
 
