@@ -64,3 +64,9 @@ def feed_games_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     second = work_path(spark, "games_upsert")
     table = upsert_games(spark, first, arrivals.filter(F.col("source") == "feed"), second)
     return table.select(*FD.UPSERT_COLUMNS)
+
+
+# --- SQL restatements for DuckDB (oracles for the jobs above) ---------------------------
+
+FEED_DEDUP_SQL = ("SELECT feed_offset, min(received_at) AS received_at, max(received_at) AS last_received_at,\n"
+                  "  count(*) AS deliveries, max(pgn) AS pgn FROM feed_records GROUP BY feed_offset")

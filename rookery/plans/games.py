@@ -61,3 +61,12 @@ def games_sql_view(spark: SparkSession, data_dir: str) -> DataFrame:
     so analysts can run their own SQL against it."""
     R.register_games_view(G.enriched_columns(common.enriched(spark, data_dir)))
     return spark.sql("SELECT * FROM games")
+
+
+# --- SQL restatements for DuckDB (oracles for the jobs above) ---------------------------
+
+ARCHIVE_GAMES_SQL = (common.GAMES_CTE_SQL + "SELECT " + ", ".join(G.ARCHIVE_GAMES_COLUMNS)
+                     + " FROM games")
+
+ENRICHED_GAMES_SQL = (common.GAMES_CTE_SQL + "SELECT " + ", ".join(G.ENRICHED_COLUMNS)
+                      + " FROM enriched")

@@ -33,3 +33,32 @@ def deduplicated_games(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_games_by_archive(spark: SparkSession, data_dir: str,
                           period_start: str = "2026.03.01") -> DataFrame:
     return Q.late_games_by_archive(common.games(spark, data_dir), period_start)
+
+
+# --- SQL restatements for DuckDB (oracles for the jobs above) ---------------------------
+
+DUPLICATE_GAMES_SQL = (
+    common.GAMES_CTE_SQL
+    + "SELECT site, count(*) AS records, count(DISTINCT archive_id) AS archives,\n"
+    "  arg_min(archive_id, (archive_id, first_line_no)) AS first_archive_id,\n"
+    "  arg_min(first_line_no, (archive_id, first_line_no)) AS first_line_no\n"
+    "FROM games WHERE site IS NOT NULL GROUP BY site HAVING count(*) > 1")
+
+DEDUPLICATED_GAMES_SQL = (
+    common.GAMES_CTE_SQL
+    + "SELECT site, archive_id, first_line_no, copies, white, black, result, white_elo, black_elo,\n"
+    "  time_control, opening FROM (\n"
+    "  SELECT g.*, count(*) OVER (PARTITION BY g.site) AS copies,\n"
+    "    row_number() OVER (PARTITION BY g.site ORDER BY f.landed_at IS NULL, f.landed_at,\n"
+    "                       g.archive_id, g.first_line_no) AS rn\n"
+    "  FROM games g LEFT JOIN archive_files f USING (archive_id) WHERE g.site IS NOT NULL)\n"
+    "WHERE rn = 1\n"
+    "UNION ALL SELECT site, archive_id, first_line_no, 1 AS copies, white, black, result, white_elo,\n"
+    "  black_elo, time_control, opening FROM games WHERE site IS NULL")
+
+LATE_GAMES_BY_ARCHIVE_SQL = (
+    common.GAMES_CTE_SQL
+    + "SELECT archive_id, count(*) AS games,\n"
+    "  count(*) FILTER (WHERE utc_date IS NOT NULL AND utc_date < '2026.03.01') AS late_games,\n"
+    "  min(first_line_no) FILTER (WHERE utc_date IS NOT NULL AND utc_date < '2026.03.01')"
+    " AS first_late_line_no\nFROM games GROUP BY archive_id")
