@@ -136,6 +136,11 @@ def parse_games(lines: DataFrame, extra_tags: tuple[tuple[str, str], ...] = ())
     return games_from_tags(header_tags(lines, names=names), extra_tags)
 
 
+def require_fields(games: DataFrame) -> DataFrame:
+    """Games with a parsed White rating and a Result tag; other fields may be NULL."""
+    return games.filter(F.col("white_elo").isNotNull() & F.col("result").isNotNull())
+
+
 def enrich(games: DataFrame) -> DataFrame:
     """Analysable games (parsed White rating, finished result) with bracket, base time,
     time category and outcome flags. Black's rating plays no part in the filter."""

@@ -272,3 +272,26 @@ EVENT_TIME_CONTROL_MISMATCH_SQL = (
     "FROM (SELECT *, CASE " + " ".join(
         f"WHEN regexp_matches(event, '\\b{s}\\b') THEN '{s}'" for s in R.EVENT_SPEEDS)
     + " END AS event_speed FROM categorised) GROUP BY event_speed, time_category")
+
+
+def time_control_increment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.increment_outcomes(common.enriched(spark, data_dir))
+
+
+def opening_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.opening_score_by_tier(common.enriched(spark, data_dir),
+                                   tables.rating_tiers(spark, data_dir))
+
+
+TIME_CONTROL_INCREMENT_OUTCOMES_SQL = _rate_sql(
+    "time_category, increment",
+    "(SELECT *, CASE WHEN contains(time_control, '+') THEN "
+    + common.SQL_PARSE_INT.format(v="split_part(time_control, '+', -1)")
+    + " END AS increment FROM enriched)", with_black=False)
+
+OPENING_RATING_DRIFT_SQL = (
+    common.GAMES_CTE_SQL
+    + "SELECT e.opening, t.tier_label, count(*) AS games,\n"
+    "  (sum(white_win) + sum(draw) * 0.5) / count(*) AS white_score\n"
+    "FROM enriched e LEFT JOIN rating_tiers t ON e.elo_bracket >= t.tier_min AND e.elo_bracket < t.tier_max\n"
+    "WHERE e.opening IS NOT NULL GROUP BY e.opening, t.tier_label")

@@ -132,3 +132,35 @@ def read_archive_lines(spark: SparkSession, files: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_blocks(spark: SparkSession, paths: list[str] | str, sep: str = "\n\n") -> DataFrame:
+    """Blank-line separated blocks of archive files, one row each (``value``).
+
+    Spark's text source splits records on ``sep`` and keeps every record whole across input
+    splits. This is the classic header-block reader; it relies on exactly one blank line
+    between parts, so CRLF files or doubled blank lines merge blocks (the line-table jobs
+    find games at Event lines instead).
+    """
+    return spark.read.option("lineSep", sep).text(paths)
+
+
+def header_blocks_of(blocks: DataFrame) -> DataFrame:
+    """Blocks that open a game: they start with ``[Event ``; movetext blocks are dropped."""
+    return blocks.filter(F.col("value").startswith("[Event "))
+
+
+def file_inventory(spark: SparkSession, path: str) -> DataFrame:
+    """``(file, bytes)`` of every file under ``path``; only the listing is read, never the
+    contents."""
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+               .select(F.col("path").alias("file"), F.col("length").alias("bytes")))
+    return listing
+
+
+def concat_lines(*parts: DataFrame) -> DataFrame:
+    """Line tables read separately, as one table; rows of every part are kept, copies too."""
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -46,3 +46,19 @@ def feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "rating_tiers")
+
+
+# The standard skill tiers: half-open rating intervals [tier_min, tier_max) and their labels.
+DEFAULT_TIERS = [
+    (0, 800, "Beginner"),
+    (800, 1200, "Novice"),
+    (1200, 1600, "Intermediate"),
+    (1600, 2000, "Advanced"),
+    (2000, 2400, "Expert"),
+    (2400, 9999, "Master"),
+]
+
+
+def default_rating_tiers(spark: SparkSession) -> DataFrame:
+    """The standard tier lookup, for runs without a ``rating_tiers`` table."""
+    return spark.createDataFrame(DEFAULT_TIERS, RATING_TIERS_SCHEMA)

@@ -131,3 +131,19 @@ def test_header_tags_long_match_brute_force(spark, which):
             expected.append((g["archive_id"], g["first_line_no"], pos, name, value))
     got = [tuple(r) for r in G.game_tags_long(tables.pgn_lines(spark, d)).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def test_block_reader_and_inventory(spark):
+    import tempfile
+    from rookery.sources import archives
+    from rookery.sources.tables import default_rating_tiers
+    d = tempfile.mkdtemp(prefix="blocks-")
+    text = b'[Event "A"]\n[Site "x"]\n\n1. e4 1-0\n\n[Event "B"]\n\n1. d4 0-1\n'
+    with open(f"{d}/a.pgn", "wb") as f:
+        f.write(text)
+    blocks = archives.read_blocks(spark, f"{d}/a.pgn")
+    assert [r.value for r in archives.header_blocks_of(blocks).collect()] == \
+        ['[Event "A"]\n[Site "x"]', '[Event "B"]']
+    inv = archives.file_inventory(spark, d).collect()
+    assert [(r.file.endswith("a.pgn"), r.bytes) for r in inv] == [(True, len(text))]
+    assert default_rating_tiers(spark).count() == 6
