@@ -63,23 +63,21 @@ def deduplicate_games(games: DataFrame, archive_files: DataFrame) -> DataFrame:
     """One record per site, from the earliest-landed file (then smallest archive id, then
     position); records without a site are kept as they are.
 
-    ``min`` over a struct ordered by (landed_at, archive_id, first_line_no) picks the kept
-    record in one aggregation with a map-side partial step, so a site copied into a large
-    share of all records never lands whole in one task.
+    One aggregation does both: a record without a site is its own group. ``min`` over a
+    struct ordered by (landed_at, archive_id, first_line_no) picks the kept record with a
+    map-side partial step, so a site copied into a large share of all records never lands
+    whole in one task.
     """
     landed = archive_files.select("archive_id", "landed_at")
     g = games.join(landed, "archive_id", "left")
     payload = ["white", "black", "result", "white_elo", "black_elo", "time_control", "opening"]
     pick = F.struct(F.col("landed_at").isNull().alias("_nl"), "landed_at", "archive_id",
                     "first_line_no", *payload)
-    with_site = (g.filter(F.col("site").isNotNull()).groupBy("site")
-                 .agg(F.min(pick).alias("_k"), F.count(F.lit(1)).alias("copies"))
-                 .select("site", "_k.archive_id", "_k.first_line_no", "copies",
-                         *[F.col("_k." + c).alias(c) for c in payload]))
-    without_site = (g.filter(F.col("site").isNull())
-                    .select("site", "archive_id", "first_line_no", F.lit(1).cast("long").alias("copies"),
-                            *payload))
-    return with_site.select(*DEDUP_COLUMNS).unionByName(without_site.select(*DEDUP_COLUMNS))
+    own_group = F.when(F.col("site").isNull(), F.struct("archive_id", "first_line_no"))
+    kept = (g.groupBy("site", own_group.alias("_own"))
+            .agg(F.min(pick).alias("_k"), F.count(F.lit(1)).alias("copies")))
+    return kept.select("site", "_k.archive_id", "_k.first_line_no", "copies",
+                       *[F.col("_k." + c).alias(c) for c in payload])
 
 
 def late_games_by_archive(games: DataFrame, period_start: str = "2026.03.01") -> DataFrame:
