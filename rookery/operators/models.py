@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -9,6 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.functions import chess
+from rookery.session import written
+
 
 
 def held_out(site_col: str = "site"):
@@ -40,3 +45,76 @@ def white_win_model(enriched: DataFrame) -> DataFrame:
     scored = model.transform(test)
     return scored.select("archive_id", "first_line_no",
                          vector_to_array("probability")[1].alias("p_white_win"))
+
+
+def player_strength_fit(games: DataFrame, max_rounds: int = 20, tol: float = 1e-4,
+                        prior_games: float = 1.0) -> DataFrame:
+    """One strength per player plus a common White bonus, fitted to all finished results.
+
+    Model (Bradley-Terry with a first-move term): White scores against Black with odds
+    ``bonus * g_white / g_black``; a draw counts as half a win for each side. Fitted by
+    minorise-maximise rounds, each a join of the per-pair game counts with the current
+    strengths and a grouped sum per player, so the strengths stay a distributed table and
+    never pass through the driver. Every player also meets a neutral reference of
+    strength 1 in ``prior_games`` virtual drawn games, which keeps strengths finite for
+    players who never win or never lose. Strengths are logs, centred on 0; ``white_bonus``
+    is the log of the common White odds factor, free of rating gaps.
+    """
+    # Pair counts and strengths are far smaller than the games: spread them over the
+    # cluster's cores rather than over the shuffle partition count.
+    parts = games.sparkSession.sparkContext.defaultParallelism
+    finished = games.filter(chess.is_finished("result") & F.col("white").isNotNull()
+                            & F.col("black").isNotNull() & (F.col("white") != F.col("black")))
+    pairs = (finished.groupBy("white", "black")
+             .agg(F.count(F.lit(1)).cast("double").alias("n"),
+                  F.sum(chess.white_score("result")).alias("wp"))).repartition(parts, "white")
+    pairs = written(pairs, "strength_pairs")
+    sides = F.array(F.struct(F.col("white").alias("player"), F.col("wp").alias("pts"),
+                             F.col("n").alias("games")),
+                    F.struct(F.col("black").alias("player"), (F.col("n") - F.col("wp")).alias("pts"),
+                             F.col("n").alias("games")))
+    points = (pairs.select(F.explode(sides).alias("s")).select("s.*")
+              .groupBy("player").agg(F.sum("pts").alias("pts"), F.sum("games").alias("games"))
+              .repartition(parts, "player"))
+    points = written(points, "strength_points")
+    white_points = pairs.agg(F.sum("wp")).first()[0] or 0.0
+    # Start from the players' mean ratings: the rating scale is already a logistic strength
+    # (odds of 10 per 400 points), which saves most of the rounds.
+    rated = F.array(F.struct(F.col("white").alias("player"), F.col("white_elo").alias("elo")),
+                    F.struct(F.col("black").alias("player"), F.col("black_elo").alias("elo")))
+    mean_elo = (finished.select(F.explode(rated).alias("r")).select("r.*")
+                .groupBy("player").agg(F.avg("elo").alias("elo")))
+    centre_elo = mean_elo.agg(F.avg("elo")).first()[0] or 0.0
+    start = mean_elo.select("player", F.exp((F.col("elo") - F.lit(centre_elo))
+                                            * (math.log(10.0) / 400.0)).alias("g0"))
+    gamma = written(points.join(start, "player", "left")
+                    .select("player", F.coalesce("g0", F.lit(1.0)).alias("g"))
+                    .repartition(parts, "player"), "strength_round")
+    theta = 1.0
+    for _ in range(max_rounds):
+        gw = gamma.select(F.col("player").alias("white"), F.col("g").alias("gw"))
+        gb = gamma.select(F.col("player").alias("black"), F.col("g").alias("gb"))
+        j = pairs.join(gw, "white").join(gb, "black").withColumn(
+            "d", F.lit(theta) * F.col("gw") + F.col("gb"))
+        terms = F.array(F.struct(F.col("white").alias("player"),
+                                 (F.col("n") * F.lit(theta) / F.col("d")).alias("t")),
+                        F.struct(F.col("black").alias("player"), (F.col("n") / F.col("d")).alias("t")))
+        denom = j.select(F.explode(terms).alias("x")).select("x.*").groupBy("player").agg(
+            F.sum("t").alias("t"))
+        home = j.agg(F.sum(F.col("n") * F.col("gw") / F.col("d"))).first()[0]
+        updated = (points.join(denom, "player").join(gamma, "player")
+                   .select("player", ((F.col("pts") + 0.5 * prior_games)
+                                      / (F.col("t") + prior_games / (F.col("g") + 1.0))).alias("g_new"),
+                           F.col("g").alias("g_old")))
+        centre, shift = updated.agg(F.avg(F.log("g_new")),
+                                    F.max(F.abs(F.log("g_new") - F.log("g_old")))).first()
+        gamma = written(updated.select("player", (F.col("g_new") / math.exp(centre)).alias("g"))
+                        .repartition(parts, "player"), "strength_round")
+        new_theta = white_points / home if home else theta
+        converged = shift < tol and abs(math.log(new_theta) - math.log(theta)) < tol
+        theta = new_theta
+        if converged:
+            break
+    return (gamma.join(points, "player")
+            .select("player", F.col("games").cast("long").alias("games"),
+                    F.log("g").alias("strength"), F.lit(math.log(theta)).alias("white_bonus")))

@@ -30,3 +30,7 @@ def approx_feed_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def white_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.white_win_model(common.enriched(spark, data_dir))
+
+
+def player_strength_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.player_strength_fit(common.games(spark, data_dir))

@@ -21,6 +21,12 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Bound the job, stage and task history the driver keeps, so long sessions that run
+    # many jobs (iterative fits, streams) do not grow the driver's heap without end.
+    "spark.ui.retainedJobs": "200",
+    "spark.ui.retainedStages": "200",
+    "spark.ui.retainedTasks": "20000",
+    "spark.sql.ui.retainedExecutions": "100",
 }
 
 
@@ -80,3 +86,16 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def written(df, name: str):
+    """Write ``df`` as Parquet under the shared folder and read it back.
+
+    Cuts lineage like a reliable checkpoint, and the result's size estimate comes from the
+    written files. A checkpoint keeps the estimate of the plan it replaced, and iterative
+    jobs that join such results round after round would see it multiply without bound.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -135,3 +135,48 @@ def test_hourly_stream_matches_the_rules(spark, odd):
     got = {r.window_start: (r.games, r.white_wins, r.black_wins, r.draws)
            for r in S.hourly_outcomes_table(spark, f"{work}/w").collect()}
     assert got == _brute_hourly(tables.table_path(odd, "feed_records"))
+
+
+def _brute_strengths(games, rounds, prior=1.0):
+    pairs, pts, names = {}, {}, set()
+    for w, b, res in games:
+        s = {"1-0": 1.0, "1/2-1/2": 0.5, "0-1": 0.0}[res]
+        n, wp = pairs.get((w, b), (0, 0.0))
+        pairs[(w, b)] = (n + 1, wp + s)
+        pts[w] = pts.get(w, 0.0) + s
+        pts[b] = pts.get(b, 0.0) + 1 - s
+        names |= {w, b}
+    white_points = sum(wp for _, wp in pairs.values())
+    g = {p: 1.0 for p in names}
+    theta = 1.0
+    for _ in range(rounds):
+        denom = {p: 0.0 for p in names}
+        home = 0.0
+        for (w, b), (n, _) in pairs.items():
+            d = theta * g[w] + g[b]
+            denom[w] += n * theta / d
+            denom[b] += n / d
+            home += n * g[w] / d
+        new = {p: (pts[p] + 0.5 * prior) / (denom[p] + prior / (g[p] + 1.0)) for p in names}
+        centre = sum(math.log(v) for v in new.values()) / len(new)
+        g = {p: v / math.exp(centre) for p, v in new.items()}
+        theta = white_points / home
+    return {p: math.log(v) for p, v in g.items()}, math.log(theta)
+
+
+def test_strength_fit_matches_the_same_updates_in_python(spark):
+    # Made-up results among five players; White wins a little more often.
+    names = ["ana", "ben", "cy", "dee", "eve"]
+    games = []
+    for i in range(80):
+        w, b = names[i % 5], names[(i * 3 + 1) % 5]
+        if w == b:
+            continue
+        games.append((w, b, ["1-0", "0-1", "1-0", "1/2-1/2", "1-0", "0-1"][(i * 7) % 6]))
+    df = spark.createDataFrame([(w, b, r, None, None) for w, b, r in games],
+                               "white STRING, black STRING, result STRING, white_elo INT, black_elo INT")
+    got = {r.player: (r.strength, r.white_bonus) for r in M.player_strength_fit(df, max_rounds=200, tol=1e-9).collect()}
+    want, bonus = _brute_strengths(games, 400)
+    assert set(got) == set(want)
+    for p, s in want.items():
+        assert abs(got[p][0] - s) < 1e-4 and abs(got[p][1] - bonus) < 1e-4
