@@ -118,22 +118,32 @@ def _last_rating(name: str) -> Column:
                                    F.col("line_no")))
 
 
-def games_from_tags(tags: DataFrame, extra_tags: tuple[tuple[str, str], ...] = ()) -> DataFrame:
-    """One typed row per game from its tag lines; absent tags give NULL."""
-    aggs = [_last_value(tag).alias(col) for tag, col in GAME_TAGS + tuple(extra_tags)]
-    aggs += [_last_rating(tag).alias(col) for tag, col in RATING_TAGS]
+def games_from_tags(tags: DataFrame, extra_tags: tuple[tuple[str, str], ...] = (),
+                    only=None) -> DataFrame:
+    """One typed row per game from its tag lines; absent tags give NULL.
+
+    ``only`` limits the output to the game key and the named columns.
+    """
+    wanted = lambda col: only is None or col in only
+    aggs = [_last_value(tag).alias(col) for tag, col in GAME_TAGS + tuple(extra_tags) if wanted(col)]
+    aggs += [_last_rating(tag).alias(col) for tag, col in RATING_TAGS if wanted(col)]
     games = tags.groupBy(*GAME_KEY).agg(*aggs)
-    cols = ARCHIVE_GAMES_COLUMNS + [col for _, col in extra_tags]
+    cols = [c for c in ARCHIVE_GAMES_COLUMNS + [col for _, col in extra_tags]
+            if c in GAME_KEY or wanted(c)]
     return games.select(*cols)
 
 
-def parse_games(lines: DataFrame, extra_tags: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+def parse_games(lines: DataFrame, extra_tags: tuple[tuple[str, str], ...] = (),
+                only=None) -> DataFrame:
     """The typed games table: one row per game record, repeats included.
 
     ``extra_tags`` adds more ``(tag, column)`` pairs read with the same last-value rule.
+    ``only`` names the columns wanted; only those tags' lines (and the Event and blank lines
+    that mark boundaries) are shuffled, as a report reading four tags needs no others.
     """
-    names = [t for t, _ in GAME_TAGS + RATING_TAGS + tuple(extra_tags)]
-    return games_from_tags(header_tags(lines, names=names), extra_tags)
+    pairs = GAME_TAGS + RATING_TAGS + tuple(extra_tags)
+    names = [t for t, c in pairs if only is None or c in only]
+    return games_from_tags(header_tags(lines, names=names), extra_tags, only)
 
 
 def require_fields(games: DataFrame) -> DataFrame:
@@ -141,6 +151,10 @@ def require_fields(games: DataFrame) -> DataFrame:
     return games.filter(F.col("white_elo").isNotNull() & F.col("result").isNotNull())
 
 
+# Game columns the enrichment itself reads.
+ENRICH_INPUTS = ("white_elo", "result", "time_control")
+
+
 def enrich(games: DataFrame) -> DataFrame:
     """Analysable games (parsed White rating, finished result) with bracket, base time,
     time category and outcome flags. Black's rating plays no part in the filter."""

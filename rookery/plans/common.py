@@ -16,14 +16,17 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.pgn_lines(spark, data_dir)
 
 
-def games(spark: SparkSession, data_dir: str, extra_tags=()) -> DataFrame:
-    """The typed games table parsed from the archive lines (one row per game record)."""
-    return G.parse_games(lines(spark, data_dir), tuple(extra_tags))
+def games(spark: SparkSession, data_dir: str, extra_tags=(), only=None) -> DataFrame:
+    """The typed games table parsed from the archive lines (one row per game record);
+    ``only`` limits it to the named columns, so only their tags are shuffled."""
+    return G.parse_games(lines(spark, data_dir), tuple(extra_tags), only)
 
 
-def enriched(spark: SparkSession, data_dir: str, extra_tags=()) -> DataFrame:
-    """Analysable games with bracket, time category and outcome flags (all game columns kept)."""
-    return G.enrich(games(spark, data_dir, extra_tags))
+def enriched(spark: SparkSession, data_dir: str, extra_tags=(), only=None) -> DataFrame:
+    """Analysable games with bracket, time category and outcome flags. ``only`` names the
+    game columns a report reads beyond those the enrichment needs."""
+    wanted = None if only is None else set(only) | set(G.ENRICH_INPUTS)
+    return G.enrich(games(spark, data_dir, extra_tags, wanted))
 
 
 # --- SQL restatements for DuckDB -------------------------------------------------------

@@ -11,39 +11,39 @@ from rookery.sources import tables
 
 
 def elo_bracket_outcomes(spark: SparkSession, data_dir: str, min_games: int = 1000) -> DataFrame:
-    return R.outcomes_by_bracket(common.enriched(spark, data_dir), min_games)
+    return R.outcomes_by_bracket(common.enriched(spark, data_dir, only=()), min_games)
 
 
 def elo_bracket_tiers(spark: SparkSession, data_dir: str, min_games: int = 1000) -> DataFrame:
-    brackets = R.outcomes_by_bracket(common.enriched(spark, data_dir), min_games)
+    brackets = R.outcomes_by_bracket(common.enriched(spark, data_dir, only=()), min_games)
     return R.label_tiers(brackets, tables.rating_tiers(spark, data_dir))
 
 
 def top_openings_by_time_category(spark: SparkSession, data_dir: str, min_games: int = 500,
                                   k: int = 3) -> DataFrame:
-    return R.top_openings(common.enriched(spark, data_dir), min_games, k)
+    return R.top_openings(common.enriched(spark, data_dir, only=["opening"]), min_games, k)
 
 
 def opening_stats_by_time_category(spark: SparkSession, data_dir: str,
                                    min_games: int = 500) -> DataFrame:
-    return R.opening_stats(common.enriched(spark, data_dir), min_games)
+    return R.opening_stats(common.enriched(spark, data_dir, only=["opening"]), min_games)
 
 
 def time_category_outcomes_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.time_category_outcomes_sql(spark, common.enriched(spark, data_dir))
+    return R.time_category_outcomes_sql(spark, common.enriched(spark, data_dir, only=()))
 
 
 def black_bracket_outcomes(spark: SparkSession, data_dir: str, min_games: int = 1000) -> DataFrame:
-    return R.outcomes_by_black_bracket(common.enriched(spark, data_dir), min_games)
+    return R.outcomes_by_black_bracket(common.enriched(spark, data_dir, only=["black_elo"]), min_games)
 
 
 def bracket_time_category_outcomes(spark: SparkSession, data_dir: str,
                                    min_games: int = 0) -> DataFrame:
-    return R.outcomes_by_bracket_and_time_category(common.enriched(spark, data_dir), min_games)
+    return R.outcomes_by_bracket_and_time_category(common.enriched(spark, data_dir, only=()), min_games)
 
 
 def tier_rollup_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.outcomes_by_tier(common.enriched(spark, data_dir), tables.rating_tiers(spark, data_dir))
+    return R.outcomes_by_tier(common.enriched(spark, data_dir, only=()), tables.rating_tiers(spark, data_dir))
 
 
 def hourly_white_advantage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def first_move_advantage_run(spark: SparkSession, data_dir: str, show: bool = Fa
     running one after another. A lost executor's cached blocks are rebuilt from lineage.
     """
     started = time.perf_counter()
-    enriched = (G.enrich(common.games(spark, data_dir)).select(*REPORT_COLUMNS)
+    enriched = (common.enriched(spark, data_dir, only=["opening"]).select(*REPORT_COLUMNS)
                 .persist(StorageLevel.MEMORY_AND_DISK))
     tiers = tables.rating_tiers(spark, data_dir)
     try:
