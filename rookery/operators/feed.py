@@ -83,11 +83,22 @@ def feed_dedup(records: DataFrame) -> DataFrame:
 
 
 def played_at(utc_date: Column | str = "utc_date", utc_time: Column | str = "utc_time") -> Column:
-    """UTC time a game was played, NULL when date or time is missing or invalid."""
+    """UTC time a game was played, NULL when date or time is missing or invalid.
+
+    Built from its parts in UTC explicitly, so the session's time zone plays no part."""
     d = F.col(utc_date) if isinstance(utc_date, str) else utc_date
     t = F.col(utc_time) if isinstance(utc_time, str) else utc_time
     ok = d.rlike(r"^[0-9]{4}\.[0-9]{2}\.[0-9]{2}$") & t.rlike(r"^[0-9]{2}:[0-9]{2}:[0-9]{2}$")
-    return F.when(ok, F.try_to_timestamp(F.concat_ws(" ", d, t), F.lit("yyyy.MM.dd HH:mm:ss")))
+    part = lambda c, pos, n: F.substring(c, pos, n).cast("int")
+    stamp = F.try_make_timestamp(part(d, 1, 4), part(d, 6, 2), part(d, 9, 2), part(t, 1, 2),
+                                 part(t, 4, 2), part(t, 7, 2).cast("decimal(16,6)"), F.lit("UTC"))
+    return F.when(ok, stamp)
+
+
+def hour_start(ts: Column | str) -> Column:
+    """Start of the UTC hour holding ``ts``, independent of the session's time zone."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_seconds(F.floor(F.unix_seconds(c) / 3600) * 3600)
 
 
 def lag_seconds(received: Column | str, played: Column | str) -> Column:

@@ -116,9 +116,9 @@ def start_hourly_outcomes(stream: DataFrame, out_path: str, checkpoint: str,
              .filter(chess.is_finished("result"))
              .withColumn("played_at", FD.played_at())
              .filter(F.col("played_at").isNotNull())
-             .withColumn("window_start", F.date_trunc("hour", "played_at"))
+             .withColumn("window_start", FD.hour_start("played_at"))
              .filter(F.col("received_at") <= F.col("window_start")
-                     + F.expr(f"INTERVAL {int(3600 + lateness_hours * 3600)} SECONDS"))
+                     + F.expr(f"INTERVAL {delay_seconds} SECONDS"))
              .withWatermark("received_at", f"{delay_seconds} seconds")
              .dropDuplicatesWithinWatermark(["feed_offset"]))
     counts = games.groupBy("window_start").agg(

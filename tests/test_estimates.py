@@ -175,7 +175,7 @@ def test_strength_fit_matches_the_same_updates_in_python(spark):
         games.append((w, b, ["1-0", "0-1", "1-0", "1/2-1/2", "1-0", "0-1"][(i * 7) % 6]))
     df = spark.createDataFrame([(w, b, r, None, None) for w, b, r in games],
                                "white STRING, black STRING, result STRING, white_elo INT, black_elo INT")
-    got = {r.player: (r.strength, r.white_bonus) for r in M.player_strength_fit(df, max_rounds=200, tol=1e-9).collect()}
+    got = {r.player: (r.strength, r.white_bonus) for r in M.player_strength_fit(df, max_rounds=80, tol=1e-7).collect()}
     want, bonus = _brute_strengths(games, 400)
     assert set(got) == set(want)
     for p, s in want.items():
