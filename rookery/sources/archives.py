@@ -92,17 +92,20 @@ def _lines_batch(schema, path, rows):
 def spark_text_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Lines of correctly named files through Spark's text source, numbered in file order.
 
-    A split's rows carry increasing ids; per split the row count and first id, summed over
-    the earlier splits of the same file, turn ids into 1-based line numbers. Only ``\\n``
-    ends a line, so a trailing CR stays part of the line's bytes.
+    Within a split, rows carry consecutive ids in read order. Rows are shuffled once by
+    split; from that one shuffle, each split's first id and row count (summed over the
+    file's earlier splits) turn ids into 1-based line numbers. Only ``\n`` ends a line, so
+    a trailing CR stays part of the line's bytes.
     """
     rows = (spark.read.option("lineSep", "\n").text(paths)
             .select(F.col("_metadata.file_path").alias("path"),
                     F.col("_metadata.file_block_start").alias("_split"),
                     F.monotonically_increasing_id().alias("_id"),
-                    F.col("value").cast("binary").alias("raw")))
+                    F.col("value").cast("binary").alias("raw"))
+            .filter(F.col("path").isNotNull() & F.col("_split").isNotNull())
+            .repartition("path", "_split"))
     splits = rows.groupBy("path", "_split").agg(F.min("_id").alias("_first"),
-                                                F.count(F.lit(1)).alias("_n"))
+                                                F.count("raw").alias("_n"))
     earlier = Window.partitionBy("path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("path", "_split", "_first",
                             F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
