@@ -34,3 +34,16 @@ def test_assembled_games_match_brute_force(spark, odd):
     want = sorted((g["archive_id"], g["first_line_no"], g["last_line_no"], "\n".join(g["header"]),
                    " ".join(g["moves"]) if g["moves"] else None) for g in expected)
     assert _rows(got, ["archive_id", "first_line_no", "last_line_no", "header", "movetext"]) == want
+
+
+def test_line_endings_indentation_and_bom_do_not_change_games(spark, odd):
+    from pyspark.sql import functions as F
+    lines = tables.pgn_lines(spark, odd)
+    cols = G.ARCHIVE_GAMES_COLUMNS
+    base = _rows(G.parse_games(lines), cols)
+    crlf = lines.withColumn("raw", F.concat("raw", F.lit(bytearray(b"\r"))))
+    indented = lines.withColumn("raw", F.concat(F.lit(bytearray(b"  ")), "raw"))
+    bom = lines.withColumn("raw", F.when(F.col("line_no") == 1, F.concat(
+        F.lit(bytearray(b"\xef\xbb\xbf")), "raw")).otherwise(F.col("raw")))
+    for variant in (crlf, indented, bom):
+        assert _rows(G.parse_games(variant), cols) == base
