@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rookery.operators import lines as L
 from rookery.operators import profile as P
 from rookery.plans import common
+from rookery.session import work_path
 from rookery.sources import tables
 
 
@@ -42,8 +43,13 @@ def normalized_lines(spark: SparkSession, data_dir: str, drop_blank: bool = True
     return L.normalized_lines(common.lines(spark, data_dir), drop_blank)
 
 
-def repaired_lines(spark: SparkSession, data_dir: str, mode: str = "replace") -> DataFrame:
-    repaired, _ = L.repaired_lines(common.lines(spark, data_dir), mode)
+def repaired_lines(spark: SparkSession, data_dir: str, mode: str = "replace",
+                   rejected_path: str | None = None) -> DataFrame:
+    """Lines made valid UTF-8; in ``reject`` mode the rejected lines, raw, go to a side
+    table (``rejected_path``, or a fresh folder under the shared folder)."""
+    repaired, rejected = L.repaired_lines(common.lines(spark, data_dir), mode)
+    if mode == "reject":
+        rejected.write.mode("overwrite").parquet(rejected_path or work_path(spark, "rejected_lines"))
     return repaired
 
 
