@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions import chess
+from rookery.session import written
 
 QUANTILES = (0.01, 0.25, 0.5, 0.75, 0.99)
 
@@ -77,7 +78,9 @@ def heavy_values(df: DataFrame, value: str, support: float = 0.01,
     capacity = int(round(1.0 / error))
     summary = df.select(F.col(value).cast("string")).mapInArrow(
         _summaries(capacity), "value string, est long")
-    merged = summary.groupBy("value").agg(F.sum("est").alias("est"))
+    # The merged summaries (at most capacity rows per task) are written once, so the total
+    # and the listing read them instead of summarising the input twice.
+    merged = written(summary.groupBy("value").agg(F.sum("est").alias("est")), "heavy_values")
     total = merged.filter(F.col("value").isNull()).select(F.sum("est")).scalar()
     listed = merged.filter(F.col("value").isNotNull()
                            & (F.col("est") >= (support - error) * total))

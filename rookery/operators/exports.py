@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions import chess
 from rookery.functions import text as T
-from rookery.operators.games import GAME_KEY, GAME_TAGS, _last_value, header_tags
+from rookery.operators.games import GAME_KEY, _last_value, header_tags
 from rookery.operators.lines import global_ordinals
 
 # CSV dialect of every export: header row, minimal quoting with doubled inner quotes,
@@ -82,10 +82,10 @@ def rating_pairs(lines: DataFrame, archive_files: DataFrame, limit: int,
     ok_result = (chess.is_finished("result") if strict
                  else F.coalesce(F.col("result") != "", F.lit(False)))
     qualifying = per_game.filter(T.all_digits("w") & T.all_digits("b") & ok_result)
-    numbered = global_ordinals(qualifying, archive_files, position="first_line_no")
+    numbered = global_ordinals(qualifying, archive_files, position="first_line_no", limit=limit)
     w = F.col("w").try_cast("int")
     b = F.col("b").try_cast("int")
-    return (numbered.filter(F.col("ordinal") <= limit)
+    return (numbered
             .select(F.col("ordinal").alias("game_number"), "result", w.alias("white_elo"),
                     b.alias("black_elo"),
                     ((F.col("w").try_cast("long") + F.col("b").try_cast("long")) / 2.0)

@@ -74,13 +74,14 @@ def _archive_order(archive_files: DataFrame) -> list[Column]:
 
 
 def global_ordinals(rows: DataFrame, archive_files: DataFrame, position: str = "line_no",
-                    bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+                    bucket_bits: int = DEFAULT_BUCKET_BITS, limit: int | None = None) -> DataFrame:
     """Add ``ordinal``: the 1-based position of each row in file order over all archives.
 
     Rows are counted per (archive, bucket of positions); a running sum over archives (one
     row each) and then over each archive's buckets gives every bucket its offset, and a
     window bounded by the bucket width numbers the rows inside it. No step holds a whole
-    archive in one task.
+    archive in one task. With ``limit``, only rows with ordinal up to ``limit`` are
+    returned, and buckets that start past it are dropped before any row is numbered.
     """
     b = F.shiftright(F.col(position), bucket_bits)
     keyed = rows.withColumn("_bucket", b)
@@ -97,17 +98,21 @@ def global_ordinals(rows: DataFrame, archive_files: DataFrame, position: str = "
                       .select("archive_id", "_bucket",
                               (F.col("_a_off") + F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
                               .alias("_b_off")))
+    if limit is not None:
+        bucket_offsets = bucket_offsets.filter(F.col("_b_off") < limit)
     inside = Window.partitionBy("archive_id", "_bucket").orderBy(position)
-    return (keyed.join(bucket_offsets, ["archive_id", "_bucket"])
-            .withColumn("ordinal", (F.col("_b_off") + F.row_number().over(inside)).cast("long"))
-            .drop("_bucket", "_b_off"))
+    out = (keyed.join(bucket_offsets, ["archive_id", "_bucket"])
+           .withColumn("ordinal", (F.col("_b_off") + F.row_number().over(inside)).cast("long"))
+           .drop("_bucket", "_b_off"))
+    return out if limit is None else out.filter(F.col("ordinal") <= limit)
 
 
 def line_preview(lines: DataFrame, archive_files: DataFrame, limit: int = 10_050_000,
                  width: int = 200) -> DataFrame:
     """The first ``limit`` lines in file order, numbered, cut to ``width`` code points."""
-    numbered = global_ordinals(lines.select("archive_id", "line_no", "raw"), archive_files)
-    return (numbered.filter(F.col("ordinal") <= limit)
+    numbered = global_ordinals(lines.select("archive_id", "line_no", "raw"), archive_files,
+                               limit=limit)
+    return (numbered
             .select(F.col("ordinal").alias("source_line_number"),
                     F.substring(T.line_text("raw"), 1, width).alias("raw_pgn_preview")))
 

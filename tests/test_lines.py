@@ -147,3 +147,13 @@ def test_block_reader_and_inventory(spark):
     inv = archives.file_inventory(spark, d).collect()
     assert [(r.file.endswith("a.pgn"), r.bytes) for r in inv] == [(True, len(text))]
     assert default_rating_tiers(spark).count() == 6
+
+
+def test_limited_ordinals_keep_only_the_first_rows(spark, sample):
+    files = spark.createDataFrame([(2, "a.pgn"), (1, "b.pgn")], "archive_id BIGINT, path STRING")
+    full = {(r.archive_id, r.line_no): r.ordinal
+            for r in L.global_ordinals(sample.select("archive_id", "line_no"), files, bucket_bits=2).collect()}
+    for limit in (0, 1, 5, 9, 100):
+        got = {(r.archive_id, r.line_no): r.ordinal for r in L.global_ordinals(
+            sample.select("archive_id", "line_no"), files, bucket_bits=2, limit=limit).collect()}
+        assert got == {k: v for k, v in full.items() if v <= limit}
