@@ -56,3 +56,36 @@ def line_preview_export(spark: SparkSession, data_dir: str, limit: int = 10_050_
                           limit, width)
     X.write_csv(rows, path or work_path(spark, "line_preview_csv"))
     return rows
+
+
+# --- SQL restatements for DuckDB (oracles for the jobs above) ---------------------------
+
+WIDE_GAME_EXPORT_SQL = (
+    common.GAMES_CTE_SQL
+    + ", moves AS (SELECT archive_id, game AS first_line_no,\n"
+    "    string_agg(text, ' ' ORDER BY line_no) FILTER (WHERE last_blank >= game AND text <> '')"
+    " AS movetext\n  FROM marked WHERE game IS NOT NULL GROUP BY archive_id, game)\n"
+    "SELECT g.archive_id, g.first_line_no, g.event AS Event, g.site AS Site, g.date AS Date,\n"
+    "  g.white AS White, g.black AS Black, g.result AS Result, m.movetext AS Moves\n"
+    "FROM games g JOIN moves m USING (archive_id, first_line_no)")
+
+
+def _rating_pairs_sql(result_rule: str) -> str:
+    return (
+        common.GAMES_CTE_SQL
+        + ", rp AS (SELECT archive_id, first_line_no,\n"
+        "    arg_max_null(value, line_no) FILTER (WHERE name = 'Result') AS result,\n"
+        "    arg_max_null(value, line_no) FILTER (WHERE name = 'WhiteElo') AS w,\n"
+        "    arg_max_null(value, line_no) FILTER (WHERE name = 'BlackElo') AS b\n"
+        "  FROM tags GROUP BY archive_id, first_line_no)\n"
+        "SELECT * FROM (SELECT row_number() OVER (ORDER BY f.path IS NULL, f.path, rp.archive_id,\n"
+        "    rp.first_line_no) AS game_number, result, try_cast(w AS INTEGER) AS white_elo,\n"
+        "    try_cast(b AS INTEGER) AS black_elo,\n"
+        "    CAST(try_cast(w AS BIGINT) + try_cast(b AS BIGINT) AS DOUBLE) / 2 AS average_elo\n"
+        "  FROM rp LEFT JOIN archive_files f USING (archive_id)\n"
+        "  WHERE regexp_full_match(w, '[0-9]+') AND regexp_full_match(b, '[0-9]+') AND " + result_rule
+        + ")\nWHERE game_number <= " + str(WORKSHEET_ROWS))
+
+
+RATING_PAIRS_EXPORT_SQL = _rating_pairs_sql("result IS NOT NULL AND result <> ''")
+RATING_PAIRS_STRICT_EXPORT_SQL = _rating_pairs_sql("result IN ('1-0', '0-1', '1/2-1/2')")

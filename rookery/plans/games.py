@@ -70,3 +70,23 @@ ARCHIVE_GAMES_SQL = (common.GAMES_CTE_SQL + "SELECT " + ", ".join(G.ARCHIVE_GAME
 
 ENRICHED_GAMES_SQL = (common.GAMES_CTE_SQL + "SELECT " + ", ".join(G.ENRICHED_COLUMNS)
                       + " FROM enriched")
+
+_IN_HEADER = "(last_blank IS NULL OR last_blank < game)"
+
+ASSEMBLED_GAMES_SQL = (
+    common.GAMES_CTE_SQL
+    + "SELECT archive_id, game AS first_line_no, max(line_no) AS last_line_no,\n"
+    "  string_agg(text, chr(10) ORDER BY line_no) FILTER (WHERE " + _IN_HEADER + ") AS header,\n"
+    "  string_agg(text, ' ' ORDER BY line_no) FILTER (WHERE NOT " + _IN_HEADER + " AND text <> '')"
+    " AS movetext\nFROM marked WHERE game IS NOT NULL GROUP BY archive_id, game")
+
+GAME_TAGS_LONG_SQL = (
+    common.GAMES_CTE_SQL
+    + "SELECT archive_id, first_line_no, CAST(row_number() OVER (PARTITION BY archive_id, first_line_no\n"
+    "  ORDER BY line_no) AS INTEGER) AS tag_pos, name, value FROM tags")
+
+CLEAN_MOVETEXT_SQL = (
+    "SELECT archive_id, first_line_no, CASE WHEN movetext IS NULL THEN NULL ELSE\n"
+    "  array_to_string(list_filter(string_split_regex(trim(regexp_replace(movetext, '\\{[^}]*\\}', ' ', 'g')),\n"
+    "    '\\s+'), lambda t: t <> '' AND NOT regexp_full_match(t, '[0-9]+\\.\\.\\.')), ' ') END AS moves\n"
+    "FROM (" + ASSEMBLED_GAMES_SQL + ")")
