@@ -31,7 +31,7 @@ from rookery.llm.common import ids_and_bytes, to_batch
 from rookery.session import written
 
 LENGTH = 50
-SUBSTRING = 20
+SUBSTRING = 16
 #: Runs in one stretch at most.
 STRETCH = 64
 ARRAY_BYTES = 2_000_000
@@ -231,8 +231,8 @@ def repeated_spans(rows: DataFrame, shards: int) -> DataFrame:
                         numbers.append(texts.setdefault(raw[start:start + n + LENGTH - 1], len(texts)))
                     starts += begin
                     docs += [doc_id] * len(begin)
-            columns = [[k, np.array(list(map(len, t)), "<i4").tobytes(), b"".join(t), np.array(d, "<i8").tobytes(),
-                        np.array(s, "<i4").tobytes(), np.array(i, "<i4").tobytes()] for k, (t, d, s, i) in held.items()]
+            columns = [[k, np.array(list(map(len, t)), "<i4").tobytes(), pa.compress(b"".join(t), "zstd", asbytes=True),
+                        np.array(d, "<i8").tobytes(), np.array(s, "<i4").tobytes(), np.array(i, "<i4").tobytes()] for k, (t, d, s, i) in held.items()]
             yield to_batch(dict(zip(sent.names, zip(*columns))) if columns else dict.fromkeys(sent.names, []), sent)
 
     def compare(group: pa.Table) -> pa.Table:
@@ -240,7 +240,8 @@ def repeated_spans(rows: DataFrame, shards: int) -> DataFrame:
         members = []
         for row in group.to_pylist():
             ends = np.cumsum(np.frombuffer(row["lengths"], "<i4")).tolist()
-            number = np.array([texts.setdefault(row["text"][a:b], len(texts)) for a, b in zip([0, *ends], ends)])
+            text = pa.decompress(row["text"], ends[-1], "zstd", asbytes=True)
+            number = np.array([texts.setdefault(text[a:b], len(texts)) for a, b in zip([0, *ends], ends)])
             members.append((np.frombuffer(row["docs"], "<i8"), np.frombuffer(row["starts"], "<i4"),
                             number[np.frombuffer(row["texts"], "<i4")]))
         docs, starts, number = map(np.concatenate, zip(*members))
@@ -255,7 +256,7 @@ def repeated_spans(rows: DataFrame, shards: int) -> DataFrame:
             hit = np.flatnonzero(first[begins[number[i]]:begins[number[i] + 1]] < docs[i]) + starts[i]
             found.append((np.full(len(hit), docs[i]), hit, hit + LENGTH))
         docs, starts, stops = map(np.concatenate, zip(*found))
-        ids, columns = _by_key(docs, starts.astype("<i8"), stops.astype("<i8"))
+        ids, columns = _by_key(docs, starts.astype("<i4"), stops.astype("<i4"))
         return pa.table(dict(zip(spans.names, (ids, *columns))), spans)
 
     parts = shared_stretches(rows.filter("doc_id IS NOT NULL"), shards).groupBy("doc_id").agg(
@@ -288,7 +289,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             out = []
             for doc_id, raw, parts in zip(batch["doc_id"].to_pylist(), batch["raw"].to_pylist(), batch["parts"].to_pylist()):
-                found = merge_spans(*(np.frombuffer(b"".join(p[k] for p in parts), "<i8") for k in ("starts", "stops"))) if parts else []
+                found = merge_spans(*(np.frombuffer(b"".join(p[k] for p in parts), "<i4") for k in ("starts", "stops"))) if parts else []
                 kept, at = hashlib.sha256(), 0
                 for start, stop in found:
                     kept.update(raw[at:start])
