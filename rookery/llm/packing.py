@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -42,6 +43,7 @@ GROUPS_MERGED = 16
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+@lru_cache(maxsize=1)  # a worker keeps its words for the next task
 def word_encoder(tokenizer_file: str) -> Memo:
     """Maps a word without white space to its ids as little-endian unsigned 32-bit bytes.
 

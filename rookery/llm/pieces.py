@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -97,10 +98,15 @@ class PieceTransducer:
 WORD = re.compile(f"{MARK}+[^{MARK}]*")
 
 
+@lru_cache(maxsize=1)  # a worker keeps its words for the next task
+def load_transducer(model_file: str) -> PieceTransducer:
+    return PieceTransducer(model_file)
+
+
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and the text's piece ``ids``."""
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer(model_file)
+        transducer = load_transducer(model_file)
         for batch in batches:
             found = [transducer.encode(text.as_py()) for text in batch["text"]]
             ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
@@ -114,7 +120,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """``doc_id``, the piece ``ids`` and the ``text`` that they spell."""
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer(model_file)
+        transducer = load_transducer(model_file)
         for batch in batches:
             texts = [transducer.decode(ids.as_py()) for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
