@@ -42,7 +42,7 @@ def allot(ends: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     ``ends``: where each token ends, in bytes; ``starts``: where each section starts, rising
     from 0. Sections may be empty and tokens may span several.
     """
-    begins = np.concatenate([[0], ends[:-1]])
+    begins = np.concatenate([[0], ends])[:-1]
     first = np.searchsorted(starts, begins, "right") - 1
     last = np.searchsorted(starts, ends - 1, "right") - 1
     crossing = np.flatnonzero(first != last)
