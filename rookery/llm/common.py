@@ -37,7 +37,7 @@ class Memo(dict):
     the old one, and words used again move back. Results never depend on what is remembered.
     """
 
-    def __init__(self, make: Callable, size: int = 300_000):
+    def __init__(self, make: Callable, size: int = 500_000):
         super().__init__()
         self.make, self.size, self.old = make, size, {}
 

@@ -70,14 +70,16 @@ class PieceTransducer:
 
     def shortest_path(self, word: str) -> bytes:
         """Ids of the one path of finite weight, as little-endian 32-bit integers."""
-        last, back = [""] + [None] * len(word), [0] * (len(word) + 1)
+        last, back = [""], [0]
         for end in range(1, len(word) + 1):
             for start in range(max(0, end - self.longest), end):
                 piece = word[start:end]
-                if ((piece in self.pieces or end - start == 1) and last[start] is not None
-                        and self.follows[last[start], piece]):
-                    last[end], back[end] = piece, start
+                if piece in self.pieces and self.follows[last[start], piece]:
                     break
+            else:  # a character outside the lexicon
+                start, piece = end - 1, word[end - 1]
+            last.append(piece)
+            back.append(start)
         ids, at = [], len(word)
         while at:
             piece = last[at]
