@@ -24,8 +24,11 @@ _RATINGS = (("WhiteElo", "white_elo"), ("BlackElo", "black_elo"))
 
 
 def _header_tags(pgn: Column) -> Column:
-    """Array of (name, value) for the record's tag lines before its first blank line."""
+    """Array of (name, value) for the record's tag lines from its Event line to the next blank
+    line; without an Event line, from the record's start."""
     lines = F.transform(F.split(pgn, "\n"), lambda x: T.clean(x))
+    event_at = F.array_position(F.transform(lines, lambda x: x.startswith("[Event ")), True)
+    lines = F.slice(lines, F.greatest(event_at.cast("int"), F.lit(1)), F.size(lines))
     blank_at = F.array_position(lines, "")
     header = F.when(blank_at > 0, F.slice(lines, 1, blank_at - 1)).otherwise(lines)
     tag_lines = F.filter(header, lambda x: x.startswith("["))
@@ -109,10 +112,9 @@ def lag_seconds(received: Column | str, played: Column | str) -> Column:
 
 def late_records(games: DataFrame, max_delay_hours: float = 6.0) -> DataFrame:
     g = games.withColumn("played_at", played_at()).filter(F.col("played_at").isNotNull())
-    lag = F.floor(lag_seconds("received_at", "played_at")).cast("long")
-    return (g.withColumn("lag_seconds", lag)
-            .filter(F.col("lag_seconds") > max_delay_hours * 3600)
-            .select("feed_offset", "site", "played_at", "received_at", "lag_seconds"))
+    lag = lag_seconds("received_at", "played_at")
+    return (g.filter(lag > max_delay_hours * 3600)
+            .select("feed_offset", "site", "played_at", "received_at", F.floor(lag).cast("long").alias("lag_seconds")))
 
 
 def lag_quantiles(games: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -146,11 +146,6 @@ def parse_games(lines: DataFrame, extra_tags: tuple[tuple[str, str], ...] = (),
     return games_from_tags(header_tags(lines, names=names), extra_tags, only)
 
 
-def require_fields(games: DataFrame) -> DataFrame:
-    """Games with a parsed White rating and a Result tag; other fields may be NULL."""
-    return games.filter(F.col("white_elo").isNotNull() & F.col("result").isNotNull())
-
-
 # Game columns the enrichment itself reads.
 ENRICH_INPUTS = ("white_elo", "result", "time_control")
 

@@ -43,9 +43,10 @@ def rating_pairs_export(spark: SparkSession, data_dir: str, limit: int = WORKSHE
 
 def rating_pairs_strict_export(spark: SparkSession, data_dir: str, limit: int = WORKSHEET_ROWS,
                                path: str | None = None) -> DataFrame:
-    rows = X.rating_pairs(common.lines(spark, data_dir), tables.archive_files(spark, data_dir),
-                          limit, strict=True)
-    X.require_rows(rows, "strict rating pairs export")
+    """Fails when no game qualifies, whatever the limit; a limit of 0 then gives no rows."""
+    lines, files = common.lines(spark, data_dir), tables.archive_files(spark, data_dir)
+    rows = X.rating_pairs(lines, files, limit, strict=True)
+    X.require_rows(rows if limit > 0 else X.rating_pairs(lines, files, 1, strict=True), "strict rating pairs export")
     X.write_csv(rows, path or work_path(spark, "rating_pairs_strict_csv"))
     return rows
 

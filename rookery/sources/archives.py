@@ -159,11 +159,3 @@ def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
                .select(F.col("path").alias("file"), F.col("length").alias("bytes")))
     return listing
-
-
-def concat_lines(*parts: DataFrame) -> DataFrame:
-    """Line tables read separately, as one table; rows of every part are kept, copies too."""
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -103,40 +103,63 @@ def start_hourly_outcomes(stream: DataFrame, out_path: str, checkpoint: str,
     """Outcome counts per hour of play, leaving out games received more than
     ``lateness_hours`` after their hour ended.
 
-    The cut-off is a rule on each record (receipt against its own window's end), so it does
-    not depend on batch boundaries. A copy of a game can only matter while its window is
-    open, which is at most one hour plus the lateness after the first copy arrived; the
-    stream therefore deduplicates offsets within a watermark of that length on receipt
-    time, keeping its state bounded. Each batch appends the windows it changed, tagged with
-    the batch id (rewritten whole if the batch is replayed); a window's latest row is its
-    count, and it no longer changes once receipt time passes its end plus the lateness.
+    The cut-off is a rule on each record (receipt against its own window's end). Accepted games
+    are kept by day of play, so counts don't depend on the order of delivery or on batches. A window
+    closes once receipt times pass its end plus the lateness. Each batch recounts and emits only
+    the windows that it closes, and closed ones that it changes. Everything a batch writes lies
+    under its id, so a replayed batch rewrites it.
     """
-    delay_seconds = int(3600 + lateness_hours * 3600)
-    games = (FD.parse_feed(stream)
-             .filter(chess.is_finished("result"))
-             .withColumn("played_at", FD.played_at())
-             .filter(F.col("played_at").isNotNull())
-             .withColumn("window_start", FD.hour_start("played_at"))
-             .filter(F.col("received_at") <= F.col("window_start")
-                     + F.expr(f"INTERVAL {delay_seconds} SECONDS"))
-             .withWatermark("received_at", f"{delay_seconds} seconds")
-             .dropDuplicatesWithinWatermark(["feed_offset"]))
-    counts = games.groupBy("window_start").agg(
+    spark = stream.sparkSession
+    delay = F.expr(f"INTERVAL {int(3600 + lateness_hours * 3600)} SECONDS")
+
+    def latest_receipt(batch_id: int):
+        clock = spark.read.schema("latest TIMESTAMP, batch BIGINT").parquet(f"{out_path}/clock")
+        return clock.filter(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        accepted = (FD.parse_feed(batch)
+                    .filter(chess.is_finished("result"))
+                    .withColumn("played_at", FD.played_at())
+                    .filter(F.col("played_at").isNotNull())
+                    .withColumn("window_start", FD.hour_start("played_at"))
+                    .filter(F.col("received_at") <= F.col("window_start") + delay)
+                    .select("feed_offset", "window_start", "result", F.to_date("window_start").alias("day")))
+        accepted.write.mode("overwrite").partitionBy("day").parquet(f"{out_path}/games/batch={batch_id}")
+        (batch.agg(F.max("received_at").alias("latest")).write.mode("overwrite")
+         .parquet(f"{out_path}/clock/batch={batch_id}"))
+        before, now = latest_receipt(batch_id), latest_receipt(batch_id + 1)
+        games = _hourly_games(spark, out_path)
+        touched = games.filter(F.col("batch") == batch_id).select("window_start").distinct()
+        if before is not None:
+            closing = games.filter(F.col("window_start") + delay >= F.lit(before)).select("window_start").distinct()
+            touched = touched.union(closing).distinct()
+        closed = games.filter(F.col("window_start") + delay < F.lit(now))
+        counts = _hourly_counts(closed.join(touched, "window_start", "left_semi"))
+        counts.write.mode("overwrite").parquet(f"{out_path}/windows/batch={batch_id}")
+
+    return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
+
+
+def _hourly_games(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema("feed_offset BIGINT, window_start TIMESTAMP, result STRING, batch BIGINT, day DATE").parquet(
+        f"{out_path}/games")
+
+
+def _hourly_counts(games: DataFrame) -> DataFrame:
+    """Counts each offset once, however often it was delivered."""
+    return games.dropDuplicates(["feed_offset"]).groupBy("window_start").agg(
         F.count(F.lit(1)).alias("games"),
         F.sum(chess.outcome_flag("result", chess.WHITE_WIN)).cast("long").alias("white_wins"),
         F.sum(chess.outcome_flag("result", chess.BLACK_WIN)).cast("long").alias("black_wins"),
         F.sum(chess.outcome_flag("result", chess.DRAW)).cast("long").alias("draws"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out_path}/batch={batch_id}")
-
-    writer = counts.writeStream.outputMode("update").foreachBatch(write)
-    return _start(writer, checkpoint, available_now)
-
 
 def hourly_outcomes_table(spark: SparkSession, out_path: str) -> DataFrame:
-    rows = spark.read.parquet(out_path)
-    latest = rows.groupBy("window_start").agg(
-        F.max_by(F.struct("games", "white_wins", "black_wins", "draws"), "batch_id").alias("_l"))
-    return latest.select("window_start", "_l.games", "_l.white_wins", "_l.black_wins", "_l.draws")
+    """The latest emitted counts of each window. The end of the feed closes the windows that are
+    still open."""
+    emitted = spark.read.schema("window_start TIMESTAMP, games BIGINT, white_wins BIGINT, black_wins BIGINT, "
+                                "draws BIGINT, batch BIGINT").parquet(f"{out_path}/windows")
+    latest = emitted.groupBy("window_start").agg(
+        F.max_by(F.struct("games", "white_wins", "black_wins", "draws"), "batch").alias("_l"))
+    still_open = _hourly_games(spark, out_path).join(latest, "window_start", "left_anti")
+    return latest.select("window_start", "_l.*").unionByName(_hourly_counts(still_open))

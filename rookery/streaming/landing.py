@@ -9,6 +9,9 @@ were taken, so a restart neither repeats nor skips a file.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +21,9 @@ from rookery.sources.archives import read_archive_lines
 
 LANDED_GAME_COLUMNS = ["archive_id", "first_line_no", "path", "landed_at", "site", "white",
                        "black", "result", "white_elo", "black_elo", "time_control", "opening"]
-
+LANDED_GAME_SCHEMA = ("archive_id BIGINT, first_line_no BIGINT, path STRING, landed_at TIMESTAMP, site STRING, "
+                      "white STRING, black STRING, result STRING, white_elo INT, black_elo INT, "
+                      "time_control STRING, opening STRING")
 
 # Listing columns of the binary-file source; content is never selected, so never read.
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
@@ -38,26 +43,49 @@ def landing_stream(spark: SparkSession, landing_dir: str,
     return reader.load(landing_dir).select("path", "modificationTime")
 
 
-def start_landing_ingest(stream: DataFrame, catalog: DataFrame, out_path: str, checkpoint: str,
+def start_landing_ingest(stream: DataFrame, catalog: Callable[[], DataFrame], out_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """``catalog(file_path, archive_id, path, landed_at)`` names each landed file's archive;
-    ``file_path`` is where the file lies in the landing folder."""
+    """``catalog()`` gives ``file_path, archive_id, path, landed_at``, naming each landed file's
+    archive; ``file_path`` is where the file lies in the landing folder.
+
+    A file may land before its catalogue row. It then waits in a table beside the output, and is
+    tried again when the stream starts and with every batch, against the catalogue as it is then.
+    """
     spark = stream.sparkSession
-    known = catalog.select(_plain_path(F.col("file_path")).alias("_file"), "archive_id", "path",
-                           "landed_at")
+    waiting_path = f"{out_path}_waiting"
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        files = batch.select("path").distinct()
+    def known() -> DataFrame:
+        return catalog().select(_plain_path(F.col("file_path")).alias("_file"), "archive_id", "path", "landed_at")
+
+    def ingest(files: DataFrame, named: DataFrame, part: str) -> None:
         if files.isEmpty():
             return
         lines = (read_archive_lines(spark, files)
                  .withColumn("_file", _plain_path(F.col("path"))).drop("path")
-                 .join(known, "_file")
+                 .join(named, "_file")
                  .select("archive_id", "line_no", "raw"))
-        games = G.parse_games(lines).join(known.drop("_file"), "archive_id")
-        games.select(*LANDED_GAME_COLUMNS).write.mode("overwrite").parquet(
-            f"{out_path}/batch={batch_id}")
+        games = G.parse_games(lines).join(named.drop("_file"), "archive_id")
+        games.select(*LANDED_GAME_COLUMNS).write.mode("overwrite").parquet(f"{out_path}/batch={part}")
+
+    def retry(part: str) -> None:
+        """Takes in waiting files that now have a row; those already in the output are done."""
+        named = known()
+        waiting = spark.read.schema("path STRING, batch STRING").parquet(waiting_path).select("path").distinct()
+        ready = waiting.join(named.select("_file", "archive_id"), _plain_path(waiting["path"]) == F.col("_file"))
+        done = landed_games(spark, out_path).select("archive_id").distinct()
+        ingest(ready.join(done, "archive_id", "left_anti").select("path"), named, part)
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        named = known()
+        files = batch.select("path", _plain_path(F.col("path")).alias("_file")).distinct()
+        (files.join(named, "_file", "left_anti").select("path")
+         .write.mode("overwrite").parquet(f"{waiting_path}/batch={batch_id}"))
+        ingest(files.join(named, "_file", "left_semi").select("path"), named, str(batch_id))
+        retry(f"{batch_id}-waited")
+
+    for path, schema in ((waiting_path, "path STRING"), (out_path, LANDED_GAME_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch=none")
+    retry(f"start-{uuid.uuid4().hex[:12]}")
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -65,4 +93,4 @@ def start_landing_ingest(stream: DataFrame, catalog: DataFrame, out_path: str, c
 
 
 def landed_games(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select(*LANDED_GAME_COLUMNS)
+    return spark.read.schema(f"{LANDED_GAME_SCHEMA}, batch STRING").parquet(out_path).select(*LANDED_GAME_COLUMNS)

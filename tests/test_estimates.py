@@ -5,6 +5,7 @@ import math
 import os
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -123,12 +124,15 @@ def _brute_hourly(path, lateness_hours=2.0):
     return {k: tuple(v) for k, v in out.items()}
 
 
-def test_hourly_stream_matches_the_rules(spark, odd):
+@pytest.mark.parametrize("order, files", [("sorted", 5), ("shuffled", 5), ("shuffled", 1)])
+def test_hourly_stream_matches_the_rules(spark, odd, order, files):
     src = tempfile.mkdtemp(prefix="feed-src-")
     work = tempfile.mkdtemp(prefix="feed-hourly-")
     table = pq.read_table(tables.table_path(odd, "feed_records")).sort_by("received_at")
-    step = (table.num_rows + 4) // 5
-    for i in range(5):
+    if order == "shuffled":
+        table = table.take(np.random.default_rng(6).permutation(table.num_rows))
+    step = -(-table.num_rows // files)
+    for i in range(files):
         pq.write_table(table.slice(i * step, step), f"{src}/feed_records_{i:02d}.parquet")
     S.start_hourly_outcomes(S.feed_stream(spark, src, max_files_per_trigger=1),
                             f"{work}/w", f"{work}/ck").awaitTermination()

@@ -74,8 +74,8 @@ def test_top_openings_rank_and_ties(case):
 
 def test_time_category_sql_uses_exact_decimals(spark):
     # 23 White wins out of 160 games: 14.375 exactly, so the decimal report rounds up.
-    rows = [("Blitz", "1-0")] * 23 + [("Blitz", "0-1")] * 137
-    games = spark.createDataFrame(rows, "time_category STRING, result STRING")
+    rows = [("Blitz", 1, 0)] * 23 + [("Blitz", 0, 0)] * 137
+    games = spark.createDataFrame(rows, "time_category STRING, white_win INT, draw INT")
     out = R.time_category_outcomes_sql(spark, games).collect()[0]
     assert str(out.white_win_pct) == "14.38"
     assert R.time_category_outcomes_sql(spark, games).schema["white_win_pct"].dataType.simpleString() \
