@@ -198,10 +198,14 @@ def shared_stretches(rows: DataFrame, shards: int) -> DataFrame:
                 h, starts, sizes = (np.concatenate([x[i] for x in found]) for i in (1, 2, 3))
                 docs = np.repeat(np.array([x[0] for x in found], np.int64), [len(x[1]) for x in found])
                 shard, columns = _by_key((h >> np.uint64(32)).astype(np.int64) % shards, h.astype(np.uint32), docs, starts, sizes)
+                columns[1] = [pa.compress(x, "zstd", asbytes=True) for x in columns[1]]
                 yield to_batch(dict(zip(hashed.names, (shard, *columns))), hashed)
 
     def meet(group: pa.Table) -> pa.Table:
-        h, docs = _numbers(group["hashes"], "<u4"), _numbers(group["docs"], "<i8")
+        h = _numbers(group["hashes"], "<u4")
+        docs = np.frombuffer(b"".join(  # eight bytes for each four of the hashes
+            pa.decompress(x, 2 * len(y), "zstd", asbytes=True)
+            for x, y in zip(group["docs"].to_pylist(), group["hashes"].to_pylist())), "<i8")
         order = np.argsort(h, kind="stable")
         first = np.flatnonzero(np.concatenate([[True], h[order][1:] != h[order][:-1]]))
         several = np.minimum.reduceat(docs[order], first) != np.maximum.reduceat(docs[order], first)
