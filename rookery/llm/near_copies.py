@@ -6,7 +6,7 @@ share a value are near. For a distance of 4 that takes 2,081 values each over al
 
 To emit fewer, the bits are cut into three segments. Of four differing bits at most two lie
 in some two segments together, so the same step over those two segments needs only distance
-2: one flipped bit a side, 129 values for the three choices. Colliding pairs are then
+2: one flipped bit a side, 131 values for the three choices. Colliding pairs are then
 verified over all 64 bits. Values shared by more than ``FEW`` fingerprints are dense clusters;
 their members go through the full 64-bit step instead. There every collision is a true link, so
 a chain through the group replaces its pairs. Rows stay linear in the input and no link is lost.
