@@ -6,8 +6,10 @@ runs; that bounds what is collected and sent to the tasks (12 MB), whatever the
 corpus. The model is kept as sorted keys with their log probabilities, found by binary search.
 
 A document fails if its perplexity lies outside its language's band: too high for garbled text, too
-low for text that repeats itself. The bands are taken from all documents of the language: the
-median, plus and minus ``BAND`` times the median deviation.
+low for text that repeats itself. The bands are taken from all different texts of the language: the
+median, plus and minus ``BAND`` times the median deviation. Copies count once, so a text that many
+documents share doesn't narrow the band. A language with fewer than ``FEW_TEXTS`` texts, or without
+any deviation, takes the median deviation over all languages.
 
 Defined results: a null text has no words and fails the base rules, as all short texts do.
 Documents without a language share one band. Repeated rows are each judged. An empty table
@@ -25,11 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.llm.common import to_batch
+from rookery.llm.exact_copies import content_hash
 from rookery.session import written
 
 ORDER = 4
 BITS = 5
 BAND = 8.0
+FEW_TEXTS = 20
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
@@ -54,7 +58,8 @@ def runs_of_symbols(raw: bytes) -> np.ndarray:
 
 
 def count_runs(docs: DataFrame) -> DataFrame:
-    """``run, n`` over all texts; each task adds up its own first."""
+    """``run, n`` over all different texts; each task adds up its own first. Counting copies would
+    teach the model to expect them."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << (BITS * ORDER), np.int64)
         for batch in batches:
@@ -64,7 +69,8 @@ def count_runs(docs: DataFrame) -> DataFrame:
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["run", "n"])
 
-    return (docs.select(F.col("text").cast("binary").alias("raw")).mapInArrow(counted, "run long, n long")
+    texts = docs.groupBy(content_hash(F.col("text"))).agg(F.first("text").cast("binary").alias("raw"))
+    return (texts.select("raw").mapInArrow(counted, "run long, n long")
             .groupBy("run").agg(F.sum("n").alias("n")))
 
 
@@ -142,12 +148,26 @@ def measure(text: str) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated)
 
 
+def language_bands(judged: DataFrame, band: float) -> DataFrame:
+    """``lang, low, high`` from the ``log_perplexity`` of each language's different texts (by ``hash``)."""
+    texts = judged.groupBy("lang", "hash").agg(F.first("log_perplexity").alias("log_perplexity"))
+    middle = texts.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"))
+    away = texts.join(F.broadcast(middle), "lang").withColumn("away", F.abs(F.col("log_perplexity") - F.col("middle")))
+    median = F.percentile_approx("away", 0.5, 10_000)
+    own = away.groupBy("lang", "middle").agg(F.count(F.lit(1)).alias("n"), median.alias("own"))
+    # The middle text itself is no deviation; among very few texts it would make the median 0.
+    pooled = away.filter("away > 0").agg(median.alias("pooled"))
+    spread = F.when((F.col("n") >= FEW_TEXTS) & (F.col("own") > 0), F.col("own")).otherwise(F.coalesce("pooled", F.lit(0.0)))
+    return own.crossJoin(F.broadcast(pooled)).select(
+        "lang", F.exp(F.col("middle") - band * spread).alias("low"), F.exp(F.col("middle") + band * spread).alias("high"))
+
+
 def judge_quality(docs: DataFrame, model: KneserNey | None = None, band: float = BAND) -> DataFrame:
     """One row per document: ``doc_id``, the ``MEASURES``, ``base_failed``, ``kept``, ``perplexity``
     and its language's ``low`` and ``high``."""
     model = model or fit(docs)
-    schema = pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), *((m, pa.int64()) for m in MEASURES),
-                        ("log_perplexity", pa.float64())])
+    schema = pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), ("hash", pa.binary()),
+                        *((m, pa.int64()) for m in MEASURES), ("log_perplexity", pa.float64())])
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,18 +175,13 @@ def judge_quality(docs: DataFrame, model: KneserNey | None = None, band: float =
             runs = [runs_of_symbols(x.encode()) for x in texts]
             means = [-float(model.log_probability(x).mean(dtype=np.float64)) if len(x) else None for x in runs]
             columns = dict(zip(MEASURES, zip(*map(measure, texts)))) if texts else dict.fromkeys(MEASURES, [])
-            yield to_batch({"doc_id": batch["doc_id"], "lang": batch["lang"], "log_perplexity": means, **columns}, schema)
+            yield to_batch({**{k: batch[k] for k in ("doc_id", "lang", "hash")}, "log_perplexity": means, **columns}, schema)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("lang"),
-                       F.coalesce("text", F.lit("")).alias("text"))
-    out = f"doc_id long, lang string, {', '.join(f'{m} long' for m in MEASURES)}, log_perplexity double"
+                       F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", content_hash(F.col("text")))
+    out = f"doc_id long, lang string, hash binary, {', '.join(f'{m} long' for m in MEASURES)}, log_perplexity double"
     judged = written(rows.mapInArrow(scored, out), "quality_measures")
-    usual = judged.filter(F.col("n_words") >= MIN_WORDS)
-    middle = usual.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"))
-    spread = (usual.join(F.broadcast(middle), "lang").groupBy("lang", "middle")
-              .agg(F.percentile_approx(F.abs(F.col("log_perplexity") - F.col("middle")), 0.5, 10_000).alias("spread")))
-    bands = spread.select("lang", F.exp(F.col("middle") - band * F.col("spread")).alias("low"),
-                          F.exp(F.col("middle") + band * F.col("spread")).alias("high"))
+    bands = language_bands(judged.filter(F.col("n_words") >= MIN_WORDS), band)
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (judged.join(bands, "lang", "left").withColumn("perplexity", F.exp("log_perplexity"))
