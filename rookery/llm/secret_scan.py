@@ -1,12 +1,14 @@
 """Secret scans: find candidate strings, then let a random forest remove the false positives.
 
-A candidate is a run of at least ``SHORTEST`` key characters that holds a digit or mixed case. The
-forest judges it by its length, how usual its character transitions are, how much of it words of
-the corpus cover, whether it is part of a path or address, and the words before it.
+A candidate is a value assigned to a name such as ``password``, of any length and with any characters;
+a password in a connection string; or a run of at least ``SHORTEST`` key characters that holds a digit or
+mixed case, together with the further parts of a dotted token. The forest judges it by its length, how
+usual its character transitions are, how much of it words of the corpus cover, whether it is part of a
+path or address, and the words before it.
 
 It is trained on labelled findings. ``seed_label`` provides labels where none are at hand:
-unmistakable key formats and assignments to names such as ``password`` are secrets; plain numbers and
-words, and parts of addresses, are not. Training takes at most ``FINDINGS`` findings
+unmistakable key formats, assigned values and passwords in connection strings are secrets, also next to
+a colon or dot; other plain numbers and words, and parts of addresses, are not. Training takes at most ``FINDINGS`` findings
 and word statistics from ``EXCERPTS`` excerpts, chosen by a hash; scanning covers every text whole.
 
 Defined results: null and empty texts have no findings. Without labelled findings of both kinds every
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 from rookery.llm.common import to_batch
 
 SHORTEST = 16
+NEAR = 100  # characters before a candidate that are looked at
 FINDINGS = 10_000
 EXCERPTS = 2_000
 EXCERPT_CHARS = 2_000
@@ -34,26 +37,64 @@ TREES, DEPTH, CUTS = 25, 6, 16
 MASK = "[SECRET]"
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{%d,}={0,2}" % SHORTEST, re.ASCII)
+FURTHER_PARTS = re.compile(r"(?:\.[A-Za-z0-9_-]{6,})+", re.ASCII)
+EARLIER_PARTS = re.compile(r"(?:[A-Za-z0-9_-]{2,}\.)+$", re.ASCII)
 MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
 WORD = re.compile(r"[a-z]{4,}")
-KEY_FORMAT = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[0-9A-Za-z-]{10,}")
-NAMED = re.compile(r"(?i)(pass(word|wd|phrase)?|token|secret|credential|api[_-]?key|access[_-]?key|auth|bearer)"
-                   r"[\w-]{0,12}\s*[=:]?\s*[\"']?$")
+KEY_FORMAT = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[0-9A-Za-z-]{10,}"
+                        r"|eyJ[\w-]{5,}(\.[\w-]+){1,4}|SG\.[\w-]{22}\.[\w-]{43}")
+NAME = (r"(?i:pass(?:word|wd|phrase|code)|(?<![a-z])pass|pwd|token|secret|credentials?|(?:api|access|private)[ _-]?key"
+        r"|auth(?:orization)?|bearer)(?:[A-Z_-][\w-]{0,20}|[0-9]+)?(?![a-z])")
+NAMED = re.compile(NAME + r"[\"'\]]{0,2}\s*(?:[=:>]{1,2}\s*)?(?i:(?:bearer|basic)\s+)?[\"']?$")
+ASSIGNED = re.compile(NAME + r"[\"'\]]{0,2}\s*[=:>]{1,2}\s*(?i:(?:bearer|basic)\s+)?[\"']?$")
+NAME_ENDS = re.compile(NAME + r"[\"'\]]{0,2}\s*$")
+ASSIGNS = re.compile(r"[=:>]{1,2}")
+VALUE = re.compile(r"""[ \t]*(?i:(?:bearer|basic)[ \t]+)?(?:"((?:\\.|[^"\\\n])+)"|'((?:\\.|[^'\\\n])+)'|([^\s"'<>]+))""")
+LOGIN = re.compile(r"""://[^\s/:@]*:(?![0-9]+/)((?:(?!://)[^\s"'<>])+)@""")
+IN_LOGIN = re.compile(r"://[^\s/:@]*:$")
+PLAIN_WORD = re.compile(r"[A-Za-z]?[a-z]*[.,;:!?)]*")
 IN_ADDRESS = re.compile(r"[@./\\:]$|^[@.\\/:][A-Za-z0-9]")
 
 
+def spans(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of whatever may be a secret; they can overlap."""
+    for m in LOGIN.finditer(text):
+        yield m.span(1)
+    for m in ASSIGNS.finditer(text):
+        if NAME_ENDS.search(text[max(0, m.start() - NEAR):m.start()]) and (value := VALUE.match(text, m.end())):
+            start, end = value.span(value.lastindex)
+            yield start, start + len(text[start:end].rstrip(",;)]}") if value.lastindex == 3 else text[start:end])
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        if text[end:end + 1] == "." and (more := FURTHER_PARTS.match(text, end)):
+            end = more.end()
+        if text[start - 1:start] == "." and (more := EARLIER_PARTS.search(text[max(0, start - NEAR):start])):
+            start -= len(more[0])
+        if MIXED.search(text[start:end]):
+            yield start, end
+
+
 def candidates(text: str) -> list[tuple[int, str, str, str]]:
-    """``start, value, before, after`` of each candidate."""
-    return [(m.start(), m[0], text[max(0, m.start() - 40):m.start()], text[m.end():m.end() + 3])
-            for m in CANDIDATE.finditer(text) if MIXED.search(m[0])]
+    """``start, value, before, after`` of each candidate, in order and without overlaps."""
+    found, done = [], 0
+    for start, end in sorted(spans(text), key=lambda span: (span[0], -span[1])):
+        start = max(start, done)
+        if start < end:
+            found.append((start, text[start:end], text[max(0, start - NEAR):start], text[end:end + 3]))
+            done = end
+    return found
 
 
 def seed_label(value: str, before: str, after: str) -> int | None:
     """1 for an unmistakable secret, 0 for what can't be one, None where a person would have to look."""
-    if KEY_FORMAT.fullmatch(value):
+    if KEY_FORMAT.fullmatch(value) or (IN_LOGIN.search(before) and after[:1] == "@"):
         return 1
+    if ASSIGNED.search(before):
+        if before[-1:] in tuple("\"'") or not PLAIN_WORD.fullmatch(value):
+            return 1
+        return 0 if re.match(r"\s[a-z]", after) else None  # "the secret: keep going" is a sentence
     both = re.search("[0-9]", value) and re.search("[A-Za-z]", value)
-    if not both or IN_ADDRESS.search(before) or IN_ADDRESS.search(after):
+    if not both or "." in value or IN_ADDRESS.search(before) or IN_ADDRESS.search(after):
         return 0
     return 1 if NAMED.search(before) else None
 
@@ -69,16 +110,18 @@ class WordStatistics:
         self.transition = np.log(pairs / pairs.sum(1, keepdims=True))
 
     def features(self, value: str, before: str, after: str) -> list[float]:
-        letters = np.frombuffer(value.lower().encode(), np.uint8)
+        letters = np.frombuffer(value.lower().encode("ascii", "replace"), np.uint8)
         covered, at = 0, 0
         while at < len(value):
             size = next((n for n in range(min(12, len(value) - at), 3, -1) if value[at:at + n].lower() in self.words), 0)
             covered, at = covered + size, at + (size or 1)
-        return [len(value), self.transition[letters[:-1], letters[1:]].mean(), covered / len(value),
-                bool(IN_ADDRESS.search(before) or IN_ADDRESS.search(after) or value.count("/") > 1),
-                bool(NAMED.search(before)), before[-1:] in tuple("\"'=:"),
+        assigned = bool(ASSIGNED.search(before) or (IN_LOGIN.search(before) and after[:1] == "@"))
+        return [len(value), self.transition[letters[:-1], letters[1:]].mean() if len(letters) > 1 else 0.0, covered / len(value),
+                not assigned and bool(IN_ADDRESS.search(before) or IN_ADDRESS.search(after) or value.count("/") > 1),
+                assigned or bool(NAMED.search(before)), before[-1:] in tuple("\"'=:"),
                 sum(map(str.isdigit, value)) / len(value), sum(map(str.isupper, value)) / len(value),
-                len(set(value)) / len(value)]
+                len(set(value)) / len(value), assigned, bool(KEY_FORMAT.fullmatch(value)),
+                bool(PLAIN_WORD.fullmatch(value) and re.match(r"\s[a-z]", after))]
 
 
 class Forest:
