@@ -8,18 +8,19 @@ path or address, and the words before it.
 
 It is trained on labelled findings. ``seed_label`` provides labels where none are at hand:
 unmistakable key formats, assigned values and passwords in connection strings are secrets, also next to
-a colon or dot; other plain numbers and words, and parts of addresses, are not. Training takes at most ``FINDINGS`` findings
-and word statistics from ``EXCERPTS`` excerpts, chosen by a hash; scanning covers every text whole.
+a colon or dot; other plain numbers and words, and parts of addresses, are not. Training takes at most ``FINDINGS``
+different values of each label, chosen by a hash. Words and character transitions are counted over all
+texts, and scanning covers every text whole.
 
-Defined results: null and empty texts have no findings. Without labelled findings of both kinds every
-candidate counts as a secret, the safe side. Repeated rows are each scanned.
+Defined results: null and empty texts have no findings. Without labelled findings of both kinds there is no
+forest; then every candidate counts as a secret, the safe side, unless ``seed_label`` rules it out.
+Repeated rows are each scanned.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.llm.common import to_batch
+from rookery.session import written
 
 SHORTEST = 16
 NEAR = 100  # characters before a candidate that are looked at
-FINDINGS = 10_000
-EXCERPTS = 2_000
-EXCERPT_CHARS = 2_000
+FINDINGS = 5_000
+WORDS = 5_000
 TREES, DEPTH, CUTS = 25, 6, 16
 MASK = "[SECRET]"
 
@@ -40,7 +41,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{%d,}={0,2}" % SHORTEST, re.ASCII)
 FURTHER_PARTS = re.compile(r"(?:\.[A-Za-z0-9_-]{6,})+", re.ASCII)
 EARLIER_PARTS = re.compile(r"(?:[A-Za-z0-9_-]{2,}\.)+$", re.ASCII)
 MIXED = re.compile(r"[0-9]|[a-z][A-Z]")
-WORD = re.compile(r"[a-z]{4,}")
+WORD = "[a-z]{4,}"
 KEY_FORMAT = re.compile(r"AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abprs]-[0-9A-Za-z-]{10,}"
                         r"|eyJ[\w-]{5,}(\.[\w-]+){1,4}|SG\.[\w-]{22}\.[\w-]{43}")
 NAME = (r"(?i:pass(?:word|wd|phrase|code)|(?<![a-z])pass|pwd|token|secret|credentials?|(?:api|access|private)[ _-]?key"
@@ -100,14 +101,13 @@ def seed_label(value: str, before: str, after: str) -> int | None:
 
 
 class WordStatistics:
-    def __init__(self, texts: list[str]):
-        words = Counter(w for text in texts for w in WORD.findall(text.lower()))
-        self.words = {w for w, _ in words.most_common(5000)}
-        pairs = np.ones((128, 128))
-        for word, n in words.items():
-            letters = np.frombuffer(word.encode(), np.uint8)
-            np.add.at(pairs, (letters[:-1], letters[1:]), n)
-        self.transition = np.log(pairs / pairs.sum(1, keepdims=True))
+    def __init__(self, words: Iterable[str], pairs: Iterable[tuple[str, int]]):
+        """``words``: the most frequent ones; ``pairs``: two letters each, and how often they follow."""
+        self.words = set(words)
+        counts = np.ones((128, 128))
+        for pair, n in pairs:
+            counts[ord(pair[0]), ord(pair[1])] += n
+        self.transition = np.log(counts / counts.sum(1, keepdims=True))
 
     def features(self, value: str, before: str, after: str) -> list[float]:
         letters = np.frombuffer(value.lower().encode("ascii", "replace"), np.uint8)
@@ -171,7 +171,9 @@ class SecretModel:
         self.forest = Forest(np.array([words.features(*f[:3]) for f in findings], float), y) if both else None
 
     def score(self, value: str, before: str, after: str) -> float:
-        return self.forest.score(self.words.features(value, before, after)) if self.forest else 1.0
+        if self.forest is None:
+            return float(seed_label(value, before, after) != 0)
+        return self.forest.score(self.words.features(value, before, after))
 
     def secrets(self, text: str) -> list[tuple[int, str, float]]:
         return [(start, value, score) for start, value, *near in candidates(text)
@@ -179,7 +181,8 @@ class SecretModel:
 
 
 def seed_findings(docs: DataFrame, limit: int = FINDINGS) -> list[tuple[str, str, str, int]]:
-    """Findings that ``seed_label`` can label, at most ``limit``, chosen by a hash."""
+    """Findings that ``seed_label`` can label: at most ``limit`` different values of each label, chosen by
+    a hash."""
     schema = pa.schema([("value", pa.string()), ("before", pa.string()), ("after", pa.string()), ("label", pa.int32())])
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,13 +192,24 @@ def seed_findings(docs: DataFrame, limit: int = FINDINGS) -> list[tuple[str, str
             yield to_batch(dict(zip(schema.names, zip(*found))) if found else dict.fromkeys(schema.names, []), schema)
 
     rows = docs.select("text").mapInArrow(labelled, "value string, before string, after string, label int")
-    return [tuple(r) for r in rows.orderBy(F.xxhash64("value", "before"), "value", "before", "after").limit(limit).collect()]
+    different = written(rows.groupBy("label", "value").agg(F.min(F.struct("before", "after")).alias("near"))
+                        .select("value", "near.before", "near.after", "label"), "secret_findings")
+    return [tuple(r) for label in (0, 1)
+            for r in different.filter(F.col("label") == label).orderBy(F.xxhash64("value"), "value").limit(limit).collect()]
+
+
+def count_words(docs: DataFrame) -> WordStatistics:
+    """The most frequent words, and the letter pairs of all words, over all texts."""
+    words = written(docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("word"))
+                    .groupBy("word").agg(F.count(F.lit(1)).alias("n")), "secret_words")
+    top = words.orderBy(F.desc("n"), "word").limit(WORDS).collect()
+    at = F.explode(F.sequence(F.lit(1), F.length("word") - 1))
+    pairs = words.select("word", "n", at.alias("at")).groupBy(F.substring("word", F.col("at"), F.lit(2)).alias("pair")).agg(F.sum("n").alias("n"))
+    return WordStatistics([r.word for r in top], [tuple(r) for r in pairs.collect()])
 
 
 def train(docs: DataFrame, findings: list[tuple[str, str, str, int]] | None = None) -> SecretModel:
-    excerpts = (docs.select(F.substring("text", 1, EXCERPT_CHARS).alias("text")).filter("text IS NOT NULL")
-                .orderBy(F.xxhash64("text"), "text").limit(EXCERPTS).collect())
-    return SecretModel(WordStatistics([r.text for r in excerpts]), seed_findings(docs) if findings is None else findings)
+    return SecretModel(count_words(docs), seed_findings(docs) if findings is None else findings)
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
