@@ -47,7 +47,7 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether they spell its text."""
-    return pieces.encode_pieces(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return pieces.check_pieces(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rookery.llm.common import Memo
 
@@ -106,27 +107,37 @@ def load_transducer(model_file: str) -> PieceTransducer:
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id`` and the text's piece ``ids``."""
+    """``doc_id``, the text's piece ``ids``, and ``text_sha256`` to compare a decoded text with."""
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = load_transducer(model_file)
         for batch in batches:
             found = [transducer.encode(text.as_py()) for text in batch["text"]]
             ends = np.cumsum([0, *(len(x) // 4 for x in found)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<i4"))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], names=["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids, batch["text_sha256"]], names=["doc_id", "ids", "text_sha256"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce(F.col("text"), F.lit("")).alias("text")).mapInArrow(encoded, "doc_id long, ids array<int>")
+                       F.coalesce(F.col("text"), F.lit("")).alias("text")).withColumn("text_sha256", F.sha2("text", 256)).mapInArrow(
+        encoded, "doc_id long, ids array<int>, text_sha256 string")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id``, the piece ``ids`` and the ``text`` that they spell."""
+    """All columns of ``encoded`` and the ``text`` that its piece ``ids`` spell."""
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = load_transducer(model_file)
         for batch in batches:
-            texts = [transducer.decode(ids.as_py()) for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())],
-                                             names=["doc_id", "ids", "text"])
+            flat = batch["ids"].flatten().to_numpy().tolist()
+            ends = np.cumsum([0, *batch["ids"].value_lengths().to_pylist()]).tolist()
+            texts = [transducer.decode(flat[a:b]) for a, b in zip(ends, ends[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
 
-    return encoded.select("doc_id", F.coalesce("ids", F.array().cast("array<int>")).alias("ids")).mapInArrow(
-        decoded, "doc_id long, ids array<int>, text string")
+    rows = encoded.withColumn("ids", F.coalesce("ids", F.array().cast("array<int>")))
+    return rows.mapInArrow(decoded, StructType([*rows.schema.fields, StructField("text", StringType())]))
+
+
+def check_pieces(docs: DataFrame, model_file: str) -> DataFrame:
+    """One row per document: ``doc_id``, its piece ``ids``, the ``decoded_sha256`` of the text they spell and
+    whether that is the document's own text (``spelled``). A text that holds the mark itself is
+    not: the mark decodes to a space."""
+    rows = decode_pieces(encode_pieces(docs, model_file), model_file).withColumn("decoded_sha256", F.sha2("text", 256))
+    return rows.select("doc_id", "ids", "decoded_sha256", (F.col("decoded_sha256") == F.col("text_sha256")).alias("spelled"))
