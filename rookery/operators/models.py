@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -47,7 +48,7 @@ def white_win_model(enriched: DataFrame) -> DataFrame:
                          vector_to_array("probability")[1].alias("p_white_win"))
 
 
-def player_strength_fit(games: DataFrame, max_rounds: int = 20, tol: float = 1e-4,
+def player_strength_fit(games: DataFrame, max_rounds: int | None = None, tol: float = 1e-6,
                         prior_games: float = 1.0) -> DataFrame:
     """One strength per player plus a common White bonus, fitted to all finished results.
 
@@ -59,6 +60,11 @@ def player_strength_fit(games: DataFrame, max_rounds: int = 20, tol: float = 1e-
     strength 1 in ``prior_games`` virtual drawn games, which keeps strengths finite for
     players who never win or never lose. Strengths are logs, centred on 0; ``white_bonus``
     is the log of the common White odds factor, free of rating gaps.
+
+    Rounds go on until none moves a strength or the bonus by ``tol``; a fit that ``max_rounds``
+    ends earlier gives a warning. After two rounds the strengths are carried on along their
+    path (squared extrapolation), which saves most rounds. Where White has all points or
+    none, no finite bonus fits, and it stays 0.
     """
     # Pair counts and strengths are far smaller than the games: spread them over the
     # cluster's cores rather than over the shuffle partition count.
@@ -85,36 +91,53 @@ def player_strength_fit(games: DataFrame, max_rounds: int = 20, tol: float = 1e-
     mean_elo = (finished.select(F.explode(rated).alias("r")).select("r.*")
                 .groupBy("player").agg(F.avg("elo").alias("elo")))
     centre_elo = mean_elo.agg(F.avg("elo")).first()[0] or 0.0
-    start = mean_elo.select("player", F.exp((F.col("elo") - F.lit(centre_elo))
-                                            * (math.log(10.0) / 400.0)).alias("g0"))
-    gamma = written(points.join(start, "player", "left")
-                    .select("player", F.coalesce("g0", F.lit(1.0)).alias("g"))
+    start = mean_elo.select("player", ((F.col("elo") - F.lit(centre_elo))
+                                       * (math.log(10.0) / 400.0)).alias("x0"))
+    state = written(points.join(start, "player", "left")
+                    .select("player", F.coalesce("x0", F.lit(0.0)).alias("x"), F.lit(0.0).alias("last"))
                     .repartition(parts, "player"), "strength_round")
-    theta = 1.0
-    for _ in range(max_rounds):
-        gw = gamma.select(F.col("player").alias("white"), F.col("g").alias("gw"))
-        gb = gamma.select(F.col("player").alias("black"), F.col("g").alias("gb"))
+    all_points = pairs.agg(F.sum("n")).first()[0] or 0.0
+    has_bonus = 0 < white_points < all_points
+    fitted, fitted_bonus, settled = state, 0.0, not all_points
+    bonus, bonus_last, best, rounds = 0.0, None, math.inf, 0
+    while not settled and (max_rounds is None or rounds < max_rounds):
+        rounds += 1
+        theta = math.exp(bonus)
+        gw = state.select(F.col("player").alias("white"), F.exp("x").alias("gw"))
+        gb = state.select(F.col("player").alias("black"), F.exp("x").alias("gb"))
         j = pairs.join(gw, "white").join(gb, "black").withColumn(
             "d", F.lit(theta) * F.col("gw") + F.col("gb"))
-        terms = F.array(F.struct(F.col("white").alias("player"),
-                                 (F.col("n") * F.lit(theta) / F.col("d")).alias("t")),
-                        F.struct(F.col("black").alias("player"), (F.col("n") / F.col("d")).alias("t")))
-        denom = j.select(F.explode(terms).alias("x")).select("x.*").groupBy("player").agg(
-            F.sum("t").alias("t"))
-        home = j.agg(F.sum(F.col("n") * F.col("gw") / F.col("d"))).first()[0]
-        updated = (points.join(denom, "player").join(gamma, "player")
-                   .select("player", ((F.col("pts") + 0.5 * prior_games)
-                                      / (F.col("t") + prior_games / (F.col("g") + 1.0))).alias("g_new"),
-                           F.col("g").alias("g_old")))
-        centre, shift = updated.agg(F.avg(F.log("g_new")),
-                                    F.max(F.abs(F.log("g_new") - F.log("g_old")))).first()
-        gamma = written(updated.select("player", (F.col("g_new") / math.exp(centre)).alias("g"))
+        terms = F.array(F.struct(F.col("white").alias("player"), (F.col("n") * F.lit(theta) / F.col("d")).alias("t"),
+                                 (F.col("n") * F.col("gw") / F.col("d")).alias("home")),
+                        F.struct(F.col("black").alias("player"), (F.col("n") / F.col("d")).alias("t"),
+                                 F.lit(0.0).alias("home")))
+        denom = j.select(F.explode(terms).alias("s")).select("s.*").groupBy("player").agg(
+            F.sum("t").alias("t"), F.sum("home").alias("home"))
+        g_new = (F.col("pts") + 0.5 * prior_games) / (F.col("t") + prior_games / (F.exp("x") + 1.0))
+        moved = written(points.join(denom, "player").join(state, "player")
+                        .select("player", "x", "last", "home", (F.log(g_new) - F.col("x")).alias("move"))
                         .repartition(parts, "player"), "strength_round")
-        new_theta = white_points / home if home else theta
-        converged = shift < tol and abs(math.log(new_theta) - math.log(theta)) < tol
-        theta = new_theta
-        if converged:
-            break
-    return (gamma.join(points, "player")
+        centre, low, high, home = moved.agg(F.avg(F.col("x") + F.col("move")), F.min("move"), F.max("move"),
+                                            F.sum("home")).first()
+        # Centred moves: the reference player pulls all strengths one way in every round.
+        step, last = F.col("move") - F.lit(centre), F.col("last")
+        bonus_step = math.log(white_points / home) - bonus if has_bonus else 0.0
+        shift = max(high - centre, centre - low, abs(bonus_step))
+        fitted, fitted_bonus = moved.select("player", (F.col("x") + step).alias("x"), step.alias("last")), bonus + bonus_step
+        settled = shift < tol
+        if bonus_last is None or shift >= best:  # plain rounds make up for a carry that went too far
+            state, bonus, bonus_last = fitted, fitted_bonus, bonus_step
+        elif not settled:
+            best = shift
+            way, bend = moved.agg(F.sum(last * last), F.sum((step - last) * (step - last))).first()
+            way, bend = way + bonus_last ** 2, bend + (bonus_step - bonus_last) ** 2
+            far = max(1.0, math.sqrt(way / bend)) if bend else 1.0
+            state = moved.select("player", (F.col("x") + (2 * far - 1) * last + far * far * (step - last)).alias("x"),
+                                 F.lit(0.0).alias("last"))
+            bonus += (2 * far - 1) * bonus_last + far * far * (bonus_step - bonus_last)
+            bonus_last = None
+    if not settled:
+        warnings.warn(f"player strengths have not settled after {rounds} rounds", stacklevel=2)
+    return (fitted.join(points, "player")
             .select("player", F.col("games").cast("long").alias("games"),
-                    F.log("g").alias("strength"), F.lit(math.log(theta)).alias("white_bonus")))
+                    F.col("x").alias("strength"), F.lit(fitted_bonus).alias("white_bonus")))

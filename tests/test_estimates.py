@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rookery.operators import approx as A
 from rookery.operators import games as G
 from rookery.operators import models as M
+from rookery.plans import common
 from rookery.sources import tables
 from rookery.streaming import feed as S
 from tests import brute
@@ -184,3 +185,23 @@ def test_strength_fit_matches_the_same_updates_in_python(spark):
     assert set(got) == set(want)
     for p, s in want.items():
         assert abs(got[p][0] - s) < 1e-4 and abs(got[p][1] - bonus) < 1e-4
+
+
+def test_strength_fit_settles_with_default_settings(spark, sf001):
+    games = common.games(spark, sf001).select("white", "black", "result", "white_elo", "black_elo")
+    rows = [(r.white, r.black, r.result) for r in games.collect()
+            if r.result in ("1-0", "0-1", "1/2-1/2") and r.white and r.black and r.white != r.black]
+    want, bonus = _brute_strengths(rows, 3000)
+    got = {r.player: (r.strength, r.white_bonus) for r in M.player_strength_fit(games).collect()}
+    assert set(got) == set(want)
+    assert max(abs(got[p][0] - s) for p, s in want.items()) < 1e-4
+    assert all(abs(b - bonus) < 1e-4 for _, b in got.values())
+
+
+def test_strength_fit_ends_where_white_always_wins(spark):
+    # Made-up results without a finite White bonus.
+    df = spark.createDataFrame([("ana", "ben", "1-0", None, None), ("ben", "cy", "1-0", None, None)],
+                               "white STRING, black STRING, result STRING, white_elo INT, black_elo INT")
+    rows = {r.player: r for r in M.player_strength_fit(df).collect()}
+    assert rows["ana"].strength > rows["ben"].strength > rows["cy"].strength and rows["ana"].white_bonus == 0
+    assert M.player_strength_fit(df.limit(0)).count() == 0
