@@ -1,14 +1,12 @@
-"""SentencePiece encoding and decoding as a shortest path through a weighted transducer.
+"""SentencePiece encoding and decoding by a search for the sequence that merging would give.
 
-The transducer is composed of three parts. The normaliser writes spaces as the mark ``▁`` and puts one
-in front. The piece lexicon has an arc for every vocabulary piece. Byte fallback spells
-any other character as its bytes. Arcs cost one each, in the tropical semiring.
+Spaces are written as the mark ``▁``, with one more in front. Characters outside the vocabulary are
+spelled as their bytes.
 
-A merge-based vocabulary doesn't minimise the sum of scores, so the merge order is compiled
-into the weights as well: a piece after another one has infinite weight if merging the two
-pieces' characters would not give back these two. A sequence whose neighbours all pass
-is what merging gives for the whole text, so just one path has finite weight. It is the
-shortest one, and each position keeps a single state.
+A merge-based vocabulary doesn't minimise the sum of scores, so no weights are added up. A piece may
+follow another one only if merging the two pieces' characters would give back these two. A sequence
+whose neighbours all pass is what merging gives for the whole text, so there is just one, and each
+position keeps a single state.
 
 No piece has a mark behind another character, so paths are found word by word, and frequent
 words are remembered.
@@ -70,7 +68,7 @@ class PieceTransducer:
         return parts
 
     def shortest_path(self, word: str) -> bytes:
-        """Ids of the one path of finite weight, as little-endian 32-bit integers."""
+        """Ids of the one sequence whose neighbours all pass, as little-endian 32-bit integers."""
         last, back = [""], [0]
         for end in range(1, len(word) + 1):
             for start in range(max(0, end - self.longest), end):
