@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.llm import (exact_copies, language, near_copies, packing, perplexity, pieces, repeats, secret_scan,
-                         token_counts, url_rules)
+                         shared_text, token_counts, url_rules)
 from rookery.llm.common import table
 
 URL_RULES = """VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
@@ -74,3 +74,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that an earlier one has."""
     return repeats.remove_repeats(table(spark, data_dir, "documents"))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur more than once anywhere."""
+    return shared_text.remove_shared_text(table(spark, data_dir, "documents")).drop("kept")
