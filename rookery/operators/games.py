@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions import chess
 from rookery.functions import text as T
-from rookery.operators.scan import DEFAULT_BUCKET_BITS, running_latest
+from rookery.operators.scan import DEFAULT_BUCKET_BITS, running_count, running_latest
 
 BUCKET_BITS = DEFAULT_BUCKET_BITS
 
@@ -222,3 +222,13 @@ def clean_movetext(movetext) -> Column:
     no_markers = F.regexp_replace(no_comments, r"(?<![^\s])[0-9]+\.\.\.(?![^\s])", " ")
     collapsed = F.regexp_replace(no_markers, r"\s+", " ")
     return F.trim(collapsed, F.lit(" "))
+
+
+def split_archives(lines: DataFrame, games_per_file: int = 1000) -> DataFrame:
+    """Add ``file_no`` to ``lines``: files 1, 2, 3 and so on of ``games_per_file`` whole games each.
+
+    Lines before an archive's first game belong to its first file.
+    """
+    counted = running_count(lines, T.raw_is_event("raw"), "_games")
+    file_no = F.greatest(F.ceil(F.col("_games") / games_per_file), F.lit(1)).cast("int")
+    return counted.withColumn("file_no", file_no).drop("_games")

@@ -1,4 +1,4 @@
-"""Running "latest marked line so far" per archive, without one task per archive.
+"""Running "latest marked line" and "marked lines so far" per archive, without one task per archive.
 
 Many line-level rules need, for each line, the largest ``line_no`` at or before it (in the
 same archive) where some marker holds: the latest Event line is the game a line belongs
@@ -56,3 +56,19 @@ def running_latest(df: DataFrame, markers: dict[str, Column], keep: Column | Non
         out = out.withColumn(n, F.greatest(F.max(F.when(markers[n], F.col("line_no"))).over(within),
                                            F.col("_c" + n)))
     return out.drop("_bucket", *["_c" + n for n in names])
+
+
+def running_count(df: DataFrame, marker: Column, name: str, bucket_bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+    """Add ``name``: in how many rows of the archive, up to and with this one, ``marker`` holds.
+
+    Works like :func:`running_latest`, from one shuffle of ``df``.
+    """
+    shuffled = (df.withColumn("_bucket", _bucket(bucket_bits))
+                .filter(F.col("archive_id").isNotNull() & F.col("_bucket").isNotNull())
+                .repartition("archive_id", "_bucket"))
+    earlier = Window.partitionBy("archive_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = shuffled.groupBy("archive_id", "_bucket").agg(F.count_if(marker).alias("_n")).select(
+        "archive_id", "_bucket", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("archive_id", "_bucket").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    return (shuffled.join(carry, ["archive_id", "_bucket"])
+            .withColumn(name, F.col("_before") + F.count_if(marker).over(within)).drop("_bucket", "_before"))

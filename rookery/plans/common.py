@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.operators import games as G
@@ -16,9 +17,38 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.pgn_lines(spark, data_dir)
 
 
+# Everything that reports read from a game's tags; a stored games table holds all of it.
+STORED_TAGS = DATE_TAG + TITLE_TAGS + DIFF_TAGS
+STORED_GAMES_SCHEMA = (
+    "archive_id BIGINT, first_line_no BIGINT, event STRING, site STRING, white STRING, "
+    "black STRING, result STRING, utc_date STRING, utc_time STRING, white_elo INT, "
+    "black_elo INT, eco STRING, opening STRING, time_control STRING, termination STRING, "
+    + ", ".join(f"{column} STRING" for _, column in STORED_TAGS))
+
+
+def store_games(lines: DataFrame, data_dir: str) -> None:
+    """Parse archive lines into the games table of the folder ``data_dir``. From then on, jobs over that
+    folder read the table and need no archives."""
+    G.parse_games(lines, STORED_TAGS).write.mode("overwrite").parquet(tables.table_path(data_dir, "games"))
+
+
+def stored_games(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The games table stored in ``data_dir``, if there is one."""
+    try:
+        return spark.read.schema(STORED_GAMES_SCHEMA).parquet(tables.table_path(data_dir, "games"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def games(spark: SparkSession, data_dir: str, extra_tags=(), only=None) -> DataFrame:
-    """The typed games table parsed from the archive lines (one row per game record);
-    ``only`` limits it to the named columns, so only their tags are shuffled."""
+    """The typed games table (one row per game record): the stored one if the folder has it, else parsed
+    from the archive lines. ``only`` limits it to the named columns, so only they are read, or their tags shuffled."""
+    extra = [column for _, column in extra_tags]
+    stored = stored_games(spark, data_dir)
+    if stored is not None:
+        return stored.select([c for c in G.ARCHIVE_GAMES_COLUMNS + extra if only is None or c in {*only, *G.GAME_KEY}])
     return G.parse_games(lines(spark, data_dir), tuple(extra_tags), only)
 
 

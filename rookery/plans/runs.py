@@ -1,4 +1,4 @@
-"""The end-to-end report job, and comparison of two runs' reports."""
+"""The end-to-end report job, saved reports, and comparison of two runs."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rookery.functions.chess import pct
 from rookery.operators import games as G
 from rookery.operators import reports as R
 from rookery.plans import common
@@ -106,3 +107,62 @@ def report_diff(spark: SparkSession, data_dir: str, bucket_bits: int = 4) -> Dat
         d = diff_reports(left, right).select(F.lit(name).alias("report"), "side", "row")
         out = d if out is None else out.unionByName(d)
     return out
+
+
+# Columns of the four reports as one table.
+COMBINED_SCHEMA = ("report STRING, elo_bracket INT, tier_label STRING, time_category STRING, opening STRING, rank INT, "
+                   "total_games BIGINT, white_wins BIGINT, black_wins BIGINT, draws BIGINT, white_win_pct DOUBLE, "
+                   "black_win_pct DOUBLE, draw_pct DOUBLE")
+
+
+def combined_reports(spark: SparkSession, data_dir: str, bracket_min: int = 1000, opening_min: int = 500,
+                     k: int = 3) -> DataFrame:
+    """The four headline reports over ``data_dir`` as one table; ``report`` says which one a row is from, and
+    columns that it lacks are NULL."""
+    made = four_reports(spark, common.enriched(spark, data_dir, only=["opening"]), tables.rating_tiers(spark, data_dir),
+                        bracket_min, opening_min, k)
+    names = {"elo_bracket_outcomes": "elo_bracket", "elo_bracket_tiers": "elo_tier",
+             "top_openings_by_time_category": "opening", "time_category_outcomes_sql": "time_category"}
+    wanted = [column.split(" ") for column in COMBINED_SCHEMA.split(", ")]
+    out = None
+    for key, report in made.items():
+        report = report.withColumnRenamed("games_played", "total_games").withColumn("report", F.lit(names[key]))
+        report = report.select([(F.col(c) if c in report.columns else F.lit(None)).cast(kind).alias(c) for c, kind in wanted])
+        out = report if out is None else out.unionByName(report)
+    return out
+
+
+def save_run(enriched: DataFrame, path: str) -> None:
+    """Save a run's reports for later comparison: games and White's wins per rating bracket, time category and opening.
+
+    Grouping columns that a report lacks are NULL, and no group is left out for being small.
+    """
+    openings = enriched.filter(F.col("opening").isNotNull())
+    out = None
+    for report, rows, keys in (("elo_bracket", enriched, ["elo_bracket"]), ("time_category", enriched, ["time_category"]),
+                               ("opening", openings, ["time_category", "opening"])):
+        groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("games"), F.sum("white_win").cast("long").alias("white_wins"))
+        groups = groups.select(F.lit(report).alias("report"), *[
+            (F.col(c) if c in keys else F.lit(None)).cast(kind).alias(c)
+            for c, kind in (("elo_bracket", "int"), ("time_category", "string"), ("opening", "string"))], "games", "white_wins")
+        out = groups if out is None else out.unionByName(groups)
+    out.write.mode("overwrite").parquet(path)
+
+
+def compare_runs(spark: SparkSession, path_a: str, path_b: str) -> DataFrame:
+    """Compare two runs saved by :func:`save_run` group by group, from the saved rows alone.
+
+    ``status`` is ``same`` when games and White's win rate agree, ``changed`` when not, ``only_a`` or ``only_b`` when one run
+    lacks the group.
+    """
+    keys = ["report", "elo_bracket", "time_category", "opening"]
+    runs = {}
+    for name, path in (("a", path_a), ("b", path_b)):
+        runs[name] = spark.read.parquet(path).select(
+            *keys, F.lit(name).alias("run"), "games", pct("white_wins", "games").alias("white_win_pct"))
+    sides = [F.max(F.when(F.col("run") == name, F.col(column))).alias(f"{column}_{name}")
+             for column in ("games", "white_win_pct") for name in runs]
+    status = (F.when(F.col("games_b").isNull(), "only_a").when(F.col("games_a").isNull(), "only_b")
+              .when(F.expr("games_a = games_b AND white_win_pct_a = white_win_pct_b"), "same").otherwise("changed"))
+    return (runs["a"].unionByName(runs["b"]).groupBy(*keys).agg(*sides).withColumn("status", status)
+            .select(*keys, "status", "games_a", "games_b", "white_win_pct_a", "white_win_pct_b"))

@@ -2,14 +2,14 @@
 
 The stream lists new files (path and modification time only, never their content); each
 micro-batch reads its files with the codec their first bytes show, whatever their names
-say, parses them with the archive rules and writes the games under the batch's id, so a
-replayed batch rewrites rather than repeats its output. The checkpoint records which files
-were taken, so a restart neither repeats nor skips a file.
+say, and parses them with the archive rules. The output is kept by archive: taking in a file replaces that
+archive's own part of the table and nothing else. So whatever was done before a stop, and however often a file
+comes up again after it, its games are there once. The checkpoint records which files were taken, so a
+restart skips none.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rookery.operators import games as G
-from rookery.sources.archives import read_archive_lines
+from rookery.sources.archives import plain_path, read_archive_lines
 
 LANDED_GAME_COLUMNS = ["archive_id", "first_line_no", "path", "landed_at", "site", "white",
                        "black", "result", "white_elo", "black_elo", "time_control", "opening"]
@@ -29,10 +29,6 @@ LANDED_GAME_SCHEMA = ("archive_id BIGINT, first_line_no BIGINT, path STRING, lan
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
-def _plain_path(col):
-    return F.regexp_replace(col, r"^file:(//)?", "")
-
-
 def landing_stream(spark: SparkSession, landing_dir: str,
                    max_files_per_trigger: int | None = None) -> DataFrame:
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
@@ -55,37 +51,38 @@ def start_landing_ingest(stream: DataFrame, catalog: Callable[[], DataFrame], ou
     waiting_path = f"{out_path}_waiting"
 
     def known() -> DataFrame:
-        return catalog().select(_plain_path(F.col("file_path")).alias("_file"), "archive_id", "path", "landed_at")
+        return catalog().select(plain_path(F.col("file_path")).alias("_file"), "archive_id", "path", "landed_at")
 
-    def ingest(files: DataFrame, named: DataFrame, part: str) -> None:
+    def ingest(files: DataFrame, named: DataFrame) -> None:
         if files.isEmpty():
             return
         lines = (read_archive_lines(spark, files)
-                 .withColumn("_file", _plain_path(F.col("path"))).drop("path")
+                 .withColumn("_file", plain_path(F.col("path"))).drop("path")
                  .join(named, "_file")
                  .select("archive_id", "line_no", "raw"))
         games = G.parse_games(lines).join(named.drop("_file"), "archive_id")
-        games.select(*LANDED_GAME_COLUMNS).write.mode("overwrite").parquet(f"{out_path}/batch={part}")
+        (games.select(*LANDED_GAME_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("archive_id").parquet(out_path))
 
-    def retry(part: str) -> None:
+    def retry() -> None:
         """Takes in waiting files that now have a row; those already in the output are done."""
         named = known()
         waiting = spark.read.schema("path STRING, batch STRING").parquet(waiting_path).select("path").distinct()
-        ready = waiting.join(named.select("_file", "archive_id"), _plain_path(waiting["path"]) == F.col("_file"))
+        ready = waiting.join(named.select("_file", "archive_id"), plain_path(waiting["path"]) == F.col("_file"))
         done = landed_games(spark, out_path).select("archive_id").distinct()
-        ingest(ready.join(done, "archive_id", "left_anti").select("path"), named, part)
+        ingest(ready.join(done, "archive_id", "left_anti").select("path"), named)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         named = known()
-        files = batch.select("path", _plain_path(F.col("path")).alias("_file")).distinct()
+        files = batch.select("path", plain_path(F.col("path")).alias("_file")).distinct()
         (files.join(named, "_file", "left_anti").select("path")
          .write.mode("overwrite").parquet(f"{waiting_path}/batch={batch_id}"))
-        ingest(files.join(named, "_file", "left_semi").select("path"), named, str(batch_id))
-        retry(f"{batch_id}-waited")
+        ingest(files.join(named, "_file", "left_semi").select("path"), named)
+        retry()
 
-    for path, schema in ((waiting_path, "path STRING"), (out_path, LANDED_GAME_SCHEMA)):
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch=none")
-    retry(f"start-{uuid.uuid4().hex[:12]}")
+    spark.createDataFrame([], "path STRING").write.mode("ignore").parquet(f"{waiting_path}/batch=none")
+    spark.createDataFrame([], LANDED_GAME_SCHEMA).write.mode("ignore").partitionBy("archive_id").parquet(out_path)
+    retry()
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
@@ -93,4 +90,4 @@ def start_landing_ingest(stream: DataFrame, catalog: Callable[[], DataFrame], ou
 
 
 def landed_games(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(f"{LANDED_GAME_SCHEMA}, batch STRING").parquet(out_path).select(*LANDED_GAME_COLUMNS)
+    return spark.read.schema(LANDED_GAME_SCHEMA).parquet(out_path).select(*LANDED_GAME_COLUMNS)

@@ -28,3 +28,22 @@ def test_a_file_without_a_catalogue_row_is_taken_in_once_it_has_one(spark, tmp_p
     assert sites() == ["a", "b"]
     rows.append((3, "c.pgn"))
     assert sites() == sites() == ["a", "b", "c"]
+
+
+def test_a_replayed_batch_repeats_no_game(spark, tmp_path):
+    """The stream stops after a file was put aside, before its batch counts as done; then the file gets its row."""
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.pgn").write_text(GAME.format("a"))
+    rows, out = [], str(tmp_path / "games")
+    catalog = lambda: spark.createDataFrame(rows, "file_path STRING, archive_id LONG, path STRING, landed_at TIMESTAMP")
+
+    def run():
+        stream = landing.landing_stream(spark, str(tmp_path / "landing"))
+        landing.start_landing_ingest(stream, catalog, out, str(tmp_path / "checkpoint")).awaitTermination()
+        return landing.landed_games(spark, out).count()
+
+    assert run() == 0
+    (tmp_path / "checkpoint" / "commits" / "0").unlink()
+    (tmp_path / "checkpoint" / "commits" / ".0.crc").unlink()
+    rows.append((str(tmp_path / "landing" / "a.pgn"), 1, "a.pgn", None))
+    assert run() == 1 and run() == 1
