@@ -24,6 +24,25 @@ def decode_utf8(raw: Column | str) -> Column:
     return F.make_valid_utf8(_col(raw).cast("string"))
 
 
+# A character of several bytes in valid UTF-8, each byte written as one Latin-1 character.
+_LONG_CHARACTER = (r"[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}"
+                   r"|\xED[\x80-\x9F][\x80-\xBF]|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}"
+                   r"|\xF4[\x80-\x8F][\x80-\xBF]{2}")
+
+
+def with_invalid_bytes_as(raw: Column | str, replacement: str) -> Column:
+    """Bytes to text, with ``replacement`` for every single byte that is not part of a valid UTF-8 sequence.
+
+    Each byte becomes a character of its own, so that a pattern can cut the line into runs of ASCII, valid
+    characters and single invalid bytes.
+    """
+    parts = F.regexp_extract_all(F.decode(_col(raw), "ISO-8859-1"), F.lit(rf"[\x00-\x7F]+|{_LONG_CHARACTER}|[\x80-\xFF]"), F.lit(0))
+    invalid = lambda part: (F.length(part) == 1) & (part >= "\x80")
+    stand_in = replacement.encode().decode("latin-1")
+    return F.encode(F.array_join(F.transform(parts, lambda part: F.when(invalid(part), stand_in).otherwise(part)), ""),
+                    "ISO-8859-1").cast("string")
+
+
 def strip_trailing_cr(text: Column | str) -> Column:
     """Remove one trailing carriage return (CRLF files)."""
     c = _col(text)

@@ -19,17 +19,17 @@ def with_text(lines: DataFrame) -> DataFrame:
 def repaired_lines(lines: DataFrame, mode: str = "replace") -> tuple[DataFrame, DataFrame]:
     """Make every line valid UTF-8. Returns ``(repaired, rejected)``.
 
-    ``replace`` turns each invalid sequence into U+FFFD; ``drop`` removes invalid bytes and
-    any U+FFFD already present; ``reject`` leaves lines with invalid bytes out of the first
-    result and returns them, raw, as the second. Valid lines pass unchanged in every mode.
+    ``replace`` turns each invalid byte into U+FFFD; ``drop`` removes invalid bytes and nothing
+    else; ``reject`` leaves lines with invalid bytes out of the first result and returns them,
+    raw, as the second. Valid lines pass unchanged in every mode.
     """
     s = T.raw_string("raw")
     valid = F.is_valid_utf8(s)
     if mode == "replace":
-        text = F.make_valid_utf8(s)
+        text = F.when(valid, s).otherwise(T.with_invalid_bytes_as("raw", "\ufffd"))
         kept = lines
     elif mode == "drop":
-        text = F.when(valid, s).otherwise(F.replace(F.make_valid_utf8(s), F.lit("\ufffd"), F.lit("")))
+        text = F.when(valid, s).otherwise(T.with_invalid_bytes_as("raw", ""))
         kept = lines
     elif mode == "reject":
         text = s
@@ -81,11 +81,15 @@ def global_ordinals(rows: DataFrame, archive_files: DataFrame, position: str = "
     row each) and then over each archive's buckets gives every bucket its offset, and a
     window bounded by the bucket width numbers the rows inside it. No step holds a whole
     archive in one task. With ``limit``, only rows with ordinal up to ``limit`` are
-    returned, and buckets that start past it are dropped before any row is numbered.
+    returned, and buckets that start past it are dropped before any row is numbered. Without it,
+    counts and numbers come from one scan and one shuffle of the rows.
     """
     b = F.shiftright(F.col(position), bucket_bits)
     keyed = rows.withColumn("_bucket", b)
-    counts = keyed.groupBy("archive_id", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    if limit is None:  # the same filters and columns in both uses let Spark run the shuffle once
+        keyed = (keyed.filter(F.col("archive_id").isNotNull() & F.col("_bucket").isNotNull())
+                 .repartition("archive_id", "_bucket"))
+    counts = keyed.groupBy("archive_id", "_bucket").agg(F.count(position).alias("_n"))
     per_archive = counts.groupBy("archive_id").agg(F.sum("_n").alias("_total"))
     files = archive_files.select("archive_id", "path")
     ordered = Window.orderBy(*_archive_order(files)).rowsBetween(Window.unboundedPreceding, -1)

@@ -38,13 +38,24 @@ def top_tag_values(lines: DataFrame, tag: str = "Opening", k: int = 10) -> DataF
 
 def first_tag_values(lines: DataFrame, archive_files: DataFrame, tag: str = "Termination",
                      n: int = 20) -> DataFrame:
-    """The first ``n`` values of a tag in file order (archives by path, then position)."""
-    values = (last_tag_values(lines, tag).filter(F.col("value").isNotNull())
-              .join(archive_files.select("archive_id", "path"), "archive_id", "left"))
-    order = _archive_order() + [F.col("first_line_no")]
-    first = values.orderBy(*order).limit(n)
-    return first.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
-                        "value")
+    """The first ``n`` values of a tag in file order (archives by path, then position).
+
+    Archives are read in that order, first one, then twice as many each time, until ``n`` values are
+    found; the others aren't read. Archives without a file row come last.
+    """
+    files = archive_files.select("archive_id", "path").distinct().orderBy("path", "archive_id")
+    found: list[str] = []
+    read, more = 0, True
+    while len(found) < n and more:
+        # As many archives as have been read so far, so the ids held here never outgrow the work done.
+        batch = [r.archive_id for r in files.offset(read).limit(max(read, 1)).collect()]
+        read, more = read + len(batch), bool(batch)
+        chosen = (lines.filter(F.col("archive_id").isin(batch)) if more
+                  else lines.join(archive_files.select("archive_id"), "archive_id", "left_anti"))
+        values = (last_tag_values(chosen, tag).filter(F.col("value").isNotNull())
+                  .join(archive_files.select("archive_id", "path"), "archive_id", "left"))
+        found += [r.value for r in values.orderBy(*_archive_order(), "first_line_no").limit(n - len(found)).collect()]
+    return lines.sparkSession.createDataFrame(list(enumerate(found, start=1)), "position INT, value STRING")
 
 
 def mean_tag(lines: DataFrame, tag: str = "WhiteElo", invalid_as_zero: bool = False) -> DataFrame:

@@ -77,6 +77,8 @@ SQL_DECODE = (
     "decode(unhex(array_to_string(list_transform(regexp_extract_all(hex({raw}), "
     f"'{_UTF8_VALID}|{_UTF8_PARTIAL}|..'), lambda x: CASE WHEN regexp_full_match(x, "
     f"'{_UTF8_VALID}') THEN x ELSE 'EFBFBD' END), '')))")
+# DuckDB: the same, but with U+FFFD for each single invalid byte.
+SQL_REPAIR = SQL_DECODE.replace("|" + _UTF8_PARTIAL, "")
 SQL_WS = "(' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
 SQL_CLEAN = "rtrim(ltrim({t}, " + SQL_WS + " || chr(65279)), " + SQL_WS + ")"
 SQL_PARSE_INT = ("CASE WHEN regexp_full_match(trim({v}, " + SQL_WS + "), '[+-]?[0-9]+') "

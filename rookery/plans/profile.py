@@ -124,7 +124,7 @@ NORMALIZED_LINES_SQL = (
     _LINES_SQL + "SELECT archive_id, line_no, " + common.SQL_CLEAN.format(t="text")
     + " AS text FROM t WHERE " + common.SQL_CLEAN.format(t="text") + " <> ''")
 
-REPAIRED_LINES_SQL = _LINES_SQL + "SELECT archive_id, line_no, d AS text FROM l"
+REPAIRED_LINES_SQL = "SELECT archive_id, line_no, " + common.SQL_REPAIR.format(raw="raw") + " AS text FROM pgn_lines"
 
 _ORDERED_LINES = (
     "SELECT p.archive_id, p.line_no, p.raw, row_number() OVER (ORDER BY f.path IS NULL, f.path,\n"

@@ -157,3 +157,51 @@ def test_limited_ordinals_keep_only_the_first_rows(spark, sample):
         got = {(r.archive_id, r.line_no): r.ordinal for r in L.global_ordinals(
             sample.select("archive_id", "line_no"), files, bucket_bits=2, limit=limit).collect()}
         assert got == {k: v for k, v in full.items() if v <= limit}
+
+
+def test_each_invalid_byte_is_repaired_alone(spark):
+    """Broken, overlong and surrogate sequences made up for the test, against a byte-by-byte version."""
+    raws = [b"a\xe2\x80z", b"\xe2\x80", b"ok \xef\xbf\xbd \xff", b"\xf0\x9f\x99\x82\xf0\x9f\x99", b"\xed\xa0\x80", b"\xc0\xaf\n\xc3\xa9\r",
+            b"\xf4\x90\x80\x80", b"plain", b"", b"\xe2\x82\xac\x80" * 3000]
+
+    def repaired(raw, stand_in):
+        out, at = "", 0
+        while at < len(raw):
+            for size in (1, 2, 3, 4):
+                try:
+                    out, at = out + raw[at:at + size].decode(), at + size
+                    break
+                except UnicodeDecodeError:
+                    pass
+            else:
+                out, at = out + stand_in, at + 1
+        return out
+
+    lines = spark.createDataFrame([(1, i, raw) for i, raw in enumerate(raws)], tables.PGN_LINES_SCHEMA)
+    for mode, stand_in in (("replace", "\ufffd"), ("drop", "")):
+        got = {r.line_no: r.text for r in L.repaired_lines(lines, mode)[0].collect()}
+        assert got == {i: repaired(raw, stand_in) for i, raw in enumerate(raws)}
+
+
+def test_numbering_reads_the_lines_once(spark, sf001, capsys):
+    from rookery.plans import profile
+    numbered = profile.global_line_numbers(spark, sf001)
+    numbered.collect()
+    numbered.explain()
+    plan = capsys.readouterr().out
+    final = plan[:plan.index("== Initial Plan ==")] if "== Initial Plan ==" in plan else plan
+    assert final.count("pgn_lines.parquet") == 1
+
+
+def test_first_values_leave_later_archives_unread(spark):
+    from pyspark.sql import functions as F
+    game = [b'[Event "x"]', b'[Termination "Normal"]', b'[Event "y"]', b'[Termination "Time forfeit"]']
+    lines = spark.createDataFrame([(a, i, raw) for a in range(5) for i, raw in enumerate(game)], tables.PGN_LINES_SCHEMA)
+    fails = F.when(F.col("archive_id") == 0, F.raise_error(F.lit("read too far")).cast("binary")).otherwise(F.col("raw"))
+    files = spark.createDataFrame([(a, f"{9 - a}.pgn") for a in range(4)], "archive_id BIGINT, path STRING")
+    guarded = lines.withColumn("raw", fails)
+    got = [(r.position, r.value) for r in P.first_tag_values(guarded, files, n=4).collect()]
+    assert got == [(i + 1, ("Normal", "Time forfeit")[i % 2]) for i in range(4)]
+    with pytest.raises(Exception, match="read too far"):
+        P.first_tag_values(guarded, files, n=5).collect()
+    assert P.first_tag_values(lines, files, n=50).count() == 10
