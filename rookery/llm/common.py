@@ -34,9 +34,12 @@ class Memo(dict):
     """Remembers ``make(word)`` for recently used words in bounded memory.
 
     Two generations of at most ``size`` words each: when the young one is full it becomes
-    the old one, and words used again move back. Results never depend on what is remembered.
+    the old one, and words used again move back. Words of more than ``LONGEST`` characters or bytes aren't
+    remembered, so ``size`` bounds the memory. Results never depend on what is remembered.
     """
 
+    LONGEST = 64
+
     def __init__(self, make: Callable, size: int = 500_000):
         super().__init__()
         self.make, self.size, self.old = make, size, {}
@@ -45,6 +48,8 @@ class Memo(dict):
         value = self.old.get(word)
         if value is None:
             value = self.make(word)
+            if len(word) > self.LONGEST:
+                return value
         if len(self) >= self.size:
             self.old = dict(self)
             self.clear()

@@ -19,6 +19,7 @@ the end mark; repeated rows are packed once each; an empty table gives no rows.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,8 +36,9 @@ from rookery.session import written
 
 CAPACITY = 2048
 END_ID = 0
-#: Tokens that a task gathers before it packs them; bounds its memory.
+#: Tokens that a task gathers before it packs them, and pieces that it then sends at once; they bound its memory.
 TOKENS_AT_ONCE = 8_000_000
+PIECES_AT_ONCE = 1000
 HANDED_ON = 64
 GROUPS_MERGED = 16
 
@@ -59,13 +61,14 @@ def word_encoder(tokenizer_file: str) -> Memo:
     def make(word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         core = text.rstrip(".,;:!?")
-        if core != text and core.isalpha():
+        # Some letters become a letter and a mark, which the vocabulary doesn't split from punctuation.
+        if core != text and unicodedata.normalize("NFC", core.lower()).isalpha():
             return memo[core.encode()] + memo[text[len(core):].encode()]
         if word.isalpha() and not word.islower():
             return memo[word.lower()]
         return np.array(encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    memo = Memo(make)
+    memo = Memo(make, 300_000)
     return memo
 
 
@@ -111,7 +114,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
     fields = pa.schema(schema)
     end = np.array([END_ID], "<u4").tobytes()
 
-    def packed(rows: list[tuple], ids: list, number: int, part: int) -> pa.RecordBatch:
+    def packed(rows: list[tuple], ids: list, number: int, part: int) -> Iterator[pa.RecordBatch]:
         lengths = np.array([r[3] for r in rows], np.int64)
         bins, offsets = best_fit(lengths, capacity)
         fills = np.bincount(bins, lengths).astype(np.int64)
@@ -119,11 +122,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
         columns = dict(zip(names, map(list, zip(*rows))))
         columns |= {"sequence_id": (part << 33) + number + bins, "offset": offsets, "fill": fills[bins],
                     "part": np.full(len(rows), part), "open": _emptiest(fills, capacity)[bins]}
-        if with_ids:
-            ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-            columns["ids"] = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids), "<i4"))
-        return pa.RecordBatch.from_arrays(
-            [columns[f.name] if f.name == "ids" else pa.array(columns[f.name], f.type) for f in fields], schema=fields)
+        for begin in range(0, len(rows), PIECES_AT_ONCE):
+            chosen = slice(begin, begin + PIECES_AT_ONCE)
+            arrays = {name: pa.array(values[chosen], fields.field(name).type) for name, values in columns.items()}
+            if with_ids:
+                ends = np.concatenate([[0], np.cumsum(lengths[chosen])]).astype(np.int32)
+                arrays["ids"] = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(ids[chosen]), "<i4"))
+            yield pa.RecordBatch.from_arrays([arrays[f.name] for f in fields], schema=fields)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part = word_encoder(tokenizer_file), TaskContext.get().partitionId()
@@ -138,11 +143,11 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
                         ids.append(part_ids)
                 held += len(encoded) // 4
                 if held >= TOKENS_AT_ONCE:
-                    yield packed(rows, ids, number, part)
+                    yield from packed(rows, ids, number, part)
                     number += len(rows)
                     rows, ids, held = [], [], 0
         if rows:
-            yield packed(rows, ids, number, part)
+            yield from packed(rows, ids, number, part)
 
     out = PIECES + ", ids array<int>" * with_ids + ", sequence_id long, offset long, fill int, part int, open boolean"
     pieces = written(ids_and_bytes(docs).mapInArrow(local, out), "packed_pieces")

@@ -51,9 +51,9 @@ class PieceTransducer:
             self.spelled[i] = self.names[i].replace(MARK, " ").encode()
         for value, i in self.byte_ids.items():
             self.spelled[i] = bytes([value])
-        self.longest = max(map(len, self.pieces))
-        self.follows = Memo(lambda pair: self.merged(pair[0] + pair[1]) == [x for x in pair if x])
-        self.words = Memo(self.shortest_path)
+        self.tails = {piece[i:] for piece in self.pieces for i in range(len(piece))}
+        self.follows = Memo(lambda pair: self.merged(pair[0] + pair[1]) == [x for x in pair if x], 100_000)
+        self.words = Memo(self.shortest_path, 150_000)
 
     def merged(self, text: str) -> list[str]:
         """Merges neighbours while some pair is a piece, the best score first, then leftmost."""
@@ -71,11 +71,17 @@ class PieceTransducer:
         """Ids of the one sequence whose neighbours all pass, as little-endian 32-bit integers."""
         last, back = [""], [0]
         for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
+            for start in range(end - 1, -1, -1):
                 piece = word[start:end]
-                if piece in self.pieces and self.follows[last[start], piece]:
+                if piece in self.pieces:
+                    if self.follows[last[start], piece]:
+                        break
+                elif piece not in self.tails:  # no piece ends like this
+                    start = -1
                     break
-            else:  # a character outside the lexicon
+            else:
+                start = -1
+            if start < 0:  # a character outside the lexicon
                 start, piece = end - 1, word[end - 1]
             last.append(piece)
             back.append(start)
