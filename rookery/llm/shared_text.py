@@ -332,7 +332,10 @@ def matched_stretches(distinct: DataFrame) -> DataFrame:
 def remove_shared_text(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_words, n_removed, kept_sha256`` and the ``kept`` words' text."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = _stored_blocks(docs, max(16, size // BUCKET_BYTES))
+    # With fewer buckets than shuffle partitions, Spark would rather shuffle the text than join by bucket.
+    conf = docs.sparkSession.conf
+    partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or conf.get("spark.sql.shuffle.partitions")
+    blocks = _stored_blocks(docs, max(int(partitions), size // BUCKET_BYTES))
     shards = max(16, size // SHARD_BYTES)
     shared = shared_grams(blocks, shards).groupBy("block").agg(
         F.collect_list(F.struct("shard", "shared", F.lit(shards).alias("shards"))).alias("parts"))
