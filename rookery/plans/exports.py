@@ -1,4 +1,7 @@
-"""Export jobs: wide CSV, rating-pair extracts, spreadsheet-sized CSV and line previews."""
+"""Export jobs: wide CSV, rating-pair extracts, spreadsheet-sized CSV and line previews.
+
+Each job stores its rows once; the CSV files and the returned table are both made from there.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from rookery.operators import exports as X
 from rookery.operators import games as G
 from rookery.operators import lines as L
 from rookery.plans import common
-from rookery.session import work_path
+from rookery.session import work_path, written
 from rookery.sources import tables
 
 # Data rows a spreadsheet worksheet holds below its header row.
@@ -22,7 +25,7 @@ def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_game_export(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Every game record as a seven-column CSV of main tags and movetext; returns its rows."""
-    rows = _wide(spark, data_dir)
+    rows = written(_wide(spark, data_dir), "wide_games")
     X.write_csv(rows, path or work_path(spark, "wide_games_csv"))
     return rows
 
@@ -35,8 +38,8 @@ def capped_csv_export(spark: SparkSession, data_dir: str, max_rows: int = WORKSH
 
 def rating_pairs_export(spark: SparkSession, data_dir: str, limit: int = WORKSHEET_ROWS,
                         path: str | None = None) -> DataFrame:
-    rows = X.rating_pairs(common.lines(spark, data_dir), tables.archive_files(spark, data_dir),
-                          limit)
+    rows = written(X.rating_pairs(common.lines(spark, data_dir), tables.archive_files(spark, data_dir), limit),
+                   "rating_pairs")
     X.write_csv(rows, path or work_path(spark, "rating_pairs_csv"))
     return rows
 
@@ -45,7 +48,7 @@ def rating_pairs_strict_export(spark: SparkSession, data_dir: str, limit: int =
                                path: str | None = None) -> DataFrame:
     """Fails when no game qualifies, whatever the limit; a limit of 0 then gives no rows."""
     lines, files = common.lines(spark, data_dir), tables.archive_files(spark, data_dir)
-    rows = X.rating_pairs(lines, files, limit, strict=True)
+    rows = written(X.rating_pairs(lines, files, limit, strict=True), "rating_pairs_strict")
     X.require_rows(rows if limit > 0 else X.rating_pairs(lines, files, 1, strict=True), "strict rating pairs export")
     X.write_csv(rows, path or work_path(spark, "rating_pairs_strict_csv"))
     return rows
@@ -53,8 +56,8 @@ def rating_pairs_strict_export(spark: SparkSession, data_dir: str, limit: int =
 
 def line_preview_export(spark: SparkSession, data_dir: str, limit: int = 10_050_000,
                         width: int = 200, path: str | None = None) -> DataFrame:
-    rows = L.line_preview(common.lines(spark, data_dir), tables.archive_files(spark, data_dir),
-                          limit, width)
+    rows = written(L.line_preview(common.lines(spark, data_dir), tables.archive_files(spark, data_dir), limit, width),
+                   "line_preview")
     X.write_csv(rows, path or work_path(spark, "line_preview_csv"))
     return rows
 

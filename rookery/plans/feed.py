@@ -20,11 +20,15 @@ def feed_late_records(spark: SparkSession, data_dir: str, max_delay_hours: float
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
-    """Write rejected feed offsets with their reason to a quarantine table and return it."""
-    _, rejected = FD.feed_quarantine(tables.feed_records(spark, data_dir))
-    out = path or work_path(spark, "feed_quarantine")
-    rejected.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """Set aside unusable feed records with their reason, and return them.
+
+    ``path`` gets two tables: ``quarantine``, and ``passed`` with all valid records, for the jobs that follow.
+    """
+    valid, rejected = FD.feed_quarantine(tables.feed_records(spark, data_dir))
+    out = path or work_path(spark, "checked_feed")
+    valid.write.mode("overwrite").parquet(f"{out}/passed")
+    rejected.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def feed_archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,19 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from rookery.operators import games as G
 from rookery.operators import quality as Q
 from rookery.plans import common
-from rookery.session import work_path
+from rookery.session import work_path, written
 from rookery.sources import tables
 
 
-def malformed_game_quarantine(spark: SparkSession, data_dir: str,
-                              path: str | None = None) -> DataFrame:
-    """Write failing games with all their reasons to a quarantine table and return it; the
-    passing games go on unchanged (see :func:`rookery.operators.quality.split_valid`)."""
-    full = G.parse_games_with_movetext(common.lines(spark, data_dir))
-    _, failing = Q.split_valid(full)
-    out = path or work_path(spark, "game_quarantine")
-    failing.select(*G.GAME_KEY, "site", "reasons").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def malformed_game_quarantine(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Set aside failing games with all their reasons, and return them.
+
+    ``path`` gets two tables: ``quarantine``, and ``passed`` with all other games unchanged, for the jobs that follow.
+    """
+    full = written(G.parse_games_with_movetext(common.lines(spark, data_dir)), "checked_games")
+    passing, failing = Q.split_valid(full)
+    out = path or work_path(spark, "checked_games")
+    passing.write.mode("overwrite").parquet(f"{out}/passed")
+    failing.select(*G.GAME_KEY, "site", "reasons").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def duplicate_games(spark: SparkSession, data_dir: str) -> DataFrame:
