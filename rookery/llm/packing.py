@@ -40,13 +40,15 @@ END_ID = 0
 TOKENS_AT_ONCE = 8_000_000
 PIECES_AT_ONCE = 1000
 HANDED_ON = 64
+#: Words whose ids a worker remembers, twice over; about 200 bytes each.
+WORDS_REMEMBERED = 300_000
 GROUPS_MERGED = 16
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 @lru_cache(maxsize=1)  # a worker keeps its words for the next task
-def word_encoder(tokenizer_file: str) -> Memo:
+def word_encoder(tokenizer_file: str, remembered: int = WORDS_REMEMBERED) -> Memo:
     """Maps a word without white space to its ids as little-endian unsigned 32-bit bytes.
 
     For vocabularies that drop white space and split letters from punctuation, where a
@@ -68,7 +70,7 @@ def word_encoder(tokenizer_file: str) -> Memo:
             return memo[word.lower()]
         return np.array(encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    memo = Memo(make, 300_000)
+    memo = Memo(make, remembered)
     return memo
 
 
@@ -101,11 +103,12 @@ def _emptiest(fills: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
-                   with_ids: bool = False) -> DataFrame:
+                   with_ids: bool = False, remembered: int = WORDS_REMEMBERED) -> DataFrame:
     """One row per piece: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``,
     and the piece's token ``ids`` if asked for.
 
-    Only documents longer than ``capacity`` are cut; their last piece may be shorter.
+    Only documents longer than ``capacity`` are cut; their last piece may be shorter. A smaller number
+    of ``remembered`` words saves memory and costs time.
     """
     schema = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
               ("ids_crc32", pa.int64()), *[("ids", pa.list_(pa.int32()))] * with_ids,
@@ -131,7 +134,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACIT
             yield pa.RecordBatch.from_arrays([arrays[f.name] for f in fields], schema=fields)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part = word_encoder(tokenizer_file), TaskContext.get().partitionId()
+        words, part = word_encoder(tokenizer_file, remembered), TaskContext.get().partitionId()
         rows, ids, held, number = [], [], 0, 0
         for batch in batches:
             for doc_id, raw in zip(batch["doc_id"].to_pylist(), batch["raw"]):
