@@ -39,7 +39,8 @@ def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, placed in training sequences."""
-    return packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"), with_ids=True)
+    # Workers of earlier stages still hold memory, so fewer words are remembered here.
+    return packing.pack_documents(docs, jobs.tokenizer_file("word_bpe_49k.json"), with_ids=True, remembered=75_000)
 
 
 STAGES = [
