@@ -41,7 +41,7 @@ TOKENS_AT_ONCE = 8_000_000
 PIECES_AT_ONCE = 1000
 HANDED_ON = 64
 #: Words whose ids a worker remembers, twice over; about 200 bytes each.
-WORDS_REMEMBERED = 300_000
+WORDS_REMEMBERED = 500_000
 GROUPS_MERGED = 16
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
