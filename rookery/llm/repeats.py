@@ -3,15 +3,16 @@
 Every run of ``LENGTH`` bytes that also starts in a document with a smaller id is removed. To find the
 runs without sorting the whole corpus in one place:
 
-1. A run is assigned to a shard by the smallest hash among its short substrings, so equal runs
-   always meet. Neighbouring runs mostly share that hash and travel as one stretch of text. Only
-   hashes are exchanged at first, and stretches whose hash occurs in one document alone are
-   settled.
-2. Each shard builds suffix arrays over the remaining stretches, by Larsson and Sadakane's refinement
-   with doubling depth. Kasai's common prefixes then tell which runs are equal, and the smallest
-   document of each is known. Copies of a stretch are stored once before they are sent.
-3. A shard with more than ``ARRAY_BYTES`` of text, as a passage shared by very many documents
-   gives, builds several arrays and merges them by binary search.
+1. Documents are stored once in blocks of text, in buckets, so that later joins don't move the text.
+2. A run is known by the smallest hash among its short substrings, so equal runs always meet.
+   Neighbouring runs mostly share that hash and form one stretch of text. Only hashes are exchanged
+   at first; stretches whose hash occurs in one document alone are settled.
+3. Each block sends the different texts among its other stretches once, with the smallest document that has
+   them, however many places they have there. The places stay at home.
+4. Each shard builds suffix arrays over the different texts, by Larsson and Sadakane's refinement with
+   doubling depth. Kasai's common prefixes then tell which runs are equal, and the smallest document of
+   each is known. A text that is the only one with its hash has nothing to be compared with.
+5. A shard with more than ``ARRAY_BYTES`` of text builds several arrays and merges them by binary search.
 
 Defined results: a null text counts as empty; runs never cross documents; rows that repeat a
 ``doc_id`` don't remove each other's text; a row without an id stays whole. An empty table gives no rows.
@@ -27,23 +28,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.llm.common import ids_and_bytes, to_batch
+from rookery.llm.blocks import rows_of, shard_of, shared_hashes, shared_marks, stored_blocks, unpacked
+from rookery.llm.common import to_batch
 from rookery.session import written
 
 LENGTH = 50
 SUBSTRING = 16
-#: Runs in one stretch at most.
-STRETCH = 64
+#: Runs in one stretch at most, and runs looked at together.
+STRETCH, AT_ONCE = 64, 200_000
 ARRAY_BYTES = 2_000_000
 #: Text per shard for which the number of shards is chosen.
 SHARD_BYTES = 4_000_000
 NEVER = np.iinfo(np.int64).max
 
 
-def stretches(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``hash, start, n`` of stretches: ``n`` runs in a row whose substrings have the same smallest hash."""
-    if len(raw) < LENGTH:
-        return np.empty(0, np.uint64), np.empty(0, np.int32), np.empty(0, np.uint8)
+def smallest_hashes(raw: bytes) -> np.ndarray:
+    """For each run of ``LENGTH`` bytes the smallest hash of its substrings."""
     eight = np.ndarray(len(raw) - 7, "<u8", raw, strides=(1,)).copy()
     n = len(raw) - SUBSTRING + 1
     h = eight[:n] * np.uint64(0x9E3779B97F4A7C15)
@@ -60,15 +60,59 @@ def stretches(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         step *= 2
     if width > step:
         h = np.minimum(h[:step - width], h[width - step:])
-    change = np.flatnonzero(h[1:] != h[:-1]) + 1
-    start = np.concatenate([[0], change])
-    size = np.diff(np.append(start, len(h)))
-    if size.max() > STRETCH:
-        parts = -(-size // STRETCH)
-        within = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-        start, size = np.repeat(start, parts) + within * STRETCH, np.repeat(size, parts) - within * STRETCH
-        size = np.minimum(size, STRETCH)
-    return h[start], start.astype(np.int32), size.astype(np.uint8)
+    return h
+
+
+class Block:
+    """Several documents' text in a row, and its stretches: ``n`` runs from ``start`` of document ``doc`` whose
+    substrings have the same smallest ``hash``."""
+
+    def __init__(self, row: dict):
+        self.raw = unpacked(row)
+        lengths = np.array(row["sizes"], np.int64) + 1
+        self.ends = np.cumsum(lengths) - 1
+        known = np.array([doc_id is not None for doc_id in row["ids"]])
+        ids = np.array([doc_id or 0 for doc_id in row["ids"]], np.int64)
+        found = [np.empty((3, 0), np.uint64)]
+        for begin in range(0, len(self.raw) - LENGTH + 1, AT_ONCE):
+            h = smallest_hashes(self.raw[begin:begin + AT_ONCE + LENGTH - 1])
+            at = np.arange(begin, begin + len(h))
+            owner = np.searchsorted(self.ends, at)
+            inside = np.flatnonzero((at + LENGTH <= self.ends[owner]) & known[owner])
+            h, at = h[inside], at[inside]
+            first = np.flatnonzero(np.concatenate([[True], (h[1:] != h[:-1]) | (np.diff(at) != 1)])[:len(h)])
+            size = np.diff(np.append(first, len(h)))
+            parts = -(-size // STRETCH)
+            within = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * STRETCH
+            first, size = np.repeat(first, parts) + within, np.minimum(np.repeat(size, parts) - within, STRETCH)
+            found.append(np.stack([h[first], at[first].astype(np.uint64), size.astype(np.uint64)]))
+        self.hash, start, n = np.concatenate(found, axis=1)
+        self.start, self.n = start.astype(np.int64), n.astype(np.int64)
+        self.doc = ids[np.searchsorted(self.ends, self.start)]
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """The different hashes in order, and which of them more than one document has."""
+        order = np.argsort(self.hash)
+        h, docs = self.hash[order], self.doc[order]
+        first = np.flatnonzero(np.concatenate([[True], h[1:] != h[:-1]])[:len(h)])
+        if not len(first):
+            return h, np.zeros(0, bool)
+        return h[first], np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first)
+
+    def shared(self, parts: list[dict], shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, list[bytes]]]:
+        """By shard, the stretches whose hash several documents have, the number of each one's text, and the
+        different texts."""
+        hashes = np.unique(self.hash)
+        chosen = np.flatnonzero(shared_marks(hashes, parts)[np.searchsorted(hashes, self.hash)])
+        shard = shard_of(self.hash[chosen], shards)
+        order = np.argsort(shard, kind="stable")
+        chosen, shard = chosen[order], shard[order]
+        cuts = np.flatnonzero(np.diff(shard)) + 1
+        for places in np.split(chosen, cuts) if len(chosen) else ():
+            texts: dict[bytes, int] = {}
+            number = [texts.setdefault(self.raw[a:b], len(texts)) for a, b in zip(
+                self.start[places].tolist(), (self.start + self.n)[places] + LENGTH - 1)]
+            yield int(shard_of(self.hash[places[:1]], shards)[0]), places, np.array(number), list(texts)
 
 
 def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -173,136 +217,118 @@ def first_documents(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, n
     return result, begins
 
 
-def _numbers(column: pa.ChunkedArray, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
-def _by_key(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, list[list[bytes]]]:
-    """The different keys, and for each column the bytes of its values by key."""
-    order = np.argsort(keys, kind="stable")
-    found, first = np.unique(keys[order], return_index=True)
-    return found, [[x.tobytes() for x in np.split(c[order], first[1:])] if len(found) else [] for c in columns]
-
-
-def shared_stretches(rows: DataFrame, shards: int) -> DataFrame:
-    """``doc_id, shard`` and the packed ``starts`` and ``sizes`` of stretches whose hash more than one
-    document has."""
-    hashed = pa.schema([("shard", pa.int64()), ("hashes", pa.binary()), ("docs", pa.binary()), ("starts", pa.binary()),
-                        ("sizes", pa.binary())])
-    shared = pa.schema([("doc_id", pa.int64()), ("shard", pa.int64()), ("starts", pa.binary()), ("sizes", pa.binary())])
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [(doc_id, *stretches(raw.as_py())) for doc_id, raw in zip(batch["doc_id"].to_pylist(), batch["raw"])]
-            if found:
-                h, starts, sizes = (np.concatenate([x[i] for x in found]) for i in (1, 2, 3))
-                docs = np.repeat(np.array([x[0] for x in found], np.int64), [len(x[1]) for x in found])
-                shard, columns = _by_key((h >> np.uint64(32)).astype(np.int64) % shards, h.astype(np.uint32), docs, starts, sizes)
-                columns[1] = [pa.compress(x, "zstd", asbytes=True) for x in columns[1]]
-                yield to_batch(dict(zip(hashed.names, (shard, *columns))), hashed)
-
-    def meet(group: pa.Table) -> pa.Table:
-        h = _numbers(group["hashes"], "<u4")
-        docs = np.frombuffer(b"".join(  # eight bytes for each four of the hashes
-            pa.decompress(x, 2 * len(y), "zstd", asbytes=True)
-            for x, y in zip(group["docs"].to_pylist(), group["hashes"].to_pylist())), "<i8")
-        order = np.argsort(h, kind="stable")
-        first = np.flatnonzero(np.concatenate([[True], h[order][1:] != h[order][:-1]]))
-        several = np.minimum.reduceat(docs[order], first) != np.maximum.reduceat(docs[order], first)
-        kept = np.sort(order[np.repeat(several, np.diff(np.append(first, len(h))))])
-        ids, columns = _by_key(docs[kept], _numbers(group["starts"], "<i4")[kept], _numbers(group["sizes"], "u1")[kept])
-        return pa.table(dict(zip(shared.names, (ids, np.full(len(ids), group["shard"][0].as_py()), *columns))), shared)
-
-    return (rows.mapInArrow(spread, "shard long, hashes binary, docs binary, starts binary, sizes binary")
-            .groupBy("shard").applyInArrow(meet, "doc_id long, shard long, starts binary, sizes binary"))
-
-
-def repeated_spans(rows: DataFrame, shards: int) -> DataFrame:
-    """``doc_id`` and the packed ``starts`` and ``stops`` of text to remove; spans may overlap."""
-    sent = pa.schema([("shard", pa.int64()), ("lengths", pa.binary()), ("text", pa.binary()), ("docs", pa.binary()),
-                      ("starts", pa.binary()), ("texts", pa.binary())])
-    spans = pa.schema([("doc_id", pa.int64()), ("starts", pa.binary()), ("stops", pa.binary())])
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per shard and batch: its different texts, and who has them where."""
-        for batch in batches:
-            held: dict[int, tuple[dict, list, list, list]] = {}
-            for doc_id, raw, parts in zip(batch["doc_id"].to_pylist(), batch["raw"].to_pylist(), batch["parts"].to_pylist()):
-                for part in parts:
-                    texts, docs, starts, numbers = held.setdefault(part["shard"], ({}, [], [], []))
-                    begin = np.frombuffer(part["starts"], "<i4").tolist()
-                    for start, n in zip(begin, part["sizes"]):
-                        numbers.append(texts.setdefault(raw[start:start + n + LENGTH - 1], len(texts)))
-                    starts += begin
-                    docs += [doc_id] * len(begin)
-            columns = [[k, np.array(list(map(len, t)), "<i4").tobytes(), pa.compress(b"".join(t), "zstd", asbytes=True),
-                        np.array(d, "<i8").tobytes(), np.array(s, "<i4").tobytes(), np.array(i, "<i4").tobytes()] for k, (t, d, s, i) in held.items()]
-            yield to_batch(dict(zip(sent.names, zip(*columns))) if columns else dict.fromkeys(sent.names, []), sent)
+def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each of ``begins`` on, as many as ``sizes`` says, in a row."""
+    return np.arange(sizes.sum()) + np.repeat(begins - np.cumsum(sizes) + sizes, sizes)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int, kind: str) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, n * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
+
+
+def first_owners(blocks: DataFrame, shards: int) -> DataFrame:
+    """``block, shard, changes, counts, docs``: for the runs of a block's different texts in a shard, in order, the
+    smallest document that has each, with equal neighbours counted."""
+    sent = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("n", pa.int64()), ("bytes", pa.int64()), ("lengths", pa.binary()),
+                      ("text", pa.binary()), ("hashes", pa.binary()), ("docs", pa.binary())])
+    answer = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("changes", pa.int64()), ("counts", pa.binary()),
+                        ("docs", pa.binary())])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            block = Block(row)
+            for shard, places, number, texts in block.shared(row["parts"], shards):
+                docs, hashes = np.full(len(texts), NEVER), np.empty(len(texts), "<u4")
+                np.minimum.at(docs, number, block.doc[places])
+                hashes[number] = block.hash[places].astype("<u4")
+                lengths = np.array(list(map(len, texts)), np.uint8)
+                yield to_batch({"shard": [shard], "block": [row["block"]], "n": [len(texts)], "bytes": [int(lengths.sum(dtype=np.int64))],
+                                "lengths": [_packed(lengths)], "text": [pa.compress(b"".join(texts), "zstd", asbytes=True)],
+                                "hashes": [hashes.tobytes()], "docs": [_packed(docs)]}, sent)
 
     def compare(group: pa.Table) -> pa.Table:
         texts: dict[bytes, int] = {}
-        members = []
-        for row in group.to_pylist():
-            ends = np.cumsum(np.frombuffer(row["lengths"], "<i4")).tolist()
-            text = pa.decompress(row["text"], ends[-1], "zstd", asbytes=True)
-            number = np.array([texts.setdefault(text[a:b], len(texts)) for a, b in zip([0, *ends], ends)])
-            members.append((np.frombuffer(row["docs"], "<i8"), np.frombuffer(row["starts"], "<i4"),
-                            number[np.frombuffer(row["texts"], "<i4")]))
-        docs, starts, number = map(np.concatenate, zip(*members))
-        smallest = np.full(len(texts), NEVER)
-        np.minimum.at(smallest, number, docs)
-        first, begins = first_documents(list(texts), smallest)
-        low, high = np.minimum.reduceat(first, begins[:-1]), np.maximum.reduceat(first, begins[:-1])
-        runs = np.diff(begins)
-        whole = high[number] < docs
-        found = [(docs[whole], starts[whole], starts[whole] + runs[number[whole]] + LENGTH - 1)]
-        for i in np.flatnonzero(~whole & (low[number] < docs)).tolist():
-            hit = np.flatnonzero(first[begins[number[i]]:begins[number[i] + 1]] < docs[i]) + starts[i]
-            found.append((np.full(len(hit), docs[i]), hit, hit + LENGTH))
-        docs, starts, stops = map(np.concatenate, zip(*found))
-        ids, columns = _by_key(docs, starts.astype("<i4"), stops.astype("<i4"))
-        return pa.table(dict(zip(spans.names, (ids, *columns))), spans)
-
-    parts = shared_stretches(rows.filter("doc_id IS NOT NULL"), shards).groupBy("doc_id").agg(
-        F.collect_list(F.struct("shard", "starts", "sizes")).alias("parts"))
-    return (rows.join(parts, "doc_id").select("doc_id", "raw", "parts")
-            .mapInArrow(cut, "shard long, lengths binary, text binary, docs binary, starts binary, texts binary")
-            .groupBy("shard").applyInArrow(compare, "doc_id long, starts binary, stops binary"))
-
-
-def merge_spans(starts: np.ndarray, stops: np.ndarray) -> list[tuple[int, int]]:
-    """Overlapping and touching spans as one each, in order."""
-    order = np.argsort(starts, kind="stable")
-    starts, reach = starts[order], np.maximum.accumulate(stops[order])
-    new = np.concatenate([[True], starts[1:] > reach[:-1]])
-    return list(zip(starts[new].tolist(), reach[np.append(new[1:], True)].tolist()))
+        numbers, docs, hashes = [], [], []
+        for row in rows_of(group.to_batches()):
+            ends = np.cumsum(_unpacked(row["lengths"], row["n"], "u1"), dtype=np.int64).tolist()
+            text = pa.decompress(row["text"], row["bytes"], "zstd", asbytes=True)
+            numbers.append(np.array([texts.setdefault(text[a:b], len(texts)) for a, b in zip([0, *ends], ends)]))
+            docs.append(_unpacked(row["docs"], row["n"], "<i8"))
+            hashes.append(np.frombuffer(row["hashes"], "<u4"))
+        smallest, known = np.full(len(texts), NEVER), np.empty(len(texts), np.uint32)
+        number = np.concatenate(numbers)
+        np.minimum.at(smallest, number, np.concatenate(docs))
+        known[number] = np.concatenate(hashes)
+        _, which, times = np.unique(known, return_inverse=True, return_counts=True)
+        several = times[which] > 1
+        runs = np.array(list(map(len, texts))) - LENGTH + 1
+        first = np.repeat(smallest, runs)
+        if several.any():
+            first[np.repeat(several, runs)] = first_documents([x for x, s in zip(texts, several) if s], smallest[several])[0]
+        begins, out = np.cumsum(runs) - runs, []
+        for block, number in zip(group["block"].to_pylist(), numbers):
+            found = first[_ranges(begins[number], runs[number])]
+            new = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+            out.append((block, group["shard"][0].as_py(), len(new), _packed(np.diff(np.append(new, len(found))).astype("<i4")),
+                        _packed(found[new])))
+        return pa.Table.from_batches([to_batch(dict(zip(answer.names, zip(*out))), answer)])
+
+    return (blocks.mapInArrow(send, "shard long, block long, n long, bytes long, lengths binary, text binary, hashes binary, docs binary")
+            .groupBy("shard").applyInArrow(compare, "block long, shard long, changes long, counts binary, docs binary"))
+
+
+def repeated_bytes(block: Block, parts: list[dict], owners: list[dict], shards: int) -> np.ndarray:
+    """Marks the bytes of a block that runs of earlier documents cover."""
+    gone = np.zeros(len(block.raw) + LENGTH, np.int32)
+    by_shard = {part["shard"]: part for part in owners}
+    for shard, places, number, texts in block.shared(parts, shards):
+        part = by_shard[shard]
+        first = np.repeat(_unpacked(part["docs"], part["changes"], "<i8"), _unpacked(part["counts"], part["changes"], "<i4"))
+        runs = np.array(list(map(len, texts))) - LENGTH + 1
+        n = block.n[places]
+        earlier = first[_ranges((np.cumsum(runs) - runs)[number], n)] < np.repeat(block.doc[places], n)
+        gone[_ranges(block.start[places], n)[earlier] + LENGTH] = 1
+    gone = np.cumsum(gone, dtype=np.int32)  # for each byte, the runs that start LENGTH or more bytes before it
+    return gone[LENGTH:] > gone[:-LENGTH]
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256`` and the removed
     ``spans`` as byte positions."""
-    rows = ids_and_bytes(docs)
-    size = rows.agg(F.sum(F.octet_length("raw"))).first()[0] or 0
-    spans = written(repeated_spans(rows, max(16, size // SHARD_BYTES)), "repeated_spans")
-    by_doc = spans.groupBy("doc_id").agg(F.collect_list(F.struct("starts", "stops")).alias("parts"))
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"]
-    span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-    schema = pa.schema(list(zip(names, (*[pa.int64()] * 4, pa.string(), span))))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = max(16, size // SHARD_BYTES)
+    blocks = stored_blocks(docs, size)
+    shared = written(shared_hashes(blocks, shards, lambda row: Block(row).distinct()), "shared_hashes")
+    marked = blocks.join(shared.hint("shuffle_hash"), "block", "left")
+    owners = first_owners(marked.filter("parts IS NOT NULL").select("block", "ids", "sizes", "text", "parts"), shards).groupBy("block").agg(
+        F.collect_list(F.struct("shard", "changes", "counts", "docs")).alias("owners"))
+    span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
 
     def removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
-            for doc_id, raw, parts in zip(batch["doc_id"].to_pylist(), batch["raw"].to_pylist(), batch["parts"].to_pylist()):
-                found = merge_spans(*(np.frombuffer(b"".join(p[k] for p in parts), "<i4") for k in ("starts", "stops"))) if parts else []
-                kept, at = hashlib.sha256(), 0
-                for start, stop in found:
-                    kept.update(raw[at:start])
-                    at = stop
-                kept.update(raw[at:])
-                out.append((doc_id, len(raw), sum(b - a for a, b in found), len(found), kept.hexdigest(),
-                            [{"start": a, "stop": b} for a, b in found]))
-            yield to_batch(dict(zip(names, zip(*out))) if out else dict.fromkeys(names, []), schema)
-
-    return rows.join(by_doc, "doc_id", "left").select("doc_id", "raw", "parts").mapInArrow(
+        for row in rows_of(batches):
+            block = Block(row)
+            gone = (repeated_bytes(block, row["parts"], row["owners"], shards) if row["owners"]
+                    else np.zeros(len(block.raw), bool))
+            sizes = np.array(row["sizes"], np.int64)
+            begins = block.ends - sizes
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
+            starts, stops = edges[::2], edges[1::2]
+            before = np.concatenate([[0], np.cumsum(gone)])
+            n_removed, cuts = before[block.ends] - before[begins], np.searchsorted(starts, np.append(begins, len(gone)))
+            kept = np.frombuffer(block.raw, np.uint8)[~gone].tobytes()
+            hashes = [hashlib.sha256(kept[a:b]).hexdigest() for a, b in zip(
+                (begins - before[begins]).tolist(), (block.ends - before[block.ends]).tolist())]
+            shift = np.repeat(begins, np.diff(cuts))
+            spans = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.StructArray.from_arrays(
+                [pa.array(starts - shift), pa.array(stops - shift)], fields=list(span)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row["ids"], pa.int64()), pa.array(sizes), pa.array(n_removed), pa.array(np.diff(cuts)), pa.array(hashes, pa.string()),
+                 spans], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "spans"])
+
+    return marked.join(owners.hint("shuffle_hash"), "block", "left").select("ids", "sizes", "text", "parts", "owners").mapInArrow(
         removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, "
                  "spans array<struct<start: long, stop: long>>")

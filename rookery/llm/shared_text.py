@@ -20,19 +20,18 @@ counts as repeated; rows without an id are treated like others. An empty table g
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Iterator
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.llm.common import ids_and_bytes, to_batch
-from rookery.session import work_path, written
+from rookery.llm.blocks import rows_of, shared_hashes, shared_marks, stored_blocks, unpacked
+from rookery.llm.common import to_batch
+from rookery.session import written
 
 LENGTH = 35
 #: Words in the sequences whose hashes blocks exchange.
@@ -40,9 +39,8 @@ GRAM = 12
 GRAMS = LENGTH - GRAM + 1
 #: Windows in a stretch at most.
 STRETCH = 64
-BLOCK_BYTES = 4_000_000
-#: Text for which the numbers of buckets and of shards are chosen.
-BUCKET_BYTES, SHARD_BYTES, INDEX_BYTES = 32_000_000, 16_000_000, 4_000_000
+#: Text for which the numbers of shards are chosen.
+SHARD_BYTES, INDEX_BYTES = 16_000_000, 4_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -210,92 +208,15 @@ def repeated_words(text: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> n
     return np.cumsum(change)[:-1] > 0
 
 
-def _stored_blocks(docs: DataFrame, buckets: int) -> DataFrame:
-    """``block, ids, sizes, text``: documents in blocks of compressed text, stored in buckets by ``block``."""
-    schema = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("text", pa.binary())])
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, ids, texts, held = TaskContext.get().partitionId() << 32, [], [], 0
-
-        def block() -> pa.RecordBatch:
-            text = pa.compress(b"\n".join(texts) + b"\n", "zstd", asbytes=True)
-            return to_batch({"block": [number], "ids": [ids], "sizes": [list(map(len, texts))], "text": [text]}, schema)
-
-        for batch in batches:
-            for doc_id, raw in zip(batch["doc_id"].to_pylist(), batch["raw"]):
-                ids.append(doc_id)
-                texts.append(raw.as_py())
-                held += len(texts[-1])
-                if held >= BLOCK_BYTES:
-                    yield block()
-                    number, ids, texts, held = number + 1, [], [], 0
-        if ids:
-            yield block()
-
-    spark, name = docs.sparkSession, f"text_blocks_{uuid.uuid4().hex}"
-    packed = ids_and_bytes(docs).mapInArrow(pack, "block long, ids array<long>, sizes array<int>, text binary")
-    packed.write.bucketBy(buckets, "block").option("path", work_path(spark, "text_blocks")).saveAsTable(name)
-    return spark.table(name)
-
-
-def _unpacked(row: dict) -> bytes:
-    return pa.decompress(row["text"], sum(row["sizes"]) + len(row["sizes"]), "zstd", asbytes=True)
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield batch.slice(i, 1).to_pylist()[0]
-
-
-def shared_grams(blocks: DataFrame, shards: int) -> DataFrame:
-    """``block, shard, shared``: packed bits that tell which of a block's different hashes occur twice, in order."""
-    sent = pa.schema([("shard", pa.int64()), ("block", pa.int64()), ("hashes", pa.binary()), ("twice", pa.binary())])
-    answer = pa.schema([("block", pa.int64()), ("shard", pa.int64()), ("shared", pa.binary())])
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            hashes, _, counts = Block(_unpacked(row), row["sizes"]).distinct_grams()
-            shard = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-            cuts = np.searchsorted(shard, np.arange(shards + 1)).tolist()
-            low = hashes.astype("<u4")
-            rows = [(s, row["block"], low[a:b].tobytes(), np.packbits(counts[a:b] > 1).tobytes())
-                    for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
-            if rows:
-                yield to_batch(dict(zip(sent.names, zip(*rows))), sent)
-
-    def meet(group: pa.Table) -> pa.Table:
-        hashes = [np.frombuffer(x, "<u4") for x in group["hashes"].to_pylist()]
-        twice = [np.unpackbits(np.frombuffer(x, np.uint8), count=len(h)) for x, h in zip(group["twice"].to_pylist(), hashes)]
-        ends = np.cumsum(list(map(len, hashes)))[:-1]
-        h, several = np.concatenate(hashes), np.concatenate(twice).astype(bool)
-        order = np.argsort(h)
-        same = h[order][1:] == h[order][:-1]
-        several[order[1:][same]] = True
-        several[order[:-1][same]] = True
-        return pa.table({"block": group["block"], "shard": group["shard"],
-                         "shared": pa.array([np.packbits(x).tobytes() for x in np.split(several, ends)], pa.binary())}, answer)
-
-    return (blocks.mapInArrow(send, "shard long, block long, hashes binary, twice binary")
-            .groupBy("shard").applyInArrow(meet, "block long, shard long, shared binary"))
-
-
 def cut_stretches(blocks: DataFrame, shared: DataFrame) -> DataFrame:
     """Each block's different stretches: ``block, key, anchor, words`` (their hashes) and ``starts``, where they begin."""
     schema = pa.schema([("block", pa.int64()), ("key", pa.binary()), ("anchor", pa.int64()), ("words", pa.binary()), ("starts", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            block = Block(_unpacked(row), row["sizes"])
+        for row in rows_of(batches):
+            block = Block(unpacked(row), row["sizes"])
             hashes, which, _ = block.distinct_grams()
-            marks, at = np.zeros(len(hashes), bool), 0
-            parts = sorted(row["parts"], key=lambda part: part["shard"])
-            shards = parts[0]["shards"]
-            shard = ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-            for part in parts:
-                size = int(np.searchsorted(shard, part["shard"], "right")) - at
-                marks[at:at + size] = np.unpackbits(np.frombuffer(part["shared"], np.uint8), count=size)
-                at += size
+            marks = shared_marks(hashes, row["parts"])
             found: dict[bytes, tuple[int, list]] = {}
             for start, windows, anchor in block.stretches(marks[which]):
                 found.setdefault(block.words[start:start + windows + LENGTH - 1].tobytes(), (anchor, []))[1].append(start)
@@ -332,13 +253,13 @@ def matched_stretches(distinct: DataFrame) -> DataFrame:
 def remove_shared_text(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, n_words, n_removed, kept_sha256`` and the ``kept`` words' text."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # With fewer buckets than shuffle partitions, Spark would rather shuffle the text than join by bucket.
-    conf = docs.sparkSession.conf
-    partitions = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or conf.get("spark.sql.shuffle.partitions")
-    blocks = _stored_blocks(docs, max(int(partitions), size // BUCKET_BYTES))
-    shards = max(16, size // SHARD_BYTES)
-    shared = shared_grams(blocks, shards).groupBy("block").agg(
-        F.collect_list(F.struct("shard", "shared", F.lit(shards).alias("shards"))).alias("parts"))
+
+    def twice(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        hashes, _, counts = Block(unpacked(row), row["sizes"]).distinct_grams()
+        return hashes, counts > 1
+
+    blocks = stored_blocks(docs, size)
+    shared = shared_hashes(blocks, max(16, size // SHARD_BYTES), twice)
     stretches = written(cut_stretches(blocks, shared), "text_stretches")
     places = (F.octet_length("starts") / 4).cast("long")
     distinct = written(stretches.groupBy("key").agg(F.any_value("anchor").alias("anchor"), F.any_value("words").alias("words"),
@@ -351,8 +272,8 @@ def remove_shared_text(docs: DataFrame) -> DataFrame:
                         ("kept", pa.string())])
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            raw, at, begin, out = _unpacked(row), 0, 0, []
+        for row in rows_of(batches):
+            raw, at, begin, out = unpacked(row), 0, 0, []
             kept = np.ones(len(raw) // 2 + STRETCH + LENGTH + 8, bool)
             for part in row["parts"] or ():
                 bits = ~np.unpackbits(np.frombuffer(part["removed"], np.uint8)).astype(bool)
