@@ -36,9 +36,9 @@ LENGTH = 50
 SUBSTRING = 16
 #: Runs in one stretch at most, and runs looked at together.
 STRETCH, AT_ONCE = 64, 200_000
-ARRAY_BYTES = 2_000_000
+ARRAY_BYTES = 1_000_000
 #: Text per shard for which the number of shards is chosen.
-SHARD_BYTES = 4_000_000
+SHARD_BYTES = 2_000_000
 NEVER = np.iinfo(np.int64).max
 
 
