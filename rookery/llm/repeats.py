@@ -37,6 +37,8 @@ SUBSTRING = 16
 #: Runs in one stretch at most, and runs looked at together.
 STRETCH, AT_ONCE = 64, 200_000
 ARRAY_BYTES = 1_000_000
+#: Runs of several arrays that are compared together.
+MERGED_AT_ONCE = 200_000
 #: Text per shard for which the number of shards is chosen.
 SHARD_BYTES = 2_000_000
 NEVER = np.iinfo(np.int64).max
@@ -172,6 +174,31 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, rank: np.ndarray, enoug
     return shared[:n][order]
 
 
+def merge_arrays(arrays: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+    """Gives equal runs of several arrays the smallest document of all.
+
+    An array is its text, where its different runs start, in their order, and each one's document. Binary search
+    cuts all arrays at the same runs, so that only one range of them is held at a time.
+    """
+    def runs(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return np.lib.stride_tricks.sliding_window_view(text, LENGTH)[starts].view(f"S{LENGTH}").ravel()
+
+    if not arrays:
+        return
+    step = max(1, MERGED_AT_ONCE // len(arrays))
+    limits = np.sort(np.concatenate([runs(text, starts[step::step]) for text, starts, _ in arrays]))[::len(arrays)]
+    cuts = [[0, *np.searchsorted(runs(text, starts), limits).tolist(), len(starts)] for text, starts, _ in arrays]
+    for ranges in zip(*(zip(c, c[1:]) for c in cuts)):
+        keys = [runs(text, starts[a:b]) for (text, starts, _), (a, b) in zip(arrays, ranges)]
+        different = np.unique(np.concatenate(keys))
+        places = [np.searchsorted(different, k) for k in keys]
+        best = np.full(len(different), NEVER)
+        for (_, _, docs), (a, b), at in zip(arrays, ranges, places):  # an array has each run once
+            best[at] = np.minimum(best[at], docs[a:b])
+        for (_, _, docs), (a, b), at in zip(arrays, ranges, places):
+            docs[a:b] = best[at]
+
+
 def first_documents(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every run of every stretch of text the smallest document that has it, given that of each
     stretch; and where each stretch's runs begin in that array."""
@@ -183,7 +210,7 @@ def first_documents(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, n
         if size + len(text) > ARRAY_BYTES and size:
             cuts, size = [*cuts, i], 0
         size += len(text)
-    arrays = []
+    arrays, groups = [], []
     for a, b in zip(cuts, [*cuts[1:], len(texts)]):
         joined = b"".join(texts[a:b])
         text = np.frombuffer(joined, np.uint8)
@@ -200,20 +227,15 @@ def first_documents(texts: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, n
         if len(cuts) > 1:  # the different runs in order, to be searched from the other arrays
             used = np.unique(group)
             group = np.searchsorted(used, group)
-            window = np.lib.stride_tricks.sliding_window_view(
-                np.concatenate([text, np.zeros(LENGTH, np.uint8)]), LENGTH)
-            sample = np.empty(len(used), np.int64)
+            sample = np.empty(len(used), np.int32)
             sample[group] = starts
-            arrays.append((window[sample].view(f"S{LENGTH}").ravel(), smallest[used], group, a, b))
+            arrays.append((text, sample, smallest[used]))
+            groups.append((group.astype(np.int32), a, b))
         else:
             result[:] = smallest[group]
-    for i, (keys, smallest, group, a, b) in enumerate(arrays):
-        best = smallest.copy()
-        for j, (others, theirs, *_) in enumerate(arrays):
-            if i != j:
-                found = np.minimum(np.searchsorted(others, keys), len(others) - 1)
-                best = np.where(others[found] == keys, np.minimum(best, theirs[found]), best)
-        result[begins[a]:begins[b]] = best[group]
+    merge_arrays(arrays)
+    for (_, _, smallest), (group, a, b) in zip(arrays, groups):
+        result[begins[a]:begins[b]] = smallest[group]
     return result, begins
 
 
