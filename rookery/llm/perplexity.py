@@ -1,15 +1,19 @@
 """Quality rules: word and repetition counts, and perplexity bands for each language.
 
-A modified Kneser-Ney model over runs of ``ORDER`` symbols is counted from the whole corpus with
-Spark. Bytes fold into 32 symbols, so there are at most 32 ** 4, about a million, different
-runs; that bounds what is collected and sent to the tasks (12 MB), whatever the size of the
-corpus. The model is kept as sorted keys with their log probabilities, found by binary search.
+Spark counts runs of ``ORDER`` whole characters for each language and turns them into a modified
+Kneser-Ney model with joins and aggregations, one length of run after the other. A run counts by the
+number of *further* texts that have it, so no text vouches for itself, and garbled text stays unlikely however
+often it repeats itself. Copies of a text count once.
+
+The model grows with the corpus and is never gathered in one place. Texts are stored in blocks of about
+``BLOCK_CHARS`` characters; each block asks for its different runs once, and gets them back as a sorted
+array of 64-bit hashes with their log probabilities, in which its texts are looked up by binary search.
 
 A document fails if its perplexity lies outside its language's band: too high for garbled text, too
-low for text that repeats itself. The bands are taken from all different texts of the language: the
+low for text that repeats what most others say. The bands are taken from all different texts of the language: the
 median, plus and minus ``BAND`` times the median deviation. Copies count once, so a text that many
-documents share doesn't narrow the band. A language with fewer than ``FEW_TEXTS`` texts, or without
-any deviation, takes the median deviation over all languages.
+documents share doesn't narrow the band. A language with fewer than ``FEW_TEXTS`` texts takes the median
+deviation over all languages, and so does one without any deviation.
 
 Defined results: a null text has no words and fails the base rules, as all short texts do.
 Documents without a language share one band. Repeated rows are each judged. An empty table
@@ -20,112 +24,26 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.llm.common import to_batch
 from rookery.llm.exact_copies import content_hash
 from rookery.session import written
 
-ORDER = 4
-BITS = 5
+ORDER = 5
+BLOCK_CHARS = 8_000_000
 BAND = 8.0
 FEW_TEXTS = 20
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\x0c\r"
-
-#: Symbol of each byte: 0 white space and control, 1-26 letters, 27 digits, 28 other ASCII,
-#: 29 first bytes of longer characters, 30 and 31 their further bytes.
-FOLD = np.zeros(256, np.int32)
-FOLD[33:127] = 28
-FOLD[ord("0"):ord("9") + 1] = 27
-FOLD[ord("a"):ord("z") + 1] = FOLD[ord("A"):ord("Z") + 1] = np.arange(1, 27)
-FOLD[0x80:0xA0], FOLD[0xA0:0xC0], FOLD[0xC0:] = 30, 31, 29
-
-
-def runs_of_symbols(raw: bytes) -> np.ndarray:
-    """The run that ends at each byte, as one number; spaces stand before the text."""
-    symbols = np.concatenate([np.zeros(ORDER - 1, np.int32), FOLD[np.frombuffer(raw, np.uint8)]])
-    runs = symbols[ORDER - 1:].copy()
-    for back in range(1, ORDER):
-        runs |= symbols[ORDER - 1 - back:len(symbols) - back] << (BITS * back)
-    return runs
-
-
-def count_runs(docs: DataFrame) -> DataFrame:
-    """``run, n`` over all different texts; each task adds up its own first. Counting copies would
-    teach the model to expect them."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << (BITS * ORDER), np.int64)
-        for batch in batches:
-            for raw in batch["raw"]:
-                runs, n = np.unique(runs_of_symbols(raw.as_py() or b""), return_counts=True)
-                total[runs] += n
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["run", "n"])
-
-    texts = docs.groupBy(content_hash(F.col("text"))).agg(F.first("text").cast("binary").alias("raw"))
-    return (texts.select("raw").mapInArrow(counted, "run long, n long")
-            .groupBy("run").agg(F.sum("n").alias("n")))
-
-
-class KneserNey:
-    """Log probabilities of a run's last symbol after the others."""
-
-    def __init__(self, runs: np.ndarray, counts: np.ndarray):
-        """``runs``: sorted, of ``ORDER`` symbols each."""
-        self.keys: list[np.ndarray] = []      # by order, longest first
-        self.log_p: list[np.ndarray] = []
-        self.contexts: list[np.ndarray] = []  # and what is left for shorter runs behind each
-        self.left: list[np.ndarray] = []
-        levels, keys = [], runs.astype(np.int64)
-        for order in range(ORDER, 0, -1):
-            levels.append((keys, counts))
-            # A shorter run counts the different symbols seen before it.
-            keys, counts = np.unique(keys & ((1 << (BITS * (order - 1))) - 1), return_counts=True)
-        shorter = None
-        for keys, counts in reversed(levels):
-            n = np.bincount(np.minimum(counts, 5), minlength=5).astype(float)
-            y = n[1] / (n[1] + 2 * n[2]) if n[1] and n[2] else 0.5
-            discount = np.array([0, *(np.clip(k - (k + 1) * y * n[k + 1] / n[k], 0.05, k - 0.05) if n[k] else 0.5
-                                      for k in (1, 2, 3))])[np.minimum(counts, 3)]
-            contexts, owner = np.unique(keys >> BITS, return_inverse=True)
-            total = np.bincount(owner, counts)
-            left = np.bincount(owner, discount) / total
-            below = 1 / (1 << BITS) if shorter is None else np.exp(shorter(keys))
-            p = (counts - discount) / total[owner] + left[owner] * below
-            for held, new in ((self.keys, keys), (self.log_p, np.log(p).astype(np.float32)),
-                              (self.contexts, contexts), (self.left, np.log(left).astype(np.float32))):
-                held.insert(0, new.astype(np.int32) if new.dtype.kind == "i" else new)
-            shorter = lambda runs, depth=len(self.keys): self.log_probability(runs, ORDER - depth)
-
-    def log_probability(self, runs: np.ndarray, level: int = 0) -> np.ndarray:
-        """``level``: how many of the oldest symbols to leave out."""
-        at = level - (ORDER - len(self.keys))  # while fitting, only shorter orders exist
-        runs = (runs & ((1 << (BITS * (ORDER - level))) - 1)).astype(np.int32)
-        if not len(self.keys[at]):
-            return np.full(len(runs), -BITS * np.log(2), np.float32)
-        found, keys = np.minimum(np.searchsorted(self.keys[at], runs), len(self.keys[at]) - 1), self.keys[at]
-        result = self.log_p[at][found]
-        new = np.flatnonzero(keys[found] != runs)
-        if len(new):
-            rest = runs[new]
-            lower = (self.log_probability(rest, level + 1) if level + 1 < ORDER
-                     else np.full(len(new), -BITS * np.log(2), np.float32))
-            context = np.minimum(np.searchsorted(self.contexts[at], rest >> BITS), len(self.contexts[at]) - 1)
-            known = self.contexts[at][context] == rest >> BITS
-            result[new] = lower + np.where(known, self.left[at][context], 0)
-        return result
-
-
-def fit(docs: DataFrame) -> KneserNey:
-    rows = count_runs(docs).toPandas().sort_values("run")
-    return KneserNey(rows["run"].to_numpy(), rows["n"].to_numpy())
+HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -148,11 +66,114 @@ def measure(text: str) -> tuple[int, ...]:
             len(lines) - len(set(lines)), repeated)
 
 
+def characters(text: str) -> np.ndarray:
+    """Lower-case code points behind ``ORDER - 1`` spaces; white space and control characters are
+    spaces, and all digits are zeros."""
+    codes = np.frombuffer((" " * (ORDER - 1) + text.lower()).encode("utf-32-le"), np.uint32).copy()
+    codes[codes < 32] = 32
+    codes[(codes >= 48) & (codes < 58)] = 48
+    return codes
+
+
+def run_hashes(codes: np.ndarray, lang: str) -> np.ndarray:
+    """A hash for the run that ends at each character of the text, different for each language."""
+    n = len(codes) - ORDER + 1
+    hashes = np.full(n, int.from_bytes(blake2b(lang.encode(), digest_size=8).digest(), "little"), np.uint64)
+    for i in range(ORDER):
+        hashes *= HASH_BASE
+        hashes += codes[i:i + n]
+    return hashes.view(np.int64)
+
+
+def measured_texts(docs: DataFrame) -> DataFrame:
+    """Every different text of each language with its ``MEASURES`` and the ``block`` it is stored in."""
+    schema = pa.schema([("lang", pa.string()), ("hash", pa.binary()), ("text", pa.string()), ("block", pa.int64()),
+                        *((m, pa.int64()) for m in MEASURES)])
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, room = 0, 0
+        for batch in batches:
+            texts, blocks = batch["text"].to_pylist(), []
+            for row, text in enumerate(texts):
+                if room <= 0:  # a new block is named after its first text
+                    block, room = int.from_bytes(batch["hash"][row].as_py()[:8], "little", signed=True), BLOCK_CHARS
+                room -= len(text)
+                blocks.append(block)
+            columns = dict(zip(MEASURES, zip(*map(measure, texts)))) if texts else dict.fromkeys(MEASURES, [])
+            yield to_batch({**{k: batch[k] for k in ("lang", "hash", "text")}, "block": blocks, **columns}, schema)
+
+    texts = docs.groupBy("lang", "hash").agg(F.first("text").alias("text"))
+    return texts.mapInArrow(measured, "lang string, hash binary, text string, block long, "
+                            + ", ".join(f"{m} long" for m in MEASURES))
+
+
+def block_runs(texts: DataFrame) -> DataFrame:
+    """``block, lang, run, key, texts``: the different runs of each block and how many of its texts have them."""
+    schema = pa.schema([("block", pa.int64()), ("lang", pa.string()), ("run", pa.string()), ("key", pa.int64()),
+                        ("texts", pa.int64())])
+
+    def counted(held: dict[str, list], block: int) -> Iterator[pa.RecordBatch]:
+        for lang, found in held.items():
+            keys, first, n = np.unique(np.concatenate([k for k, _ in found]), return_index=True, return_counts=True)
+            runs = np.concatenate([r for _, r in found])[first].view(f"<U{ORDER}").ravel()
+            for at in range(0, len(keys), 100_000):
+                part = slice(at, at + 100_000)
+                size = len(keys[part])
+                yield to_batch({"block": np.full(size, block), "lang": [lang] * size, "run": runs[part].tolist(),
+                                "key": keys[part], "texts": n[part]}, schema)
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, current, size = {}, None, 0
+        for batch in batches:
+            for block, lang, text in zip(*(batch[c].to_pylist() for c in ("block", "lang", "text"))):
+                if block != current or size > BLOCK_CHARS:
+                    yield from counted(held, current)
+                    held, current, size = {}, block, 0
+                codes = characters(text)
+                keys, first = np.unique(run_hashes(codes, lang), return_index=True)
+                windows = np.lib.stride_tricks.sliding_window_view(codes, ORDER) if len(keys) else codes[:0].reshape(0, ORDER)
+                held.setdefault(lang, []).append((keys, windows[first]))
+                size += len(keys)
+        yield from counted(held, current)
+
+    return texts.select("block", "lang", "text").mapInArrow(
+        listed, "block long, lang string, run string, key long, texts long")
+
+
+def discount(level: DataFrame) -> Column:
+    """What modified Kneser-Ney takes off a count ``n``: one amount each for 1, 2, and 3 or more."""
+    times = level.agg(*(F.count_if(F.col("n") == k).alias(f"n{k}") for k in range(1, 5))).first()
+    y = times[0] / (times[0] + 2 * times[1]) if times[0] and times[1] else 0.5
+    amounts = [min(max(k - (k + 1) * y * times[k] / times[k - 1], 0.05), k - 0.05) if times[k - 1] else 0.5 for k in (1, 2, 3)]
+    return F.when(F.col("n") < 1, 0.0).when(F.col("n") == 1, amounts[0]).when(F.col("n") == 2, amounts[1]).otherwise(amounts[2])
+
+
+def run_probabilities(counts: DataFrame) -> DataFrame:
+    """``lang, run, p``: the probability of each run's last character after the others.
+
+    ``counts``: ``lang, run, n``, with ``n`` 0 for runs that are asked for but teach nothing.
+    A character's neighbours are few, so no join or group here has a hot key.
+    """
+    levels = [counts]
+    for _ in range(ORDER - 1):  # a shorter run counts the different characters seen before it
+        levels.append(written(levels[-1].groupBy("lang", F.expr("substring(run, 2)").alias("run"))
+                              .agg(F.count_if(F.col("n") > 0).alias("n")), "quality_runs"))
+    shorter = levels[-1].groupBy("lang").agg((1 / F.count(F.lit(1))).alias("below")).withColumn("rest", F.lit(""))
+    for level in reversed(levels):
+        off = discount(level)
+        runs = level.select("lang", "run", "n", off.alias("off"), F.expr("substring(run, 2)").alias("rest"),
+                            F.expr("left(run, length(run) - 1)").alias("context"))
+        contexts = runs.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.sum("off").alias("left")).filter("total > 0")
+        p = F.coalesce((F.col("n") - F.col("off") + F.col("left") * F.col("below")) / F.col("total"), F.col("below"))
+        known = runs.join(contexts, ["lang", "context"], "left").join(shorter, ["lang", "rest"]).select("lang", "run", p.alias("p"))
+        shorter = known.select("lang", F.col("run").alias("rest"), F.col("p").alias("below"))
+    return known
+
+
 def language_bands(judged: DataFrame, band: float) -> DataFrame:
-    """``lang, low, high`` from the ``log_perplexity`` of each language's different texts (by ``hash``)."""
-    texts = judged.groupBy("lang", "hash").agg(F.first("log_perplexity").alias("log_perplexity"))
-    middle = texts.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"))
-    away = texts.join(F.broadcast(middle), "lang").withColumn("away", F.abs(F.col("log_perplexity") - F.col("middle")))
+    """``lang, low, high`` from the ``log_perplexity`` of each language's different texts."""
+    middle = judged.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("middle"))
+    away = judged.join(F.broadcast(middle), "lang").withColumn("away", F.abs(F.col("log_perplexity") - F.col("middle")))
     median = F.percentile_approx("away", 0.5, 10_000)
     own = away.groupBy("lang", "middle").agg(F.count(F.lit(1)).alias("n"), median.alias("own"))
     # The middle text itself is no deviation; among very few texts it would make the median 0.
@@ -162,30 +183,41 @@ def language_bands(judged: DataFrame, band: float) -> DataFrame:
         "lang", F.exp(F.col("middle") - band * spread).alias("low"), F.exp(F.col("middle") + band * spread).alias("high"))
 
 
-def judge_quality(docs: DataFrame, model: KneserNey | None = None, band: float = BAND) -> DataFrame:
-    """One row per document: ``doc_id``, the ``MEASURES``, ``base_failed``, ``kept``, ``perplexity``
-    and its language's ``low`` and ``high``."""
-    model = model or fit(docs)
-    schema = pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), ("hash", pa.binary()),
-                        *((m, pa.int64()) for m in MEASURES), ("log_perplexity", pa.float64())])
+def log_perplexities(texts: DataFrame) -> DataFrame:
+    """``lang, hash, log_perplexity`` of every stored text that isn't empty."""
+    asked = written(block_runs(texts), "quality_block_runs")
+    counts = written(asked.groupBy("lang", "run", "key").agg((F.sum("texts") - 1).alias("n")), "quality_runs")
+    known = (run_probabilities(counts.select("lang", "run", "n")).join(counts, ["lang", "run"])
+             .select("key", F.log("p").cast("float").alias("log_p")))
+    answers = asked.select("block", "key").join(known, "key").select("block", "key", "log_p")
+    schema = pa.schema([("lang", pa.string()), ("hash", pa.binary()), ("log_perplexity", pa.float64())])
+
+    def scored(stored: pa.Table, found: pa.Table) -> pa.Table:
+        keys, log_p = found["key"].to_numpy(), found["log_p"].to_numpy()
+        order = np.argsort(keys)
+        keys, log_p, means = keys[order], log_p[order], []
+        for lang, text in zip(stored["lang"].to_pylist(), stored["text"]):
+            at = np.searchsorted(keys, run_hashes(characters(text.as_py()), lang))
+            means.append(-float(log_p[at].mean(dtype=np.float64)))
+        return pa.table([stored["lang"], stored["hash"], pa.array(means, pa.float64())], schema=schema)
+
+    return (texts.filter("text <> ''").select("block", "lang", "hash", "text").groupBy("block")
+            .cogroup(answers.groupBy("block")).applyInArrow(scored, "lang string, hash binary, log_perplexity double"))
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["text"].to_pylist()
-            runs = [runs_of_symbols(x.encode()) for x in texts]
-            means = [-float(model.log_probability(x).mean(dtype=np.float64)) if len(x) else None for x in runs]
-            columns = dict(zip(MEASURES, zip(*map(measure, texts)))) if texts else dict.fromkeys(MEASURES, [])
-            yield to_batch({**{k: batch[k] for k in ("doc_id", "lang", "hash")}, "log_perplexity": means, **columns}, schema)
 
+def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
+    """One row per document: ``doc_id``, the ``MEASURES``, ``base_failed``, ``kept``, ``perplexity``
+    and its language's ``low`` and ``high``."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("lang"),
                        F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", content_hash(F.col("text")))
-    out = f"doc_id long, lang string, hash binary, {', '.join(f'{m} long' for m in MEASURES)}, log_perplexity double"
-    judged = written(rows.mapInArrow(scored, out), "quality_measures")
+    texts = written(measured_texts(rows), "quality_texts")
+    judged = written(texts.drop("text", "block").join(log_perplexities(texts), ["lang", "hash"], "left"), "quality_measures")
     bands = language_bands(judged.filter(F.col("n_words") >= MIN_WORDS), band)
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return (judged.join(bands, "lang", "left").withColumn("perplexity", F.exp("log_perplexity"))
-            .withColumn("base_failed", base_failed)
-            .select("doc_id", *MEASURES, "base_failed",
-                    (~F.col("base_failed") & F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(False)))
-                    .alias("kept"), "perplexity", "low", "high"))
+    verdicts = judged.join(F.broadcast(bands), "lang", "left").withColumn("perplexity", F.exp("log_perplexity")).withColumn(
+        "base_failed", base_failed).select(
+        "lang", "hash", *MEASURES, "base_failed",
+        (~F.col("base_failed") & F.coalesce(F.col("perplexity").between(F.col("low"), F.col("high")), F.lit(False))).alias("kept"),
+        "perplexity", "low", "high")
+    return rows.select("doc_id", "lang", "hash").join(verdicts, ["lang", "hash"]).drop("lang", "hash")
