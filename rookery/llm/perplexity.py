@@ -5,8 +5,8 @@ Kneser-Ney model with joins and aggregations, one length of run after the other.
 number of *further* texts that have it, so no text vouches for itself, and garbled text stays unlikely however
 often it repeats itself. Copies of a text count once.
 
-The model grows with the corpus and is never gathered in one place. Texts are stored in blocks of about
-``BLOCK_CHARS`` characters; each block asks for its different runs once, and gets them back as a sorted
+The model grows with the corpus and is never gathered in one place. Texts are stored, compressed, in blocks of about
+``BLOCK_CHARS`` characters and stay there; each block asks for its different runs once, and gets them back as a sorted
 array of 64-bit hashes with their log probabilities, in which its texts are looked up by binary search.
 
 A document fails if its perplexity lies outside its language's band: too high for garbled text, too
@@ -22,20 +22,23 @@ gives no rows.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rookery.llm.blocks import BUCKET_BYTES
 from rookery.llm.common import to_batch
 from rookery.llm.exact_copies import content_hash
-from rookery.session import written
+from rookery.session import work_path, written
 
-ORDER = 5
+ORDER = 4
 BLOCK_CHARS = 8_000_000
 BAND = 8.0
 FEW_TEXTS = 20
@@ -85,26 +88,43 @@ def run_hashes(codes: np.ndarray, lang: str) -> np.ndarray:
     return hashes.view(np.int64)
 
 
-def measured_texts(docs: DataFrame) -> DataFrame:
-    """Every different text of each language with its ``MEASURES`` and the ``block`` it is stored in."""
-    schema = pa.schema([("lang", pa.string()), ("hash", pa.binary()), ("text", pa.string()), ("block", pa.int64()),
-                        *((m, pa.int64()) for m in MEASURES)])
+def stored_texts(rows: DataFrame) -> DataFrame:
+    """``block, lang, hash, size, text``: every different text of each language, compressed, in buckets by ``block``.
 
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, room = 0, 0
+    ``rows``: ``lang, hash, text``, copies included.
+    """
+    packed = pa.schema([("lang", pa.string()), ("hash", pa.binary()), ("size", pa.int64()), ("text", pa.binary())])
+    placed = packed.insert(0, pa.field("block", pa.int64()))
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [x.encode() for x in batch["text"].to_pylist()]
+            yield to_batch({"lang": batch["lang"], "hash": batch["hash"], "size": list(map(len, texts)),
+                            "text": [pa.compress(x, "zstd", asbytes=True) for x in texts]}, packed)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, first = 0, TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts, blocks = batch["text"].to_pylist(), []
-            for row, text in enumerate(texts):
-                if room <= 0:  # a new block is named after its first text
-                    block, room = int.from_bytes(batch["hash"][row].as_py()[:8], "little", signed=True), BLOCK_CHARS
-                room -= len(text)
-                blocks.append(block)
-            columns = dict(zip(MEASURES, zip(*map(measure, texts)))) if texts else dict.fromkeys(MEASURES, [])
-            yield to_batch({**{k: batch[k] for k in ("lang", "hash", "text")}, "block": blocks, **columns}, schema)
+            ends = before + np.cumsum(batch["size"].to_numpy())
+            yield to_batch({"block": first + ends // BLOCK_CHARS, **{k: batch[k] for k in packed.names}}, placed)
+            before = int(ends[-1]) if len(ends) else before
+
+    spark, name = rows.sparkSession, f"quality_texts_{uuid.uuid4().hex}"
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # With fewer buckets than shuffle partitions, Spark would rather shuffle the text than group it by bucket.
+    partitions = (spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+                  or spark.conf.get("spark.sql.shuffle.partitions"))
+    columns = "lang string, hash binary, size long, text binary"
+    texts = (rows.select("lang", "hash", "text").mapInArrow(compress, columns)
+             .groupBy("lang", "hash").agg(F.first("size").alias("size"), F.first("text").alias("text")))
+    (texts.mapInArrow(place, f"block long, {columns}").write
+     .bucketBy(max(int(partitions), size // BUCKET_BYTES), "block").sortBy("block")
+     .option("path", work_path(spark, "quality_texts")).saveAsTable(name))
+    return spark.table(name)
+
 
-    texts = docs.groupBy("lang", "hash").agg(F.first("text").alias("text"))
-    return texts.mapInArrow(measured, "lang string, hash binary, text string, block long, "
-                            + ", ".join(f"{m} long" for m in MEASURES))
+def unpacked(size: int, text: bytes) -> str:
+    return pa.decompress(text, size, "zstd", asbytes=True).decode() if size else ""
 
 
 def block_runs(texts: DataFrame) -> DataFrame:
@@ -125,18 +145,18 @@ def block_runs(texts: DataFrame) -> DataFrame:
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, current, size = {}, None, 0
         for batch in batches:
-            for block, lang, text in zip(*(batch[c].to_pylist() for c in ("block", "lang", "text"))):
+            for block, lang, length, text in zip(*(batch[c].to_pylist() for c in ("block", "lang", "size", "text"))):
                 if block != current or size > BLOCK_CHARS:
                     yield from counted(held, current)
                     held, current, size = {}, block, 0
-                codes = characters(text)
+                codes = characters(unpacked(length, text))
                 keys, first = np.unique(run_hashes(codes, lang), return_index=True)
                 windows = np.lib.stride_tricks.sliding_window_view(codes, ORDER) if len(keys) else codes[:0].reshape(0, ORDER)
                 held.setdefault(lang, []).append((keys, windows[first]))
                 size += len(keys)
         yield from counted(held, current)
 
-    return texts.select("block", "lang", "text").mapInArrow(
+    return texts.select("block", "lang", "size", "text").mapInArrow(
         listed, "block long, lang string, run string, key long, texts long")
 
 
@@ -149,25 +169,25 @@ def discount(level: DataFrame) -> Column:
 
 
 def run_probabilities(counts: DataFrame) -> DataFrame:
-    """``lang, run, p``: the probability of each run's last character after the others.
+    """``key, p``: the probability of each run's last character after the others.
 
-    ``counts``: ``lang, run, n``, with ``n`` 0 for runs that are asked for but teach nothing.
+    ``counts``: ``lang, run, key, n``, with ``n`` 0 for runs that are asked for but teach nothing.
     A character's neighbours are few, so no join or group here has a hot key.
     """
     levels = [counts]
     for _ in range(ORDER - 1):  # a shorter run counts the different characters seen before it
         levels.append(written(levels[-1].groupBy("lang", F.expr("substring(run, 2)").alias("run"))
-                              .agg(F.count_if(F.col("n") > 0).alias("n")), "quality_runs"))
+                              .agg(F.max("key").alias("key"), F.count_if(F.col("n") > 0).alias("n")), "quality_runs"))
     shorter = levels[-1].groupBy("lang").agg((1 / F.count(F.lit(1))).alias("below")).withColumn("rest", F.lit(""))
     for level in reversed(levels):
         off = discount(level)
-        runs = level.select("lang", "run", "n", off.alias("off"), F.expr("substring(run, 2)").alias("rest"),
+        runs = level.select("lang", "run", "key", "n", off.alias("off"), F.expr("substring(run, 2)").alias("rest"),
                             F.expr("left(run, length(run) - 1)").alias("context"))
         contexts = runs.groupBy("lang", "context").agg(F.sum("n").alias("total"), F.sum("off").alias("left")).filter("total > 0")
         p = F.coalesce((F.col("n") - F.col("off") + F.col("left") * F.col("below")) / F.col("total"), F.col("below"))
-        known = runs.join(contexts, ["lang", "context"], "left").join(shorter, ["lang", "rest"]).select("lang", "run", p.alias("p"))
+        known = runs.join(contexts, ["lang", "context"], "left").join(shorter, ["lang", "rest"]).select("lang", "run", "key", p.alias("p"))
         shorter = known.select("lang", F.col("run").alias("rest"), F.col("p").alias("below"))
-    return known
+    return known.select("key", "p")
 
 
 def language_bands(judged: DataFrame, band: float) -> DataFrame:
@@ -183,26 +203,27 @@ def language_bands(judged: DataFrame, band: float) -> DataFrame:
         "lang", F.exp(F.col("middle") - band * spread).alias("low"), F.exp(F.col("middle") + band * spread).alias("high"))
 
 
-def log_perplexities(texts: DataFrame) -> DataFrame:
-    """``lang, hash, log_perplexity`` of every stored text that isn't empty."""
+def measured_texts(texts: DataFrame) -> DataFrame:
+    """``lang, hash``, the ``MEASURES`` and ``log_perplexity`` (empty text: null) of every stored text."""
     asked = written(block_runs(texts), "quality_block_runs")
     counts = written(asked.groupBy("lang", "run", "key").agg((F.sum("texts") - 1).alias("n")), "quality_runs")
-    known = (run_probabilities(counts.select("lang", "run", "n")).join(counts, ["lang", "run"])
-             .select("key", F.log("p").cast("float").alias("log_p")))
+    known = run_probabilities(counts).select("key", F.log("p").cast("float").alias("log_p"))
     answers = asked.select("block", "key").join(known, "key").select("block", "key", "log_p")
-    schema = pa.schema([("lang", pa.string()), ("hash", pa.binary()), ("log_perplexity", pa.float64())])
+    schema = pa.schema([("lang", pa.string()), ("hash", pa.binary()), *((m, pa.int64()) for m in MEASURES),
+                        ("log_perplexity", pa.float64())])
 
     def scored(stored: pa.Table, found: pa.Table) -> pa.Table:
         keys, log_p = found["key"].to_numpy(), found["log_p"].to_numpy()
         order = np.argsort(keys)
-        keys, log_p, means = keys[order], log_p[order], []
-        for lang, text in zip(stored["lang"].to_pylist(), stored["text"]):
-            at = np.searchsorted(keys, run_hashes(characters(text.as_py()), lang))
-            means.append(-float(log_p[at].mean(dtype=np.float64)))
-        return pa.table([stored["lang"], stored["hash"], pa.array(means, pa.float64())], schema=schema)
+        keys, log_p, rows = keys[order], log_p[order], []
+        for lang, size, packed in zip(stored["lang"].to_pylist(), stored["size"].to_pylist(), stored["text"]):
+            text = unpacked(size, packed.as_py())
+            at = np.searchsorted(keys, run_hashes(characters(text), lang))
+            rows.append((*measure(text), -float(log_p[at].mean(dtype=np.float64)) if len(at) else None))
+        return pa.table([stored["lang"], stored["hash"], *zip(*rows)], schema=schema)
 
-    return (texts.filter("text <> ''").select("block", "lang", "hash", "text").groupBy("block")
-            .cogroup(answers.groupBy("block")).applyInArrow(scored, "lang string, hash binary, log_perplexity double"))
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        scored, f"lang string, hash binary, {', '.join(f'{m} long' for m in MEASURES)}, log_perplexity double")
 
 
 def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
@@ -210,8 +231,7 @@ def judge_quality(docs: DataFrame, band: float = BAND) -> DataFrame:
     and its language's ``low`` and ``high``."""
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("lang"),
                        F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", content_hash(F.col("text")))
-    texts = written(measured_texts(rows), "quality_texts")
-    judged = written(texts.drop("text", "block").join(log_perplexities(texts), ["lang", "hash"], "left"), "quality_measures")
+    judged = written(measured_texts(stored_texts(rows)), "quality_measures")
     bands = language_bands(judged.filter(F.col("n_words") >= MIN_WORDS), band)
     base_failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
