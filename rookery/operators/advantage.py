@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from rookery.functions import chess
 from rookery.operators.reports import _with_tier
+from rookery.session import written
+
+#: Below this sum of squares a group has no spread to speak of.
+LEAST_SPREAD = 0.000001
 
 
 def _solve_bonus(gaps: np.ndarray, counts: np.ndarray, score: float) -> float | None:
@@ -62,3 +66,30 @@ def color_swapped_pairs(games: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), F.sum("games").alias("games"), F.avg("score").alias("score"))
     return pairs.filter("orders = 2").groupBy("time_category").agg(
         F.count(F.lit(1)).alias("pairs"), F.sum("games").alias("games"), F.avg(F.col("score") - 0.5).alias("white_edge"))
+
+
+def white_edge(enriched: DataFrame, tiers: DataFrame) -> DataFrame:
+    """White's mean score above what the ratings predict, per skill tier and time category, with its standard error.
+
+    Games of one player are not independent, so residuals are multiplied over all pairs of games that share a player. No
+    pair of games is formed for that: the squared sums of each player's residuals hold every such pair once, or twice if
+    both players are the same, and the squared sums of each pair of players take the surplus away.
+    """
+    group = ["tier_label", "time_category"]
+    excess = F.col("white_win") + 0.5 * F.col("draw") - 1 / (1 + F.pow(F.lit(10.0), (F.col("black_elo") - F.col("white_elo")) / 400))
+    met = (enriched.filter((F.col("white") != F.col("black")) & F.col("black_elo").isNotNull())
+           .groupBy("elo_bracket", "time_category", F.least("white", "black").alias("one"), F.greatest("white", "black").alias("other"))
+           .agg(F.count(F.lit(1)).alias("games"), F.sum(excess).alias("excess")))
+    nobody = F.lit(None).cast("string")
+    shared = F.explode(F.array(F.struct(F.col("one").alias("one"), nobody.alias("other")),
+                               F.struct(F.col("other").alias("one"), nobody.alias("other")), F.struct("one", "other")))
+    sums = written(_with_tier(met, tiers, "elo_bracket").select(*group, "games", "excess", shared.alias("shared"))
+                   .groupBy(*group, "shared").agg(F.sum("games").alias("games"), F.sum("excess").alias("excess")), "player_residuals")
+    pair = F.col("shared.other").isNotNull()
+    edges = sums.filter(pair).groupBy(F.col("tier_label").alias("tier"), F.col("time_category").alias("pace")).agg(F.sum("games").alias("all_games"), (F.sum("excess") / F.sum("games")).alias("edge"))
+    same = F.expr("tier_label <=> tier AND time_category <=> pace")
+    square = F.pow(F.col("excess") - F.col("games") * F.col("edge"), F.lit(2.0))
+    spread = F.sum(F.when(pair, -square).otherwise(square))
+    return (sums.join(edges, same).groupBy(*group, "all_games", "edge").agg(spread.alias("spread"))
+            .select(*group, F.col("all_games").alias("games"), "edge",
+                    F.when(F.col("spread") >= LEAST_SPREAD, F.sqrt("spread") / F.col("all_games")).alias("standard_error")))

@@ -7,6 +7,7 @@ import pytest
 
 from rookery.functions import chess
 from rookery.operators.advantage import color_swapped_pairs
+from rookery.operators.games import enrich
 from rookery.plans import advantage, games, quality
 from rookery.sources import tables
 
@@ -52,3 +53,21 @@ def test_color_swapped_pairs(spark, sf01):
     pace = chess.time_category(chess.base_seconds("time_control"))
     real = quality.deduplicated_games(spark, sf01).select("white", "black", "result", pace).collect()
     assert {r.time_category: tuple(r)[1:] for r in advantage.color_swapped_pairs(spark, sf01).collect()} == edges(map(tuple, real))
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_standard_errors_multiply_all_games_that_share_a_player(spark, which):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], which)
+    tiers, groups = tables.rating_tiers(spark, folder).collect(), defaultdict(list)
+    for g in enrich(quality.deduplicated_games(spark, folder)).collect():
+        if g.black_elo is not None and None not in (g.white, g.black) and g.white != g.black:
+            label = next((t.tier_label for t in tiers if t.tier_min <= g.elo_bracket < t.tier_max), None)
+            expected = 1 / (1 + 10 ** ((g.black_elo - g.white_elo) / 400))
+            groups[label, g.time_category].append((g.white_win + g.draw / 2 - expected, {g.white, g.black}))
+    found = {(r.tier_label, r.time_category): r for r in advantage.white_edge_standard_errors(spark, folder).collect()}
+    assert found.keys() == groups.keys()
+    for key, played in groups.items():
+        edge = sum(x for x, _ in played) / len(played)
+        q = sum((x - edge) * (y - edge) for x, a in played for y, b in played if a & b)
+        assert (found[key].games, found[key].edge) == (len(played), pytest.approx(edge, abs=1e-12))
+        assert found[key].standard_error == (pytest.approx(q ** 0.5 / len(played)) if q >= 1e-6 else None)
