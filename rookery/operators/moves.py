@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rookery.functions.moves import plain_move
 from rookery.operators.games import GAME_KEY
+from rookery.session import written
 
 #: Evaluations compare as decimal numbers of this type.
 PAWNS = "decimal(20,6)"
@@ -74,3 +75,25 @@ def blunders_by_clock(games: DataFrame, threshold: float = 2.0) -> DataFrame:
     return (moves.groupBy("time_category", F.when(white, "white").otherwise("black").alias("side"), tenth.alias("clock_tenth"))
             .agg(F.count(F.lit(1)).alias("moves"), F.count_if(loss >= F.lit(Decimal(str(threshold)))).alias("blunders"))
             .withColumn("blunder_rate", F.col("blunders") / F.col("moves")))
+
+
+def opening_novelties(games: DataFrame) -> DataFrame:
+    """Where each game leaves known play: its first half-move after which no earlier game had gone the same way.
+
+    ``followers`` counts the later games that went the same way up to there. Games without a date, a time or a move are left
+    out. Every beginning of a game is known by a 128-bit hash. It is first reduced to the time when it was first played; only
+    games of that time are then matched with it, so popular beginnings don't gather in one task.
+    """
+    moves = F.transform("moves", lambda m: plain_move(m["move"]))
+    played = written(games.filter("utc_date IS NOT NULL AND utc_time IS NOT NULL AND size(moves) > 0")
+                     .select(*GAME_KEY, F.struct("utc_date", "utc_time").alias("at"), moves.alias("moves")), "dated_games")
+    beginnings = F.transform(F.sequence(F.lit(1), F.size("moves")), lambda n: F.struct(
+        n.alias("ply"), F.unhex(F.md5(F.array_join(F.slice("moves", F.lit(1), n), " "))).alias("way")))
+    ways = played.select(*GAME_KEY, "at", F.explode(beginnings).alias("_b")).select(*GAME_KEY, "at", "_b.*")
+    first = (ways.groupBy("way", "ply", "at").agg(F.count(F.lit(1)).alias("games"))
+             .groupBy("way", "ply").agg(F.min(F.struct("at", "games")).alias("first"), F.sum("games").alias("games"))
+             .select("way", "ply", "first.at", (F.col("games") - F.col("first.games")).alias("followers")))
+    new = (ways.join(first, ["way", "ply", "at"]).groupBy(*GAME_KEY)
+           .agg(F.min(F.struct("ply", "followers")).alias("new")))
+    return played.join(new, GAME_KEY, "left").select(
+        *GAME_KEY, F.col("new.ply").alias("novelty_ply"), F.get("moves", F.col("new.ply") - 1).alias("novelty_move"), "new.followers")

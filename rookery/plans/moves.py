@@ -34,3 +34,9 @@ def time_trouble_outcomes(spark: SparkSession, data_dir: str, share: float = 0.1
 
 def blunders_by_clock(spark: SparkSession, data_dir: str, threshold: float = 2.0) -> DataFrame:
     return M.blunders_by_clock(games_with_moves(spark, data_dir), threshold)
+
+
+def opening_novelties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each game's first new half-move, whatever its result."""
+    games = G.parse_games_with_movetext(common.lines(spark, data_dir))
+    return M.opening_novelties(games.withColumn("moves", half_moves("movetext")))

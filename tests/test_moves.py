@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rookery.functions.moves import half_moves
+from rookery.operators import moves as operators
 from rookery.plans import games, moves
 
 RESULTS = {"1-0", "0-1", "1/2-1/2", "*"}
@@ -96,3 +97,36 @@ def test_time_trouble_and_blunders(spark, played):
     assert want and rows(moves.time_trouble_outcomes(spark, folder), "time_category", "white_short", "black_short") == want
     want = {key: (len(b), sum(b), pytest.approx(sum(b) / len(b))) for key, b in judged.items()}
     assert want and rows(moves.blunders_by_clock(spark, folder), "time_category", "side", "clock_tenth") == want
+
+
+def brute_novelties(played):
+    """``played``: key to (time, moves)."""
+    found, times = {}, defaultdict(list)
+    for at, moves in played.values():
+        for n in range(1, len(moves) + 1):
+            times[tuple(moves[:n])].append(at)
+    for key, (at, moves) in played.items():
+        found[key] = (None, None, None)
+        for n in range(1, len(moves) + 1):
+            same = times[tuple(moves[:n])]
+            if min(same) == at:
+                found[key] = (n, moves[n - 1], sum(other > at for other in same))
+                break
+    return found
+
+
+def test_opening_novelties(spark, odd):
+    # Made-up games: a copy, a later game that leaves it after two half-moves, one that stops early, and one without a date.
+    made = [(1, 1, "2026.03.01", "10:00:00", "1. e4 e5! 2. Nf3 1-0"), (2, 1, "2026.03.01", "10:00:00", "1. e4 e5 2. Nf3 1-0"),
+            (1, 9, "2026.03.01", "11:00:00", "1. e4 e5 2. d4?! *"), (1, 20, "2026.03.02", "09:00:00", "1. e4 e5 0-1"),
+            (1, 30, None, "09:00:00", "1. a3 0-1"), (1, 40, "2026.03.02", "09:00:00", "1-0")]
+    table = spark.createDataFrame(made, "archive_id long, first_line_no long, utc_date string, utc_time string, movetext string")
+    got = operators.opening_novelties(table.withColumn("moves", half_moves("movetext"))).collect()
+    assert {tuple(r) for r in got} == {(1, 1, 1, "e4", 2), (2, 1, 1, "e4", 2), (1, 9, 3, "d4", 0), (1, 20, None, None, None)}
+    lines = defaultdict(dict)
+    for r in moves.game_moves(spark, odd).collect():
+        lines[r.archive_id, r.first_line_no][r.ply] = r.move.rstrip("!?")
+    dated = {(g.archive_id, g.first_line_no): ((g.utc_date, g.utc_time), [m for _, m in sorted(lines[g.archive_id, g.first_line_no].items())])
+             for g in games.archive_games(spark, odd).filter("utc_date IS NOT NULL AND utc_time IS NOT NULL").collect()}
+    expected = brute_novelties({key: game for key, game in dated.items() if game[1]})
+    assert {(r.archive_id, r.first_line_no): tuple(r)[2:] for r in moves.opening_novelties(spark, odd).collect()} == expected
