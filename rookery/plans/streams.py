@@ -6,13 +6,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rookery.session import work_path
+from rookery.sources.tables import table_path
 from rookery.streaming import feed as S
 
-FEED_TABLE_FILE = "feed_records.parquet"
-
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.feed_stream(spark, data_dir, file_glob=FEED_TABLE_FILE)
+    """The feed table as a stream, be it one file or a folder of files with any names.
+
+    The path is a pattern, as streams take a path without one to be a folder.
+    """
+    return S.feed_stream(spark, table_path(data_dir, "feed_record[s]"), file_glob="*")
 
 
 def feed_game_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

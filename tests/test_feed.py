@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rookery.operators import feed as FD
+from rookery.plans import streams
 from rookery.sources import tables
 from rookery.streaming import feed as S
 from tests import brute
@@ -116,3 +117,23 @@ def test_time_category_totals_ignore_replays(spark, odd):
                           & chess.is_finished("result"))
              .groupBy(chess.time_category(chess.base_seconds("time_control")).alias("c")).count())
     assert got == {r.c: r["count"] for r in batch.collect()}
+
+
+@pytest.fixture
+def feed_folder(tmp_path):
+    """The invented games of three feed records, stored as a table of two files."""
+    from datetime import datetime
+    game = ('[Event "Rated Blitz game"]\n[Site "{}"]\n[Result "1-0"]\n[UTCDate "2026.03.01"]\n[UTCTime "10:05:00"]\n'
+            '[WhiteElo "1500"]\n[TimeControl "180+0"]\n\n1. e4 1-0')
+    folder = tmp_path / "feed_records.parquet"
+    folder.mkdir()
+    for name, offsets in (("part-0", [1, 2]), ("part-1", [2, 3])):
+        table = pa.table({"feed_offset": offsets, "received_at": [datetime(2026, 3, 1, 11)] * 2,
+                          "pgn": [game.format(n) for n in offsets]})
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(tmp_path)
+
+
+def test_ingest_reads_a_feed_of_many_files(spark, feed_folder):
+    rows = streams.feed_game_ingest(spark, feed_folder).collect()
+    assert sorted((r.feed_offset, r.site) for r in rows) == [(1, "1"), (2, "2"), (3, "3")]
