@@ -137,3 +137,8 @@ def feed_folder(tmp_path):
 def test_ingest_reads_a_feed_of_many_files(spark, feed_folder):
     rows = streams.feed_game_ingest(spark, feed_folder).collect()
     assert sorted((r.feed_offset, r.site) for r in rows) == [(1, "1"), (2, "2"), (3, "3")]
+
+
+def test_hourly_outcomes_read_a_feed_of_many_files(spark, feed_folder):
+    rows = streams.feed_hourly_outcomes(spark, feed_folder).collect()
+    assert [(r.games, r.white_wins, r.black_wins, r.draws) for r in rows] == [(3, 3, 0, 0)]
