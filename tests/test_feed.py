@@ -142,3 +142,8 @@ def test_ingest_reads_a_feed_of_many_files(spark, feed_folder):
 def test_hourly_outcomes_read_a_feed_of_many_files(spark, feed_folder):
     rows = streams.feed_hourly_outcomes(spark, feed_folder).collect()
     assert [(r.games, r.white_wins, r.black_wins, r.draws) for r in rows] == [(3, 3, 0, 0)]
+
+
+def test_time_category_outcomes_read_a_feed_of_many_files(spark, feed_folder):
+    rows = streams.feed_time_category_outcomes(spark, feed_folder).collect()
+    assert [(r.time_category, r.total_games, float(r.white_win_pct)) for r in rows] == [("Blitz", 3, 100.0)]
