@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.functions.chess import RESULT_TOKENS, _col
+from rookery.functions.text import WHITESPACE
 
 COMMENT = r"\{[^}]*(?:\}|$)"
 _RESULT = "|".join(token.replace("*", r"\*") for token in RESULT_TOKENS)
 #: A result, with or without a move number in front, or a move number; both only at the start of a token.
 _NO_MOVE = rf"(?<!\S)(?:[0-9]+\.+)?(?:{_RESULT})(?!\S)|(?<!\S)[0-9]+\.+"
-_MOVE_AND_COMMENTS = rf"([^\s{{]+)((?:\s*{COMMENT})*)"
+_MOVE_AND_COMMENTS = rf"[^\s{{]+(?:\s*{COMMENT})*"
 
 
 def half_moves(movetext: Column | str) -> Column:
@@ -24,17 +25,32 @@ def half_moves(movetext: Column | str) -> Column:
     # Comments match first and are put back; what matches outside them is left out.
     moves_only = F.regexp_replace(apart, f"({COMMENT})|{_NO_MOVE}", "$1")
     moves_only = F.regexp_replace(moves_only, rf"^(?:\s*{COMMENT})+", "")  # notes before the first half-move
-    pairs = F.arrays_zip(F.regexp_extract_all(moves_only, F.lit(_MOVE_AND_COMMENTS), F.lit(1)).alias("move"),
-                         F.regexp_extract_all(moves_only, F.lit(_MOVE_AND_COMMENTS), F.lit(2)).alias("notes"))
+    found = F.regexp_extract_all(moves_only, F.lit(_MOVE_AND_COMMENTS), F.lit(0))
 
-    def described(pair: Column) -> Column:
-        clock = r"(?s).*\[%clk ([0-9]+):([0-9]{2}):([0-9]{2})\]"
-        hours, minutes, seconds = (F.regexp_extract(pair["notes"], clock, i).try_cast("int") for i in (1, 2, 3))
-        value = F.regexp_extract(pair["notes"], r"(?s).*\[%eval ([+-]?[0-9]+(?:\.[0-9]+)?)\]", 1)
-        return F.struct(pair["move"].alias("move"), (hours.cast("long") * 3600 + minutes * 60 + seconds).try_cast("int").alias("clock_seconds"),
-                        value.try_cast("double").alias("eval"))
+    def read(part: Column) -> Column:
+        """Patterns start with ``^``, or they would be tried again from every character of a note that lacks a value."""
+        return F.struct(F.rtrim(F.substring_index(part, " ", 1), F.lit(WHITESPACE)).alias("move"),
+                        F.regexp_extract(part, r"(?s)^.*\[%clk ([0-9]+:[0-9]{2}:[0-9]{2})\]", 1).alias("clock"),
+                        F.regexp_extract(part, r"(?s)^.*\[%eval ([+-]?[0-9]+(?:\.[0-9]+)?)\]", 1).alias("value"))
 
-    return F.transform(pairs, described)
+    def described(half_move: Column) -> Column:
+        clock, value = half_move["clock"], half_move["value"]
+        hours, minutes, seconds = (text.try_cast("int") for text in (
+            F.substring_index(clock, ":", 1), F.substring(clock, -5, 2), F.substring(clock, -2, 2)))
+        return F.struct(half_move["move"].alias("move"),
+                        (hours.cast("long") * 3600 + minutes * 60 + seconds).try_cast("int").alias("clock_seconds"),
+                        F.when(value != "", value.try_cast("double")).alias("eval"))
+
+    return F.transform(F.transform(found, read), described)
+
+
+def with_half_moves(games: DataFrame) -> DataFrame:
+    """Add ``moves``, the :func:`half_moves` of each game's ``movetext``.
+
+    Spark copies a plain column's expression to every place that uses it, even into steps that run once per half-move. The
+    result of ``explode`` is never copied, so each movetext is read once.
+    """
+    return games.select("*", F.explode(F.array(half_moves("movetext"))).alias("moves"))
 
 
 def plain_move(move: Column) -> Column:

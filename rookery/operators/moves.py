@@ -1,6 +1,6 @@
 """Studies of half-moves: openings as they were played, time trouble and blunders.
 
-Every operator takes enriched games with the column ``moves`` (see :func:`rookery.functions.moves.half_moves`). A game's moves stay
+Every operator takes enriched games with the column ``moves`` (see :func:`rookery.functions.moves.with_half_moves`). A game's moves stay
 in its row until they are counted, so no step joins moves to games.
 """
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookery.functions.moves import half_moves
+from rookery.functions.moves import with_half_moves
 from rookery.operators import games as G
 from rookery.operators import moves as M
 from rookery.plans import common
@@ -13,12 +13,12 @@ from rookery.session import work_path
 
 def games_with_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched games with their ``moves``, from one reading of the archive lines."""
-    return G.enrich(G.parse_games_with_movetext(common.lines(spark, data_dir))).withColumn("moves", half_moves("movetext"))
+    return with_half_moves(G.enrich(G.parse_games_with_movetext(common.lines(spark, data_dir))))
 
 
 def game_moves(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write every half-move of every game, with clock and evaluation, as a table and return it."""
-    games = G.assemble_games(common.lines(spark, data_dir)).select(*G.GAME_KEY, half_moves("movetext").alias("moves"))
+    games = with_half_moves(G.assemble_games(common.lines(spark, data_dir)))
     out = path or work_path(spark, "game_moves")
     M.game_moves(games).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -38,5 +38,4 @@ def blunders_by_clock(spark: SparkSession, data_dir: str, threshold: float = 2.0
 
 def opening_novelties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's first new half-move, whatever its result."""
-    games = G.parse_games_with_movetext(common.lines(spark, data_dir))
-    return M.opening_novelties(games.withColumn("moves", half_moves("movetext")))
+    return M.opening_novelties(with_half_moves(G.parse_games_with_movetext(common.lines(spark, data_dir))))

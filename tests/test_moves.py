@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from rookery.functions.moves import half_moves
+from rookery.functions.moves import half_moves, with_half_moves
 from rookery.operators import moves as operators
 from rookery.plans import games, moves
 
@@ -130,3 +130,13 @@ def test_opening_novelties(spark, odd):
              for g in games.archive_games(spark, odd).filter("utc_date IS NOT NULL AND utc_time IS NOT NULL").collect()}
     expected = brute_novelties({key: game for key, game in dated.items() if game[1]})
     assert {(r.archive_id, r.first_line_no): tuple(r)[2:] for r in moves.opening_novelties(spark, odd).collect()} == expected
+
+
+def readings(df):
+    return df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(")
+
+
+def test_game_moves_reads_each_movetext_once(spark):
+    table = with_half_moves(spark.createDataFrame([(1, 1, "1. e4 e5")], "archive_id long, first_line_no long, movetext string"))
+    found = operators.game_moves(table)
+    assert [r.move for r in found.collect()] == ["e4", "e5"] and readings(found) == 1
