@@ -30,12 +30,16 @@ BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, co
 
 
 def landing_stream(spark: SparkSession, landing_dir: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """New files, oldest first. A batch takes up to ``max_files_per_trigger`` of them, or as many as have
+    ``max_bytes_per_trigger`` together, but at least one. Every batch costs several jobs, so small files should share one."""
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "*.pgn*"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.load(landing_dir).select("path", "modificationTime")
 
 
@@ -61,7 +65,8 @@ def start_landing_ingest(stream: DataFrame, catalog: Callable[[], DataFrame], ou
                  .join(named, "_file")
                  .select("archive_id", "line_no", "raw"))
         games = G.parse_games(lines).join(named.drop("_file"), "archive_id")
-        (games.select(*LANDED_GAME_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # An archive's games go to one task for each million lines, or every task would write a file for every archive.
+        (games.select(*LANDED_GAME_COLUMNS).repartition("archive_id", F.shiftright("first_line_no", 20)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("archive_id").parquet(out_path))
 
     def retry() -> None:

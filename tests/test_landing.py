@@ -47,3 +47,17 @@ def test_a_replayed_batch_repeats_no_game(spark, tmp_path):
     (tmp_path / "checkpoint" / "commits" / ".0.crc").unlink()
     rows.append((str(tmp_path / "landing" / "a.pgn"), 1, "a.pgn", None))
     assert run() == 1 and run() == 1
+
+
+def test_small_files_share_a_batch_and_each_archive_gets_one_file(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    names = ["a.pgn", "b.pgn", "c.pgn"]
+    for name in names:
+        (tmp_path / "landing" / name).write_text(GAME.format(name[0]) * 20)
+    rows = [(str(tmp_path / "landing" / name), i, name, None) for i, name in enumerate(names)]
+    catalog = lambda: spark.createDataFrame(rows, "file_path STRING, archive_id LONG, path STRING, landed_at TIMESTAMP")
+    stream = landing.landing_stream(spark, str(tmp_path / "landing"), max_bytes_per_trigger=1 << 20)
+    landing.start_landing_ingest(stream, catalog, str(tmp_path / "games"), str(tmp_path / "checkpoint")).awaitTermination()
+    assert landing.landed_games(spark, str(tmp_path / "games")).count() == 60
+    assert [p.name for p in (tmp_path / "checkpoint" / "commits").glob("[0-9]*")] == ["0"]
+    assert all(len(list((tmp_path / "games" / f"archive_id={i}").glob("*.parquet"))) == 1 for i in range(3))
