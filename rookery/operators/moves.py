@@ -77,23 +77,37 @@ def blunders_by_clock(games: DataFrame, threshold: float = 2.0) -> DataFrame:
             .withColumn("blunder_rate", F.col("blunders") / F.col("moves")))
 
 
-def opening_novelties(games: DataFrame) -> DataFrame:
+def opening_novelties(games: DataFrame, first_depth: int = 8) -> DataFrame:
     """Where each game leaves known play: its first half-move after which no earlier game had gone the same way.
 
     ``followers`` counts the later games that went the same way up to there. Games without a date, a time or a move are left
-    out. Every beginning of a game is known by a 128-bit hash. It is first reduced to the time when it was first played; only
+    out. Most games leave known play early, so their beginnings are compared up to ``first_depth`` half-moves, then up to twice
+    as many, and so on. Games go on to the next depth only while one that went the same way so far has not left known play.
+
+    Every beginning of a game is known by a 128-bit hash. It is first reduced to the time when it was first played; only
     games of that time are then matched with it, so popular beginnings don't gather in one task.
     """
+    def way(n):
+        return F.unhex(F.md5(F.array_join(F.slice("moves", F.lit(1), n), " "))).alias("way")
+
     moves = F.transform("moves", lambda m: plain_move(m["move"]))
     played = written(games.filter("utc_date IS NOT NULL AND utc_time IS NOT NULL AND size(moves) > 0")
                      .select(*GAME_KEY, F.struct("utc_date", "utc_time").alias("at"), moves.alias("moves")), "dated_games")
-    beginnings = F.transform(F.sequence(F.lit(1), F.size("moves")), lambda n: F.struct(
-        n.alias("ply"), F.unhex(F.md5(F.array_join(F.slice("moves", F.lit(1), n), " "))).alias("way")))
-    ways = played.select(*GAME_KEY, "at", F.explode(beginnings).alias("_b")).select(*GAME_KEY, "at", "_b.*")
-    first = (ways.groupBy("way", "ply", "at").agg(F.count(F.lit(1)).alias("games"))
-             .groupBy("way", "ply").agg(F.min(F.struct("at", "games")).alias("first"), F.sum("games").alias("games"))
-             .select("way", "ply", "first.at", (F.col("games") - F.col("first.games")).alias("followers")))
-    new = (ways.join(first, ["way", "ply", "at"]).groupBy(*GAME_KEY)
-           .agg(F.min(F.struct("ply", "followers")).alias("new")))
+    compared, done, depth, left = played, 0, first_depth, None
+    while left is None or not compared.isEmpty():
+        plies = F.sequence(F.lit(done + 1), F.least(F.size("moves"), F.lit(depth)))
+        beginnings = F.transform(plies, lambda n: F.struct(n.alias("ply"), way(n)))
+        ways = compared.select(*GAME_KEY, "at", F.explode(beginnings).alias("_b")).select(*GAME_KEY, "at", "_b.*")
+        first = (ways.groupBy("way", "ply", "at").agg(F.count(F.lit(1)).alias("games"))
+                 .groupBy("way", "ply").agg(F.min(F.struct("at", "games")).alias("first"), F.sum("games").alias("games"))
+                 .select("way", "ply", "first.at", (F.col("games") - F.col("first.games")).alias("followers")))
+        new = written(ways.join(first, ["way", "ply", "at"]).groupBy(*GAME_KEY)
+                      .agg(F.min(F.struct("ply", "followers")).alias("new")), "novelties")
+        left = new if left is None else left.unionByName(new)
+        longer = compared.filter(F.size("moves") > depth).withColumn("way", way(F.lit(depth)))
+        known = longer.select(*GAME_KEY, "way").join(left, GAME_KEY, "left_anti").select("way").distinct()
+        compared = written(longer.join(known, "way", "left_semi").drop("way"), "compared_games")
+        done, depth = depth, 2 * depth
+    new = left.groupBy(*GAME_KEY).agg(F.min("new").alias("new"))
     return played.join(new, GAME_KEY, "left").select(
         *GAME_KEY, F.col("new.ply").alias("novelty_ply"), F.get("moves", F.col("new.ply") - 1).alias("novelty_move"), "new.followers")

@@ -140,3 +140,14 @@ def test_game_moves_reads_each_movetext_once(spark):
     table = with_half_moves(spark.createDataFrame([(1, 1, "1. e4 e5")], "archive_id long, first_line_no long, movetext string"))
     found = operators.game_moves(table)
     assert [r.move for r in found.collect()] == ["e4", "e5"] and readings(found) == 1
+
+
+def test_novelties_at_any_depth(spark, odd):
+    """Comparing beginnings in steps of other lengths finds the same."""
+    table = with_half_moves(spark.createDataFrame(
+        [(1, i, "2026.03.01", f"10:00:0{i}", f"1. e4 {text} 1-0") for i, text in enumerate(
+            ["e5 Nf3 Nc6 Bb5 a6 Ba4", "e5 Nf3 Nc6 Bb5 a6 Bxc6", "c5", "e5 Nf3 Nc6 Bb5 a6 Bxc6 dxc6", "e5 Nf3 Nc6"])],
+        "archive_id long, first_line_no long, utc_date string, utc_time string, movetext string"))
+    for depth in (1, 2, 100):
+        found = operators.opening_novelties(table, first_depth=depth).collect()
+        assert {tuple(r)[1:] for r in found} == {(0, 1, "e4", 4), (1, 7, "Bxc6", 1), (2, 2, "c5", 0), (3, 8, "dxc6", 0), (4, None, None, None)}
