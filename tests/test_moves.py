@@ -151,3 +151,7 @@ def test_novelties_at_any_depth(spark, odd):
     for depth in (1, 2, 100):
         found = operators.opening_novelties(table, first_depth=depth).collect()
         assert {tuple(r)[1:] for r in found} == {(0, 1, "e4", 4), (1, 7, "Bxc6", 1), (2, 2, "c5", 0), (3, 8, "dxc6", 0), (4, None, None, None)}
+
+
+def test_time_trouble_reads_each_movetext_once(spark, sf001):
+    assert readings(moves.time_trouble_outcomes(spark, sf001)) == 1
