@@ -155,3 +155,7 @@ def test_novelties_at_any_depth(spark, odd):
 
 def test_time_trouble_reads_each_movetext_once(spark, sf001):
     assert readings(moves.time_trouble_outcomes(spark, sf001)) == 1
+
+
+def test_opening_explorer_reads_each_movetext_once(spark, sf001):
+    assert readings(moves.opening_explorer(spark, sf001)) == 1
