@@ -159,3 +159,7 @@ def test_time_trouble_reads_each_movetext_once(spark, sf001):
 
 def test_opening_explorer_reads_each_movetext_once(spark, sf001):
     assert readings(moves.opening_explorer(spark, sf001)) == 1
+
+
+def test_blunders_by_clock_reads_each_movetext_once(spark, sf001):
+    assert readings(moves.blunders_by_clock(spark, sf001)) == 1
