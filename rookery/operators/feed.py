@@ -7,6 +7,8 @@ lines and the tag rules run as array expressions inside each row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +25,24 @@ _TAGS = (("Site", "site"), ("White", "white"), ("Black", "black"), ("Result", "r
 _RATINGS = (("WhiteElo", "white_elo"), ("BlackElo", "black_elo"))
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``; ``value`` is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _header_tags(pgn: Column) -> Column:
     """Array of (name, value) for the record's tag lines from its Event line to the next blank
     line; without an Event line, from the record's start."""
+    def from_event(lines: Column) -> Column:
+        event_at = F.array_position(F.transform(lines, lambda x: x.startswith("[Event ")), True)
+        return F.slice(lines, F.greatest(event_at.cast("int"), F.lit(1)), F.size(lines))
+
+    def to_blank(lines: Column) -> Column:
+        blank_at = F.array_position(lines, "")
+        return F.when(blank_at > 0, F.slice(lines, 1, blank_at - 1)).otherwise(lines)
+
     lines = F.transform(F.split(pgn, "\n"), lambda x: T.clean(x))
-    event_at = F.array_position(F.transform(lines, lambda x: x.startswith("[Event ")), True)
-    lines = F.slice(lines, F.greatest(event_at.cast("int"), F.lit(1)), F.size(lines))
-    blank_at = F.array_position(lines, "")
-    header = F.when(blank_at > 0, F.slice(lines, 1, blank_at - 1)).otherwise(lines)
-    tag_lines = F.filter(header, lambda x: x.startswith("["))
+    tag_lines = F.filter(_once(_once(lines, from_event), to_blank), lambda x: x.startswith("["))
     return F.transform(tag_lines, lambda x: F.struct(T.tag_name(x).alias("name"),
                                                      T.tag_value(x).alias("value")))
 
@@ -53,11 +64,15 @@ def _last_rating(tags: str, name: str) -> Column:
 
 
 def parse_feed(records: DataFrame) -> DataFrame:
-    """Typed game columns for every record with text (one row per delivery)."""
+    """Typed game columns for every record with text (one row per delivery).
+
+    The tags pass through ``explode``, as Spark would copy a plain column's expression into every column that
+    reads it. So each text is split once.
+    """
     cols = [_last_tag("_tags", name).alias(c) for name, c in _TAGS]
     cols += [_last_rating("_tags", name).alias(c) for name, c in _RATINGS]
     return (records.filter(F.col("pgn").isNotNull())
-            .withColumn("_tags", _header_tags(F.col("pgn")))
+            .select("feed_offset", "received_at", "pgn", F.explode(F.array(_header_tags(F.col("pgn")))).alias("_tags"))
             .select("feed_offset", "received_at", *cols,
                     last_token_is_result(F.col("pgn")).alias("complete")))
 

@@ -147,3 +147,8 @@ def test_hourly_outcomes_read_a_feed_of_many_files(spark, feed_folder):
 def test_time_category_outcomes_read_a_feed_of_many_files(spark, feed_folder):
     rows = streams.feed_time_category_outcomes(spark, feed_folder).collect()
     assert [(r.time_category, r.total_games, float(r.white_win_pct)) for r in rows] == [("Blitz", 3, 100.0)]
+
+
+def test_parsing_splits_each_text_once(spark):
+    games = FD.parse_feed(spark.createDataFrame([], tables.FEED_RECORDS_SCHEMA))
+    assert games._jdf.queryExecution().optimizedPlan().toString().count("split(pgn") == 1
