@@ -37,8 +37,9 @@ def half_moves(movetext: Column | str) -> Column:
         clock, value = half_move["clock"], half_move["value"]
         hours, minutes, seconds = (text.try_cast("int") for text in (
             F.substring_index(clock, ":", 1), F.substring(clock, -5, 2), F.substring(clock, -2, 2)))
-        return F.struct(half_move["move"].alias("move"),
-                        (hours.cast("long") * 3600 + minutes * 60 + seconds).try_cast("int").alias("clock_seconds"),
+        total = (hours.cast("long") * 3600 + minutes * 60 + seconds).try_cast("int")
+        # A failed conversion costs far more than a good one, so an absent value is never converted.
+        return F.struct(half_move["move"].alias("move"), F.when(clock != "", total).alias("clock_seconds"),
                         F.when(value != "", value.try_cast("double")).alias("eval"))
 
     return F.transform(F.transform(found, read), described)

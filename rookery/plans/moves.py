@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rookery.functions.moves import with_half_moves
 from rookery.operators import games as G
@@ -11,9 +12,15 @@ from rookery.plans import common
 from rookery.session import work_path
 
 
-def games_with_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched games with their ``moves``, from one reading of the archive lines."""
-    return with_half_moves(G.enrich(G.parse_games_with_movetext(common.lines(spark, data_dir))))
+def games_with_moves(spark: SparkSession, data_dir: str, noted: str | None = None) -> DataFrame:
+    """Enriched games with their ``moves``, from one reading of the archive lines.
+
+    ``noted`` leaves out games without a single note of that kind (``clk`` or ``eval``) before their moves are read.
+    """
+    games = G.enrich(G.parse_games_with_movetext(common.lines(spark, data_dir)))
+    if noted:
+        games = games.filter(F.contains("movetext", F.lit(f"[%{noted} ")))
+    return with_half_moves(games)
 
 
 def game_moves(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -29,7 +36,7 @@ def opening_explorer(spark: SparkSession, data_dir: str, depth: int = 6) -> Data
 
 
 def time_trouble_outcomes(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataFrame:
-    return M.time_trouble(games_with_moves(spark, data_dir), share)
+    return M.time_trouble(games_with_moves(spark, data_dir, "clk"), share)
 
 
 def blunders_by_clock(spark: SparkSession, data_dir: str, threshold: float = 2.0) -> DataFrame:

@@ -163,3 +163,11 @@ def test_opening_explorer_reads_each_movetext_once(spark, sf001):
 
 def test_blunders_by_clock_reads_each_movetext_once(spark, sf001):
     assert readings(moves.blunders_by_clock(spark, sf001)) == 1
+
+
+def plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_time_trouble_reads_only_games_with_clocks(spark, sf001):
+    assert "[%clk )" in plan(moves.time_trouble_outcomes(spark, sf001))
