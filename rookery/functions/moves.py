@@ -45,13 +45,21 @@ def half_moves(movetext: Column | str) -> Column:
     return F.transform(F.transform(found, read), described)
 
 
-def with_half_moves(games: DataFrame) -> DataFrame:
-    """Add ``moves``, the :func:`half_moves` of each game's ``movetext``.
+def bare_half_moves(movetext: Column | str) -> Column:
+    """``array<struct<move>>``: the :func:`half_moves` without what is noted after them, for a fraction of the time."""
+    text = F.regexp_replace(F.coalesce(_col(movetext), F.lit("")), COMMENT, " ")
+    found = F.regexp_extract_all(F.regexp_replace(text, _NO_MOVE, ""), F.lit(r"\S+"), F.lit(0))
+    return F.transform(found, lambda move: F.struct(move.alias("move")))
+
+
+def with_half_moves(games: DataFrame, notes: bool = True) -> DataFrame:
+    """Add ``moves``, the :func:`half_moves` of each game's ``movetext``, or without ``notes`` the :func:`bare_half_moves`.
 
     Spark copies a plain column's expression to every place that uses it, even into steps that run once per half-move. The
     result of ``explode`` is never copied, so each movetext is read once.
     """
-    return games.select("*", F.explode(F.array(half_moves("movetext"))).alias("moves"))
+    read = half_moves if notes else bare_half_moves
+    return games.select("*", F.explode(F.array(read("movetext"))).alias("moves"))
 
 
 def plain_move(move: Column) -> Column:

@@ -12,7 +12,7 @@ from rookery.plans import common
 from rookery.session import work_path
 
 
-def games_with_moves(spark: SparkSession, data_dir: str, noted: str | None = None) -> DataFrame:
+def games_with_moves(spark: SparkSession, data_dir: str, noted: str | None = None, notes: bool = True) -> DataFrame:
     """Enriched games with their ``moves``, from one reading of the archive lines.
 
     ``noted`` leaves out games without a single note of that kind (``clk`` or ``eval``) before their moves are read.
@@ -20,7 +20,7 @@ def games_with_moves(spark: SparkSession, data_dir: str, noted: str | None = Non
     games = G.enrich(G.parse_games_with_movetext(common.lines(spark, data_dir)))
     if noted:
         games = games.filter(F.contains("movetext", F.lit(f"[%{noted} ")))
-    return with_half_moves(games)
+    return with_half_moves(games, notes)
 
 
 def game_moves(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -32,7 +32,7 @@ def game_moves(spark: SparkSession, data_dir: str, path: str | None = None) -> D
 
 
 def opening_explorer(spark: SparkSession, data_dir: str, depth: int = 6) -> DataFrame:
-    return M.opening_explorer(games_with_moves(spark, data_dir), depth)
+    return M.opening_explorer(games_with_moves(spark, data_dir, notes=False), depth)
 
 
 def time_trouble_outcomes(spark: SparkSession, data_dir: str, share: float = 0.1) -> DataFrame:

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from rookery.functions.moves import half_moves, with_half_moves
+from rookery.functions.moves import bare_half_moves, half_moves, with_half_moves
 from rookery.operators import moves as operators
 from rookery.plans import games, moves
 
@@ -171,3 +171,10 @@ def plan(df):
 
 def test_time_trouble_reads_only_games_with_clocks(spark, sf001):
     assert "[%clk )" in plan(moves.time_trouble_outcomes(spark, sf001))
+
+
+def test_opening_explorer_reads_moves_without_notes(spark, sf001):
+    rows = spark.createDataFrame(list(enumerate(TEXTS)), "i int, text string").select(
+        bare_half_moves("text").alias("bare"), half_moves("text").alias("noted")).collect()
+    assert all([m.move for m in r.bare] == [m.move for m in r.noted] for r in rows)
+    assert "%clk" not in plan(moves.opening_explorer(spark, sf001))
