@@ -40,7 +40,7 @@ def time_trouble_outcomes(spark: SparkSession, data_dir: str, share: float = 0.1
 
 
 def blunders_by_clock(spark: SparkSession, data_dir: str, threshold: float = 2.0) -> DataFrame:
-    return M.blunders_by_clock(games_with_moves(spark, data_dir), threshold)
+    return M.blunders_by_clock(games_with_moves(spark, data_dir, "eval"), threshold)
 
 
 def opening_novelties(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -178,3 +178,7 @@ def test_opening_explorer_reads_moves_without_notes(spark, sf001):
         bare_half_moves("text").alias("bare"), half_moves("text").alias("noted")).collect()
     assert all([m.move for m in r.bare] == [m.move for m in r.noted] for r in rows)
     assert "%clk" not in plan(moves.opening_explorer(spark, sf001))
+
+
+def test_blunders_reads_only_games_with_evaluations(spark, sf001):
+    assert "[%eval )" in plan(moves.blunders_by_clock(spark, sf001))
