@@ -130,9 +130,10 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = load_transducer(model_file)
         for batch in batches:
-            flat = batch["ids"].flatten().to_numpy().tolist()
+            flat = batch["ids"].flatten().to_numpy()
             ends = np.cumsum([0, *batch["ids"].value_lengths().to_pylist()]).tolist()
-            texts = [transducer.decode(flat[a:b]) for a, b in zip(ends, ends[1:])]
+            # One document's ids at a time, as a list of numbers takes ten times the memory of their array.
+            texts = [transducer.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "text"])
 
     rows = encoded.withColumn("ids", F.coalesce("ids", F.array().cast("array<int>")))
