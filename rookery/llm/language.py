@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rookery.llm.common import in_parts
+
 UNKNOWN = "und"
 TEXTS_PER_LANGUAGE = 500
 EXCERPT = 400
@@ -30,6 +32,8 @@ EPOCHS = 4
 BATCH = 256
 RUNS_AT_ONCE = 1024
 RATE = 0.01
+#: Texts that a task judges at once; they are copied several times.
+TEXTS_AT_ONCE = 1000
 
 IS_LETTER = np.zeros(256, bool)
 IS_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
@@ -187,7 +191,7 @@ def judge_texts(model: ByteTagger | None, texts: list[str | None]) -> tuple[np.n
 def identify(docs: DataFrame, model: ByteTagger | None) -> DataFrame:
     """One row per document: ``doc_id, lang_pred, score``."""
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, TEXTS_AT_ONCE):
             names, scores = judge_texts(model, batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(names, pa.string()), pa.array(scores)],
                                              names=["doc_id", "lang_pred", "score"])
@@ -200,7 +204,7 @@ def with_language(docs: DataFrame, model: ByteTagger | None, least: float) -> Da
     """The documents with a recognised language and at least that score, with all their columns.
     A null ``lang`` is replaced by the language found."""
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches, TEXTS_AT_ONCE):
             names, scores = judge_texts(model, [x and x.lower() for x in batch["text"].to_pylist()])
             at = batch.schema.get_field_index("lang")
             found = [old if old is not None else new for old, new in zip(batch["lang"].to_pylist(), names)]
