@@ -5,10 +5,11 @@ spelled as their bytes.
 
 A merge-based vocabulary doesn't minimise the sum of scores, so no weights are added up. A piece may
 follow another one only if merging the two pieces' characters would give back these two. A sequence
-whose neighbours all pass is what merging gives for the whole text, so there is just one, and each
-position keeps a single state.
+whose neighbours all pass is what merging gives for the whole text, so there is just one, and no
+position is searched twice.
 
-No piece has a mark behind another character, so paths are found word by word, and frequent
+No piece has a mark behind another character, and none joins, say, letters and punctuation. So paths
+are found word by word, where a word ends before any character that no piece joins to it, and frequent
 words are remembered.
 
 Defined results: null and empty texts have no pieces and decode to an empty text. Repeated rows
@@ -18,8 +19,9 @@ are each encoded. An empty table gives no rows.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from rookery.llm.common import Memo
 
 MARK = "▁"
+NEVER = -np.inf
 
 
 class PieceTransducer:
@@ -43,7 +46,7 @@ class PieceTransducer:
         ids = range(model.get_piece_size())
         self.names = [model.id_to_piece(i) for i in ids]
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        self.pieces = {self.names[i]: i for i in plain}
+        self.coded = {self.names[i]: np.array(i, "<i4").tobytes() for i in plain}
         self.score = {self.names[i]: model.get_score(i) for i in plain}
         self.byte_ids = {int(self.names[i][3:-1], 16): i for i in ids if model.is_byte(i)}
         self.spelled = [b""] * len(self.names)
@@ -51,58 +54,76 @@ class PieceTransducer:
             self.spelled[i] = self.names[i].replace(MARK, " ").encode()
         for value, i in self.byte_ids.items():
             self.spelled[i] = bytes([value])
-        self.tails = {piece[i:] for piece in self.pieces for i in range(len(piece))}
-        self.follows = Memo(lambda pair: self.merged(pair[0] + pair[1]) == [x for x in pair if x], 100_000)
+        self.longest = max(map(len, self.coded))
+        self.word = word_pattern(self.coded)
+        self.follows = Memo(self.stay_apart, 100_000)
         self.words = Memo(self.shortest_path, 150_000)
 
-    def merged(self, text: str) -> list[str]:
-        """Merges neighbours while some pair is a piece, the best score first, then leftmost."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.score.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            best = max(scores)
-            if best == -np.inf:
-                break
+    def stay_apart(self, pair: tuple[str, str]) -> bool:
+        """Whether merging gives back the two pieces of ``pair`` from their characters: neighbours merge while
+        some two are a piece, the best score first, then leftmost."""
+        left, right = pair
+        score, parts, border = self.score.get, [*left, *right], len(left)
+        scores = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) != NEVER:
             at = scores.index(best)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+            if at == border - 1:  # across the border
+                return False
+            border -= at < border
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at:
+                scores[at - 1] = score(parts[at - 1] + parts[at], NEVER)
+            if at < len(scores):
+                scores[at] = score(parts[at] + parts[at + 1], NEVER)
+        return len(parts) == bool(left) + bool(right)
 
     def shortest_path(self, word: str) -> bytes:
-        """Ids of the one sequence whose neighbours all pass, as little-endian 32-bit integers."""
-        last, back = [""], [0]
-        for end in range(1, len(word) + 1):
-            for start in range(end - 1, -1, -1):
-                piece = word[start:end]
-                if piece in self.pieces:
-                    if self.follows[last[start], piece]:
-                        break
-                elif piece not in self.tails:  # no piece ends like this
-                    start = -1
-                    break
-            else:
-                start = -1
-            if start < 0:  # a character outside the lexicon
-                start, piece = end - 1, word[end - 1]
-            last.append(piece)
-            back.append(start)
-        ids, at = [], len(word)
-        while at:
-            piece = last[at]
-            ids += [self.pieces[piece]] if piece in self.pieces else [self.byte_ids[b] for b in reversed(piece.encode())]
-            at = back[at]
-        return np.array(ids[::-1], "<i4").tobytes()
+        """Ids of the one sequence whose neighbours all pass, as little-endian 32-bit integers.
+
+        The longest piece is tried first. A place that no piece leads on from is given up for good, as only
+        one sequence of passing neighbours leads there.
+        """
+        coded, follows = self.coded, self.follows
+        path, at, end, given_up = [""], 0, min(len(word), self.longest), set()
+        while at < len(word):
+            piece = word[at:end]
+            # A single character outside the lexicon is spelled as its bytes.
+            if (piece in coded or end == at + 1) and end not in given_up and follows[path[-1], piece]:
+                path.append(piece)
+                at, end = end, min(len(word), end + self.longest)
+                continue
+            end -= 1
+            while end == at:
+                given_up.add(at)
+                end = at - 1
+                at -= len(path.pop())
+        return b"".join([coded.get(piece) or self.spell(piece) for piece in path[1:]])
+
+    def spell(self, text: str) -> bytes:
+        return np.array([self.byte_ids[b] for b in text.encode()], "<i4").tobytes()
 
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        return b"".join(map(self.words.__getitem__, WORD.findall(MARK + text.replace(" ", MARK))))
+        return b"".join(map(self.words.__getitem__, self.word.findall(MARK + text.replace(" ", MARK))))
 
     def decode(self, ids: list[int]) -> str:
         """The text of ``ids``, without the space that the normaliser put in front."""
         return b"".join(map(self.spelled.__getitem__, ids))[1:].decode("utf-8", "replace")
 
 
-WORD = re.compile(f"{MARK}+[^{MARK}]*")
+def word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Finds the longest runs of characters that ``pieces`` join, with the marks in front."""
+    group: dict[str, set[str]] = {}
+    for piece in pieces:
+        for a, b in pairwise(piece.lstrip(MARK)):
+            one, other = sorted((group.get(a, {a}), group.get(b, {b})), key=len)
+            if one is not other:
+                other |= one
+            group |= dict.fromkeys(one | {b}, other)
+    runs = {id(joined): f"[{re.escape(''.join(sorted(joined)))}]+" for joined in group.values()}
+    return re.compile(f"{MARK}*(?:{'|'.join([*runs.values(), f'[^{MARK}]'])})|{MARK}+")
 
 
 @lru_cache(maxsize=1)  # a worker keeps its words for the next task
