@@ -205,3 +205,16 @@ def test_strength_fit_ends_where_white_always_wins(spark):
     rows = {r.player: r for r in M.player_strength_fit(df).collect()}
     assert rows["ana"].strength > rows["ben"].strength > rows["cy"].strength and rows["ana"].white_bonus == 0
     assert M.player_strength_fit(df.limit(0)).count() == 0
+
+
+def test_strength_fit_sends_no_table_through_the_driver(spark, monkeypatch):
+    # Made-up results, few enough for Spark to broadcast every table if it may.
+    df = spark.createDataFrame([("ana", "ben", "1-0", 1500, 1600), ("ben", "cy", "0-1", None, 1400), ("cy", "ana", "1/2-1/2", 1400, 1500)],
+                               "white STRING, black STRING, result STRING, white_elo INT, black_elo INT")
+    plans, written = [], M.written
+    monkeypatch.setattr(M, "written", lambda table, name: plans.append(table) or written(table, name))
+    plans.append(M.player_strength_fit(df))
+    texts = [table._jdf.queryExecution().executedPlan().toString() for table in plans]
+    assert len(texts) > 4 and not any("Broadcast" in text for text in texts)
+    # Pairs stay in their partitions: only strengths and what players met are exchanged in a round.
+    assert all(text.count("Exchange hashpartitioning(other") <= 3 for text in texts)
